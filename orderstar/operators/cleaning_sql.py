@@ -74,3 +74,61 @@ SELECT order_id, customer_id, product_id,
                  THEN 1 ELSE 0 END AS INTEGER) AS is_outlier
 FROM kept, q
 """
+
+DEDUP_KEEP_FIRST_SQL = f"""
+SELECT order_id, customer_id, product_id, order_date, quantity, discount, revenue, shipping_city,
+       status, channel, payment_method, batch_file, line_no, ingested_at
+FROM ({KEPT_ORDERS_SQL})
+"""
+
+IMPUTE_MEDIAN_SQL = f"""
+WITH kept AS ({KEPT_CUSTOMERS_SQL})
+SELECT customer_id, coalesce(age, (SELECT median(age) FROM kept)) AS age FROM kept
+"""
+
+INVALIDATE_EMAIL_SQL = f"""
+SELECT customer_id, line_no, CASE WHEN {EMAIL_SQL} THEN email END AS email FROM customers
+"""
+
+PARSE_DATE_SQL = f"""
+SELECT raw, {date_sql('raw')} AS parsed FROM (
+  SELECT order_date AS raw FROM order_feed UNION SELECT signup_date FROM customers
+) WHERE raw IS NOT NULL
+"""
+
+NORMALIZE_TITLE_SQL = f"""
+SELECT raw, {title_sql(strip_sql('raw'))} AS normalized FROM (
+  SELECT city AS raw FROM customers UNION SELECT status FROM order_feed
+) WHERE raw IS NOT NULL
+"""
+
+STRIP_TEXT_SQL = f"""
+SELECT raw, {strip_sql('raw')} AS stripped FROM (SELECT DISTINCT segment AS raw FROM customers)
+WHERE raw IS NOT NULL
+"""
+
+FILL_CONSTANT_SQL = """
+SELECT product_id, line_no, coalesce(brand, 'Unknown') AS brand FROM products
+"""
+
+DROP_INVALID_PRICE_SQL = """
+SELECT product_id, line_no, sell_price FROM products WHERE sell_price IS NULL OR sell_price > 0
+"""
+
+MARGIN_PCT_SQL = """
+SELECT product_id, line_no,
+       CASE WHEN sell_price <> 0
+            THEN round_even((sell_price - cost_price) / sell_price * 100 * 100, 0) / 100 + 0.0
+       END AS margin_pct
+FROM products
+"""
+
+CLIP_RANGE_SQL = """
+SELECT batch_file, line_no, order_id,
+       CASE WHEN discount < 0 THEN 0.0 WHEN discount > 1 THEN 1.0 ELSE discount END AS discount
+FROM order_feed
+"""
+
+FLAG_IQR_OUTLIERS_SQL = f"""
+SELECT order_id, revenue, is_outlier FROM ({CLEAN_ORDERS_SQL})
+"""

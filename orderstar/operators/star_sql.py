@@ -52,3 +52,32 @@ LEFT JOIN dc ON o.customer_id = dc.customer_id
 DELIVERED_ORDERS_SQL = f"""
 SELECT * FROM ({FACT_ORDERS_SQL}) WHERE status = 'Delivered'
 """
+
+AGE_GROUP_QUERY_SQL = f"""
+SELECT customer_id, age, age_group FROM ({DIM_CUSTOMERS_SQL})
+"""
+
+CUSTOMER_TENURE_SQL = f"""
+SELECT customer_id, tenure_days, customer_since_year FROM ({DIM_CUSTOMERS_SQL})
+"""
+
+PRICE_TIER_QUERY_SQL = f"""
+SELECT product_id, sell_price, price_tier FROM ({DIM_PRODUCTS_SQL})
+"""
+
+DATE_PARTS_SQL = f"""
+SELECT DISTINCT order_id, order_date, order_year, order_month, order_quarter, order_week,
+       day_of_week, year_month FROM ({FACT_ORDERS_SQL})
+"""
+
+ENRICH_PRODUCT_SQL = f"""
+SELECT order_id, product_id, category, price_tier FROM ({FACT_ORDERS_SQL})
+"""
+
+ENRICH_SEGMENT_SQL = f"""
+SELECT DISTINCT order_id, customer_id, segment FROM ({FACT_ORDERS_SQL})
+"""
+
+ORDER_FINANCIALS_SQL = f"""
+SELECT DISTINCT order_id, discount_amount, net_revenue FROM ({FACT_ORDERS_SQL})
+"""

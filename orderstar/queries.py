@@ -11,8 +11,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderstar.functions import dates, rules, text
 from orderstar.operators import aggregates, cleaning, reports, star
+from orderstar.schemas import DATE_PART_COLUMNS
 from orderstar.sources.tables import read_raw, read_table
 
 
@@ -164,3 +167,109 @@ def clean_products(spark, sf_dir):
 
 def clean_orders(spark, sf_dir):
     return _clean_orders(spark, sf_dir)
+
+
+# Single cleaning steps ----------------------------------------------------------------
+
+def dedup_keep_first(spark, sf_dir):
+    return cleaning.dedup_orders(read_table(spark, sf_dir, "order_feed"))
+
+
+def impute_median(spark, sf_dir):
+    kept = cleaning.dedup_customers(read_table(spark, sf_dir, "customers"))
+    return cleaning.impute_median(kept, "age")[0].select("customer_id", "age")
+
+
+def invalidate_email(spark, sf_dir):
+    return read_table(spark, sf_dir, "customers").select(
+        "customer_id", "line_no", rules.invalidate_email("email").alias("email"))
+
+
+def parse_date(spark, sf_dir):
+    texts = _distinct_texts(read_table(spark, sf_dir, "order_feed").select(F.col("order_date").alias("raw")),
+                            read_table(spark, sf_dir, "customers").select(F.col("signup_date").alias("raw")))
+    return texts.select("raw", dates.parse_date("raw").alias("parsed"))
+
+
+def normalize_title(spark, sf_dir):
+    texts = _distinct_texts(read_table(spark, sf_dir, "customers").select(F.col("city").alias("raw")),
+                            read_table(spark, sf_dir, "order_feed").select(F.col("status").alias("raw")))
+    return texts.select("raw", text.normalize_title("raw").alias("normalized"))
+
+
+def strip_text(spark, sf_dir):
+    texts = _distinct_texts(read_table(spark, sf_dir, "customers").select(F.col("segment").alias("raw")))
+    return texts.select("raw", text.strip_text("raw").alias("stripped"))
+
+
+def fill_constant(spark, sf_dir):
+    products = read_table(spark, sf_dir, "products")
+    return cleaning.fill_constant(products, ["brand"]).select("product_id", "line_no", "brand")
+
+
+def drop_invalid_price(spark, sf_dir):
+    return cleaning.drop_invalid_price(read_table(spark, sf_dir, "products")).select(
+        "product_id", "line_no", "sell_price")
+
+
+def margin_pct(spark, sf_dir):
+    return read_table(spark, sf_dir, "products").select(
+        "product_id", "line_no", rules.margin_pct("sell_price", "cost_price").alias("margin_pct"))
+
+
+def clip_range(spark, sf_dir):
+    return read_table(spark, sf_dir, "order_feed").select(
+        "batch_file", "line_no", "order_id", rules.clip_range("discount", 0.0, 1.0).alias("discount"))
+
+
+def flag_iqr_outliers(spark, sf_dir):
+    kept = cleaning.dedup_orders(read_table(spark, sf_dir, "order_feed"))
+    return cleaning.flag_iqr_outliers(kept, "revenue").select("order_id", "revenue", "is_outlier")
+
+
+def cleaning_audit(spark, sf_dir):
+    raw = _raw(spark, sf_dir)
+    return cleaning.cleaning_audit(raw["customers"], raw["products"], raw["orders"])
+
+
+def _distinct_texts(*frames: DataFrame) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.where(F.col("raw").isNotNull()).distinct()
+
+
+# Single star-schema steps -------------------------------------------------------------
+
+def age_group(spark, sf_dir):
+    return star.with_age_group(_clean_customers(spark, sf_dir)).select("customer_id", "age", "age_group")
+
+
+def customer_tenure(spark, sf_dir):
+    return star.with_tenure(_clean_customers(spark, sf_dir), _today()).select(
+        "customer_id", "tenure_days", "customer_since_year")
+
+
+def price_tier(spark, sf_dir):
+    return star.with_price_tier(_clean_products(spark, sf_dir)).select(
+        "product_id", "sell_price", "price_tier")
+
+
+def date_parts(spark, sf_dir):
+    return star.with_date_parts(_clean_orders(spark, sf_dir)).select("order_id", "order_date", *DATE_PART_COLUMNS)
+
+
+def enrich_product(spark, sf_dir):
+    dp = star.dim_products(_clean_products(spark, sf_dir))
+    return star.enrich_product(_clean_orders(spark, sf_dir), dp).select(
+        "order_id", "product_id", "category", "price_tier")
+
+
+def enrich_segment(spark, sf_dir):
+    dc = star.dim_customers(_clean_customers(spark, sf_dir), _today())
+    return star.enrich_segment(_clean_orders(spark, sf_dir), dc).select("order_id", "customer_id", "segment")
+
+
+def order_financials(spark, sf_dir):
+    return star.with_financials(_clean_orders(spark, sf_dir)).select(
+        "order_id", "discount_amount", "net_revenue")
