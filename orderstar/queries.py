@@ -14,9 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstar.functions import dates, rules, text
-from orderstar.operators import aggregates, cleaning, reports, star
+from orderstar.operators import (
+    aggregates, cleaning, defects, insights, profile, quality, reports, star,
+)
+from orderstar.plans import incremental, pipeline, reconciliation
 from orderstar.schemas import DATE_PART_COLUMNS
+from orderstar.session import fresh_work_path
+from orderstar.sources import landing
 from orderstar.sources.tables import read_raw, read_table
+from orderstar.streaming import orders as orders_stream
 
 
 def _raw(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
@@ -273,3 +279,236 @@ def enrich_segment(spark, sf_dir):
 def order_financials(spark, sf_dir):
     return star.with_financials(_clean_orders(spark, sf_dir)).select(
         "order_id", "discount_amount", "net_revenue")
+
+
+# Profiles and validation ----------------------------------------------------------------
+
+def _raw_by_table(spark, sf_dir):
+    raw = _raw(spark, sf_dir)
+    return {"customers": raw["customers"], "products": raw["products"], "order_feed": raw["orders"]}
+
+
+def table_profile(spark, sf_dir):
+    return profile.table_profile(_raw_by_table(spark, sf_dir))
+
+
+def null_profile(spark, sf_dir):
+    return profile.null_profile(_raw_by_table(spark, sf_dir))
+
+
+def ingest_all(spark, sf_dir):
+    return pipeline.ingest_all(_raw(spark, sf_dir))
+
+
+def schema_check(spark, sf_dir):
+    return landing.schema_check(read_table(spark, sf_dir, "landing_files"))
+
+
+def csv_scan(spark, sf_dir):
+    return landing.csv_scan_orders(read_table(spark, sf_dir, "landing_files"))
+
+
+# Data quality -------------------------------------------------------------------------
+
+def quarantine_invalid_orders(spark, sf_dir):
+    return quality.quarantine_invalid_orders(read_table(spark, sf_dir, "order_feed"))
+
+
+def duplicate_conflicts(spark, sf_dir):
+    return quality.duplicate_conflicts(read_table(spark, sf_dir, "order_feed"))
+
+
+def late_arrivals(spark, sf_dir):
+    return quality.late_arrivals(read_table(spark, sf_dir, "order_feed"))
+
+
+def orphan_orders(spark, sf_dir):
+    dc, dp = _dims(spark, sf_dir, _today())
+    return quality.orphan_orders(_clean_orders(spark, sf_dir), dc, dp)
+
+
+def price_orders(spark, sf_dir):
+    return defects.price_orders(read_table(spark, sf_dir, "order_feed"),
+                                read_table(spark, sf_dir, "products"))
+
+
+def inject_defects(spark, sf_dir):
+    return defects.inject_defects(read_table(spark, sf_dir, "customers"))
+
+
+def append_duplicates(spark, sf_dir):
+    return defects.append_duplicates(read_table(spark, sf_dir, "customers"))
+
+
+# Dashboard datasets and further analytics ---------------------------------------------------
+
+def payment_breakdown(spark, sf_dir):
+    fact, _, _ = _star(spark, sf_dir)
+    return insights.payment_breakdown(fact)
+
+
+def weekday_heatmap(spark, sf_dir):
+    fact, _, _ = _star(spark, sf_dir)
+    return insights.weekday_heatmap(fact)
+
+
+def category_share(spark, sf_dir):
+    fact, _, _ = _star(spark, sf_dir)
+    return insights.category_share(fact)
+
+
+def category_tier_rollup(spark, sf_dir):
+    fact, _, _ = _star(spark, sf_dir)
+    return insights.category_tier_rollup(fact)
+
+
+def age_group_revenue(spark, sf_dir):
+    fact, dc, _ = _star(spark, sf_dir)
+    return insights.age_group_revenue(fact, dc)
+
+
+def top_cities(spark, sf_dir):
+    fact, dc, _ = _star(spark, sf_dir)
+    return insights.top_cities(fact, dc)
+
+
+# Page shown by the table_page query.
+TABLE_PAGE, TABLE_PAGE_SIZE = 2, 50
+
+
+def table_page(spark, sf_dir):
+    return insights.table_page(dim_customers(spark, sf_dir), "customer_id", TABLE_PAGE, TABLE_PAGE_SIZE)
+
+
+def top_products_per_category(spark, sf_dir):
+    fact, _, _ = _star(spark, sf_dir)
+    return insights.top_products_per_category(fact)
+
+
+def customer_order_summary(spark, sf_dir):
+    return insights.customer_order_summary(_clean_orders(spark, sf_dir))
+
+
+def cohort_revenue(spark, sf_dir):
+    fact, dc, _ = _star(spark, sf_dir)
+    return insights.cohort_revenue(fact, dc)
+
+
+def approx_distinct_buyers(spark, sf_dir):
+    fact, _, _ = _star(spark, sf_dir)
+    return insights.approx_distinct_buyers(fact)
+
+
+def approx_revenue_quartiles(spark, sf_dir):
+    return insights.approx_revenue_quartiles(_clean_orders(spark, sf_dir))
+
+
+# Pipeline stages ----------------------------------------------------------------------
+
+def clean_all(spark, sf_dir):
+    raw = _raw(spark, sf_dir)
+    cleaned = pipeline.clean_all(raw)
+    return pipeline.clean_counts(raw, cleaned)
+
+
+def transform_all(spark, sf_dir):
+    cleaned = pipeline.clean_all(_raw(spark, sf_dir))
+    return pipeline.row_counts(pipeline.transform_all(cleaned, _today()))
+
+
+def warehouse_load(spark, sf_dir):
+    cleaned = pipeline.clean_all(_raw(spark, sf_dir))
+    star_tables = pipeline.transform_all(cleaned, _today())
+    written = pipeline.warehouse_load(star_tables, fresh_work_path(spark, "warehouse"))
+    return spark.createDataFrame(list(written.items()), "table_name string, row_count bigint")
+
+
+def report_export(spark, sf_dir):
+    cleaned = pipeline.clean_all(_raw(spark, sf_dir))
+    out = fresh_work_path(spark, "report-export")
+    pipeline.warehouse_load(pipeline.transform_all(cleaned, _today()), f"{out}/warehouse")
+    stored = pipeline.read_warehouse(spark, f"{out}/warehouse")
+    return pipeline.report_export(stored, f"{out}/reports")
+
+
+def clean_csv_sink(spark, sf_dir):
+    written = pipeline.clean_csv_sink(pipeline.clean_all(_raw(spark, sf_dir)),
+                                      fresh_work_path(spark, "clean-csv"))
+    return spark.createDataFrame(list(written.items()), "table_name string, row_count bigint")
+
+
+def run_full_refresh(spark, sf_dir):
+    return pipeline.run_full_refresh(_raw(spark, sf_dir), fresh_work_path(spark, "full-refresh"), _today())
+
+
+def report_reconciliation(spark, sf_dir):
+    fact, dc, dp = _star(spark, sf_dir)
+    return reconciliation.report_reconciliation(fact, dc, dp)
+
+
+# Incremental loads ----------------------------------------------------------------------
+
+# The feed is loaded in this many runs, in order of file arrival.
+INCREMENTAL_RUNS = 4
+
+
+def _files_per_run(feed: DataFrame, runs: int) -> int:
+    n_files = feed.select("batch_file").distinct().count()
+    return max(1, -(-n_files // runs))
+
+
+def incremental_order_load(spark, sf_dir):
+    feed = read_table(spark, sf_dir, "order_feed")
+    store = incremental.FirstRowStore(spark, fresh_work_path(spark, "order-load"))
+    store.load_all(feed, _files_per_run(feed, INCREMENTAL_RUNS))
+    return store.stored()
+
+
+def order_status_upsert(spark, sf_dir):
+    feed = read_table(spark, sf_dir, "order_feed")
+    store = incremental.LatestRowStore(spark, fresh_work_path(spark, "order-state"))
+    day = F.to_date("ingested_at")
+    bounds = feed.agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
+    if bounds["lo"] is not None:
+        # Merge the feed in three arrival-date ranges, newest first, to show that a range
+        # merged out of order never overwrites newer rows.
+        span = (bounds["hi"] - bounds["lo"]).days + 1
+        c1 = bounds["lo"] + dt.timedelta(days=span // 3)
+        c2 = bounds["lo"] + dt.timedelta(days=2 * span // 3)
+        for cond in [day >= c2, (day >= c1) & (day < c2), day < c1]:
+            store.merge(feed.where(cond))
+    return store.current()
+
+
+# Streams ------------------------------------------------------------------------------
+
+# The feed is replayed as this many drop files, picked up in two arrivals.
+STREAM_FILES = 8
+
+
+def _run_order_stream(spark, sf_dir):
+    feed = read_table(spark, sf_dir, "order_feed")
+    base = fresh_work_path(spark, "order-stream")
+    source, log, checkpoint = f"{base}/source", f"{base}/log", f"{base}/checkpoint"
+    day = F.to_date("ingested_at")
+    middle = feed.agg(F.percentile_approx(F.unix_date(day), 0.5).alias("m")).first()["m"]
+    halves = [feed] if middle is None else [feed.where(F.unix_date(day) <= middle),
+                                            feed.where(F.unix_date(day) > middle)]
+    # Files arrive in two waves; the second run restarts from the first run's checkpoint.
+    for part in halves:
+        orders_stream.write_drop_files(part, source, STREAM_FILES // 2)
+        orders_stream.start_order_state(orders_stream.feed_stream(spark, source), log,
+                                        checkpoint).awaitTermination()
+    return orders_stream.read_order_state(spark, log)
+
+
+def stream_order_dedup(spark, sf_dir):
+    return orders_stream.first_rows(_run_order_stream(spark, sf_dir))
+
+
+def stream_monthly_revenue(spark, sf_dir):
+    return orders_stream.monthly_delivered_revenue(_run_order_stream(spark, sf_dir))
+
+
+def stream_status_breakdown(spark, sf_dir):
+    return orders_stream.status_breakdown(_run_order_stream(spark, sf_dir))
