@@ -22,6 +22,9 @@ CASED_CLASS = r"[\p{IsUppercase}\p{IsLowercase}\p{IsTitlecase}]"
 UNCASED_CLASS = r"[^\p{IsUppercase}\p{IsLowercase}\p{IsTitlecase}]"
 TITLE_RUNS_PATTERN = f"{CASED_CLASS}+|{UNCASED_CLASS}+"
 
+# Text that title-casing leaves unchanged: ASCII words, each capitalised, single spaces.
+ALREADY_TITLE_PATTERN = r"^[A-Z][a-z]*(?: [A-Z][a-z]*)*\z"
+
 
 def strip_text(col: Column | str) -> Column:
     """Remove leading and trailing white space; case and inner spaces are untouched."""
@@ -44,5 +47,10 @@ def title_case(col: Column | str) -> Column:
 
 
 def normalize_title(col: Column | str) -> Column:
-    """Strip, then title-case."""
-    return title_case(strip_text(col))
+    """Strip, then title-case.
+
+    Most values are already clean; those skip the per-run array transform, which is
+    the costly part of the rule.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(c.rlike(ALREADY_TITLE_PATTERN), c).otherwise(title_case(strip_text(c)))

@@ -19,6 +19,7 @@ from orderstar.functions.rules import clip_range, invalidate_email, margin_pct,
 from orderstar.functions.text import normalize_title, strip_text
 from orderstar.operators.dedup import keep_first
 from orderstar.operators.quantiles import exact_median, exact_quantiles
+from orderstar.sources.files import stage_table
 from orderstar.schemas import (
     CLEAN_CUSTOMER_COLUMNS, CLEAN_ORDER_COLUMNS, CLEAN_PRODUCT_COLUMNS, LOAD_ORDER,
 )
@@ -129,9 +130,16 @@ def flag_iqr_outliers(df: DataFrame, column: str = "revenue",
     return df.withColumn("is_outlier", outlier_flag(column, fences))
 
 
-def clean_orders_with_fences(feed: DataFrame) -> tuple[DataFrame, Fences | None]:
-    """Clean order rows and return the revenue fences used for the outlier flag."""
+def clean_orders_with_fences(feed: DataFrame, stage: bool = True) -> tuple[DataFrame, Fences | None]:
+    """Clean order rows and return the revenue fences used for the outlier flag.
+
+    With ``stage`` the kept rows are written once to the shared working folder, so the
+    quartile passes and the returned plan read them instead of repeating the dedup
+    shuffle.
+    """
     kept = dedup_orders(feed)
+    if stage:
+        kept = stage_table(kept, "kept-orders")
     fences = iqr_fences(kept, "revenue")
     cleaned = kept.withColumns({
         "discount": clip_range("discount", 0.0, 1.0),
@@ -143,10 +151,10 @@ def clean_orders_with_fences(feed: DataFrame) -> tuple[DataFrame, Fences | None]
     return cleaned.select(*CLEAN_ORDER_COLUMNS), fences
 
 
-def clean_orders(feed: DataFrame) -> DataFrame:
+def clean_orders(feed: DataFrame, stage: bool = True) -> DataFrame:
     """First row per order, clamped discount, filled shipping city, normalised status,
     revenue outlier flag (quartiles over the kept rows of every status), parsed date."""
-    return clean_orders_with_fences(feed)[0]
+    return clean_orders_with_fences(feed, stage)[0]
 
 
 # Audit --------------------------------------------------------------------------------

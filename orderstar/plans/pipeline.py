@@ -22,6 +22,7 @@ from orderstar.schemas import (
     CLEAN_CUSTOMER_COLUMNS, CLEAN_ORDER_COLUMNS, CLEAN_PRODUCT_COLUMNS, DIM_CUSTOMER_COLUMNS,
     DIM_PRODUCT_COLUMNS, FACT_ORDER_COLUMNS, REQUIRED_COLUMNS,
 )
+from orderstar.session import run_concurrently
 from orderstar.sources import files
 
 KINDS = ["customers", "products", "orders"]
@@ -75,8 +76,9 @@ class Cleaned:
 
 def clean_all(raw: dict[str, DataFrame]) -> Cleaned:
     """Clean customers, products and orders; the raw frames are not modified."""
-    customers, median = cleaning.clean_customers_with_median(raw["customers"])
-    orders, fences = cleaning.clean_orders_with_fences(raw["orders"])
+    (customers, median), (orders, fences) = run_concurrently(
+        lambda: cleaning.clean_customers_with_median(raw["customers"]),
+        lambda: cleaning.clean_orders_with_fences(raw["orders"]))
     return Cleaned(customers, cleaning.clean_products(raw["products"]), orders, median, fences)
 
 

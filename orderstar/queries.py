@@ -19,7 +19,7 @@ from orderstar.operators import (
 )
 from orderstar.plans import incremental, pipeline, reconciliation
 from orderstar.schemas import DATE_PART_COLUMNS
-from orderstar.session import fresh_work_path
+from orderstar.session import fresh_work_path, run_concurrently
 from orderstar.sources import landing
 from orderstar.sources.tables import read_raw, read_table
 from orderstar.streaming import orders as orders_stream
@@ -48,8 +48,10 @@ def _dims(spark, sf_dir, as_of=None):
 
 
 def _star(spark, sf_dir, as_of=None):
-    dc, dp = _dims(spark, sf_dir, as_of)
-    fact = star.fact_orders(_clean_orders(spark, sf_dir), dc, dp)
+    # The median age and the revenue quartiles are independent; compute them together.
+    (dc, dp), orders = run_concurrently(lambda: _dims(spark, sf_dir, as_of),
+                                        lambda: _clean_orders(spark, sf_dir))
+    fact = star.fact_orders(orders, dc, dp)
     return fact, dc, dp
 
 

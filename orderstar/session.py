@@ -75,3 +75,14 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def run_concurrently(*tasks):
+    """Run independent driver-side steps (each launching its own Spark jobs) at the same
+    time and return their results in order. Spark schedules the jobs side by side."""
+    from concurrent.futures import ThreadPoolExecutor
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderstar.schemas import MISSING_TOKENS
+from orderstar.session import fresh_work_path
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -136,3 +137,14 @@ def typed_by_name(df: DataFrame, types: dict[str, str]) -> DataFrame:
 def read_csv_table(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
     """A raw input table from CSV files: text read by header, then typed by name."""
     return typed_by_name(read_csv_strings(spark, path), types)
+
+
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a fresh folder under the shared working folder
+    and return it read back. Later jobs read the stored rows instead of recomputing
+    them, and the lineage is cut there, so a lost executor costs a re-read, not a rerun
+    of the upstream shuffle."""
+    spark = df.sparkSession
+    path = fresh_work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
