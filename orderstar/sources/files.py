@@ -31,6 +31,9 @@ CSV_READ_OPTIONS = {
     "escape": '"',
     "multiLine": "true",
     "mode": "PERMISSIVE",
+    # An unquoted empty field is NULL and a quoted one ("") is the empty text; a NUL
+    # character as the NULL marker keeps Spark from folding the two together.
+    "nullValue": "\u0000",
 }
 
 
