@@ -24,15 +24,19 @@ def _order_cols(order_by: Sequence[str | Column], descending: bool) -> list[Colu
     return cols
 
 
+def _partition(keys: list[str]) -> list[Column]:
+    return [F.xxhash64(*keys), *[F.col(k) for k in keys]]
+
+
 def keep_first(df: DataFrame, keys: str | Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
     """One row per key (NULL keys form one group): the first in ``order_by`` order."""
     keys = [keys] if isinstance(keys, str) else list(keys)
-    w = Window.partitionBy(*keys).orderBy(*_order_cols(order_by, descending=False))
+    w = Window.partitionBy(*_partition(keys)).orderBy(*_order_cols(order_by, descending=False))
     return df.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
 
 
 def keep_last(df: DataFrame, keys: str | Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
     """One row per key (NULL keys form one group): the last in ``order_by`` order."""
     keys = [keys] if isinstance(keys, str) else list(keys)
-    w = Window.partitionBy(*keys).orderBy(*_order_cols(order_by, descending=True))
+    w = Window.partitionBy(*_partition(keys)).orderBy(*_order_cols(order_by, descending=True))
     return df.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)

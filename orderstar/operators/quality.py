@@ -59,11 +59,14 @@ def duplicate_conflicts(feed: DataFrame) -> DataFrame:
     hot id is combined on the map side before any shuffle.
     """
     load_key = F.struct(*[F.col(c) for c in LOAD_ORDER], F.col("status"))
+    # The struct minimum and maximum make these sort-based aggregations; leading with a
+    # hash of the order id gives the sorts a discriminating 8-byte prefix.
     per_version = (feed.where(F.col("order_id").isNotNull())
-                   .groupBy(*ORDER_COLUMNS)
+                   .withColumn("__h", F.xxhash64("order_id"))
+                   .groupBy("__h", *ORDER_COLUMNS)
                    .agg(F.count(F.lit(1)).alias("n"),
                         F.min(load_key).alias("first"), F.max(load_key).alias("last")))
-    per_order = per_version.groupBy("order_id").agg(
+    per_order = per_version.groupBy("__h", "order_id").agg(
         F.sum("n").alias("copies"),
         F.count(F.lit(1)).alias("versions"),
         F.min("first").alias("first"),

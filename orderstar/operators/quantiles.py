@@ -53,9 +53,10 @@ def _values_at_ranks(values: DataFrame, ranks: set[int], n: int, vmin: float, vm
                 found[r] = lo
                 continue
             if (lo, hi) not in sorted_ranges:
-                sorted_ranges[(lo, hi)] = (values.where((F.col(_V) >= lo) & (F.col(_V) <= hi))
-                                           .orderBy(_V).collect())
-            found[r] = sorted_ranges[(lo, hi)][r - below][0]
+                # At most ``collect_limit`` values: fetched as they are, sorted here.
+                rows = values.where((F.col(_V) >= lo) & (F.col(_V) <= hi)).collect()
+                sorted_ranges[(lo, hi)] = sorted(row[0] for row in rows)
+            found[r] = sorted_ranges[(lo, hi)][r - below]
         for r in small:
             del open_ranks[r]
         if not open_ranks:
