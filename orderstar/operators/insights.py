@@ -164,3 +164,47 @@ def approx_revenue_quartiles(clean_orders: DataFrame, accuracy: int = 10_000) ->
     q = approx_quantiles(clean_orders, "revenue", [0.25, 0.5, 0.75], accuracy)
     return q.select(F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
                     F.col("q")[2].alias("q3"), "n_values")
+
+
+# Discount bands, closed on the right; a zero discount has its own band.
+DISCOUNT_BANDS = [(0.0, 0.1, "0-10%"), (0.1, 0.2, "10-20%"), (0.2, 0.4, "20-40%"), (0.4, 1.0, "40-100%")]
+
+
+def discount_band(col: str = "discount"):
+    """Band label of a clamped discount; 'none' for 0 and NULL for a missing discount."""
+    c = F.col(col)
+    expr = F.when(c == 0, "none")
+    for lo, hi, label in DISCOUNT_BANDS:
+        expr = expr.when((c > lo) & (c <= hi), label)
+    return expr
+
+
+def revenue_by_shipping_city(fact: DataFrame) -> DataFrame:
+    """Delivered orders and revenue per shipping city, the city text trimmed and
+    title-cased so spelling variants of one city fall together ('Unknown' kept)."""
+    from orderstar.functions.text import normalize_title
+    d = delivered(fact).withColumn("shipping_city", normalize_title("shipping_city"))
+    return (d.groupBy("shipping_city").agg(F.count("order_id").alias("orders"), _cents())
+            .select("shipping_city", "orders", cents_to_amount("cents").alias("revenue")))
+
+
+def discount_impact(fact: DataFrame) -> DataFrame:
+    """Delivered orders, units, revenue and discount given per discount band."""
+    d = delivered(fact).withColumn("discount_band", discount_band())
+    return (d.groupBy("discount_band")
+            .agg(F.count("order_id").alias("orders"), F.sum("quantity").alias("units"), _cents(),
+                 F.sum(to_cents("discount_amount")).alias("given"))
+            .select("discount_band", "orders", "units", cents_to_amount("cents").alias("revenue"),
+                    cents_to_amount("given").alias("discount_given")))
+
+
+def repeat_purchase_rate(fact: DataFrame, dim_customers_df: DataFrame) -> DataFrame:
+    """Per signup-year cohort of known customers: buyers with a delivered order, those
+    with two or more, and the repeat share in percent (half away from zero)."""
+    per = _per_customer(fact)
+    joined = per.join(dim_customers_df.select("customer_id", "customer_since_year"), "customer_id")
+    grouped = joined.groupBy("customer_since_year").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count_if(F.col("orders") >= 2).alias("repeat_buyers"))
+    return grouped.select("customer_since_year", "buyers", "repeat_buyers",
+                          share_pct("repeat_buyers", "buyers").alias("repeat_pct"))

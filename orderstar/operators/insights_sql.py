@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the dashboard datasets and further analytics."""
 
-from orderstar.operators.cleaning_sql import CLEAN_ORDERS_SQL
+from orderstar.operators.cleaning_sql import CLEAN_ORDERS_SQL, strip_sql, title_sql
 from orderstar.operators.reports_sql import CENTS, WITH_STAR, money
 from orderstar.operators.star_sql import DIM_CUSTOMERS_SQL, DIM_PRODUCTS_SQL
 
@@ -92,3 +92,29 @@ SELECT kind, delivered, count(*) AS orders,
        {money('sum(CAST(round(revenue * 100) AS BIGINT))')} AS revenue
 FROM k GROUP BY kind, delivered
 """
+
+REVENUE_BY_SHIPPING_CITY_SQL = f"""{WITH_STAR}
+SELECT {title_sql(strip_sql('shipping_city'))} AS shipping_city, count(order_id) AS orders,
+       {money(f'sum({CENTS})')} AS revenue
+FROM d GROUP BY 1
+"""
+
+DISCOUNT_IMPACT_SQL = f"""{WITH_STAR}
+SELECT CASE WHEN discount = 0 THEN 'none' WHEN discount > 0 AND discount <= 0.1 THEN '0-10%'
+            WHEN discount > 0.1 AND discount <= 0.2 THEN '10-20%'
+            WHEN discount > 0.2 AND discount <= 0.4 THEN '20-40%'
+            WHEN discount > 0.4 AND discount <= 1.0 THEN '40-100%' END AS discount_band,
+       count(order_id) AS orders, CAST(sum(quantity) AS BIGINT) AS units,
+       {money(f'sum({CENTS})')} AS revenue,
+       {money('sum(CAST(round(discount_amount * 100) AS BIGINT))')} AS discount_given
+FROM d GROUP BY 1
+"""
+
+REPEAT_PURCHASE_RATE_SQL = f"""{WITH_STAR},
+pc AS (SELECT customer_id, count(order_id) AS orders FROM d WHERE customer_id IS NOT NULL GROUP BY customer_id),
+g AS (SELECT dc.customer_since_year, count(*) AS buyers, count(*) FILTER (WHERE pc.orders >= 2) AS repeat_buyers
+      FROM pc JOIN dc ON pc.customer_id = dc.customer_id GROUP BY dc.customer_since_year)
+SELECT customer_since_year, buyers, repeat_buyers,
+       CAST((2 * repeat_buyers * 10000 + buyers) // (2 * buyers) AS DOUBLE) / 100 AS repeat_pct
+FROM g
+"""

@@ -109,3 +109,17 @@ def orphan_orders(clean_orders: DataFrame, dim_customers_df: DataFrame,
             .groupBy("kind", "delivered")
             .agg(F.count(F.lit(1)).alias("orders"), F.sum(to_cents("revenue")).alias("cents"))
             .select("kind", "delivered", "orders", cents_to_amount("cents").alias("revenue")))
+
+
+def status_transitions(feed: DataFrame) -> DataFrame:
+    """Per (first status, latest status) pair of the order rows, normalised: the number
+    of orders. One partial aggregation per order id, then a small one per pair."""
+    from orderstar.functions.text import normalize_title
+    key = F.struct(*[F.col(c) for c in LOAD_ORDER], F.col("status"))
+    per_order = (feed.where(F.col("order_id").isNotNull())
+                 .withColumn("__h", F.xxhash64("order_id"))
+                 .groupBy("__h", "order_id")
+                 .agg(F.min(key).alias("first"), F.max(key).alias("latest")))
+    return (per_order.select(normalize_title(F.col("first.status")).alias("first_status"),
+                             normalize_title(F.col("latest.status")).alias("latest_status"))
+            .groupBy("first_status", "latest_status").agg(F.count(F.lit(1)).alias("orders")))

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the data-quality views and table steps."""
 
-from orderstar.operators.cleaning_sql import date_sql
+from orderstar.operators.cleaning_sql import date_sql, strip_sql, title_sql
 
 QUARANTINE_INVALID_ORDERS_SQL = f"""
 SELECT batch_file, line_no, order_id, reason FROM (
@@ -65,3 +65,13 @@ UNION ALL
 SELECT customer_id, name, email, phone, city, segment, age, signup_date, line_no + 1000000000
 FROM customers WHERE {ID_KEY} % 50 = 1
 """
+
+STATUS_TRANSITIONS_SQL = f"""
+WITH o AS (SELECT order_id,
+                  arg_min_null(status, (ingested_at, batch_file, line_no)) AS first_status,
+                  arg_max_null(status, (ingested_at, batch_file, line_no)) AS latest_status
+           FROM order_feed WHERE order_id IS NOT NULL GROUP BY order_id)
+SELECT {title_sql(strip_sql('first_status'))} AS first_status,
+       {title_sql(strip_sql('latest_status'))} AS latest_status, count(*) AS orders
+FROM o GROUP BY 1, 2
+"""

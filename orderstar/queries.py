@@ -514,3 +514,24 @@ def stream_monthly_revenue(spark, sf_dir):
 
 def stream_status_breakdown(spark, sf_dir):
     return orders_stream.status_breakdown(_run_order_stream(spark, sf_dir))
+
+
+# Further analytics ----------------------------------------------------------------------
+
+def revenue_by_shipping_city(spark, sf_dir):
+    fact, _, _ = _star(spark, sf_dir)
+    return insights.revenue_by_shipping_city(fact)
+
+
+def discount_impact(spark, sf_dir):
+    fact, _, _ = _star(spark, sf_dir)
+    return insights.discount_impact(fact)
+
+
+def repeat_purchase_rate(spark, sf_dir):
+    fact, dc, _ = _star(spark, sf_dir)
+    return insights.repeat_purchase_rate(fact, dc)
+
+
+def status_transitions(spark, sf_dir):
+    return quality.status_transitions(read_table(spark, sf_dir, "order_feed"))

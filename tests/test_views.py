@@ -36,6 +36,10 @@ ODD_CASES = [
     ("clean_all", PL.CLEAN_ALL_SQL),
     ("transform_all", PL.TRANSFORM_ALL_SQL),
     ("report_reconciliation", PL.REPORT_RECONCILIATION_SQL),
+    ("revenue_by_shipping_city", I.REVENUE_BY_SHIPPING_CITY_SQL),
+    ("discount_impact", I.DISCOUNT_IMPACT_SQL),
+    ("repeat_purchase_rate", I.REPEAT_PURCHASE_RATE_SQL),
+    ("status_transitions", Q.STATUS_TRANSITIONS_SQL),
 ]
 
 WRITE_CASES = [
