@@ -18,6 +18,8 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("--tables", required=True, help="folder holding customers, products, order_feed")
     refresh.add_argument("--out", required=True, help="output folder")
     refresh.add_argument("--as-of", default=None, help="run date (yyyy-MM-dd), default today")
+    refresh.add_argument("--csv", action="store_true",
+                         help="read customers*.csv, products*.csv and orders*.csv instead of Parquet tables")
     refresh.add_argument("--master", default=None, help="Spark master when not under spark-submit")
     args = parser.parse_args(argv)
 
@@ -25,11 +27,12 @@ def main(argv: list[str] | None = None) -> int:
 
     from orderstar.plans import pipeline
     from orderstar.session import build_session
-    from orderstar.sources.tables import read_raw
+    from orderstar.sources.tables import read_raw, read_raw_csv
 
     spark = build_session(args.master) if args.master else SparkSession.builder.getOrCreate()
     try:
-        outputs = pipeline.run_full_refresh(read_raw(spark, args.tables), args.out, args.as_of)
+        raw = read_raw_csv(spark, args.tables) if args.csv else read_raw(spark, args.tables)
+        outputs = pipeline.run_full_refresh(raw, args.out, args.as_of)
     except Exception as exc:
         print(f"refresh failed: {exc}", file=sys.stderr)
         return 1

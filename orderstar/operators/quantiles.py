@@ -78,19 +78,25 @@ def _values_at_ranks(values: DataFrame, ranks: set[int], n: int, vmin: float, vm
 
 def _histograms(values: DataFrame, ranges: list[tuple[float, float]], bins: int):
     """Per range: ordered (bucket, count, min, max) over rows with lo <= v <= hi."""
-    range_structs = F.array(*[
-        F.struct(F.lit(i).alias("rid"), F.lit(lo).cast("double").alias("lo"),
-                 F.lit(hi).cast("double").alias("hi"))
-        for i, (lo, hi) in enumerate(ranges)
-    ])
     v = F.col(_V)
-    tagged = (values
-              .select(v, F.explode(F.filter(range_structs, lambda r: (v >= r["lo"]) & (v <= r["hi"])))
-                      .alias("r")))
-    width = F.col("r.hi") - F.col("r.lo")
-    raw_bucket = F.floor((v - F.col("r.lo")) / width * bins)
+    if len(ranges) == 1:
+        (lo, hi), = ranges
+        tagged = values.where((v >= lo) & (v <= hi)).select(
+            v, F.lit(0).alias("rid"), F.lit(float(lo)).alias("lo"), F.lit(float(hi)).alias("hi"))
+    else:
+        range_structs = F.array(*[
+            F.struct(F.lit(i).alias("rid"), F.lit(lo).cast("double").alias("lo"),
+                     F.lit(hi).cast("double").alias("hi"))
+            for i, (lo, hi) in enumerate(ranges)
+        ])
+        tagged = (values
+                  .select(v, F.explode(F.filter(range_structs, lambda r: (v >= r["lo"]) & (v <= r["hi"])))
+                          .alias("r"))
+                  .select(v, "r.rid", "r.lo", "r.hi"))
+    width = F.col("hi") - F.col("lo")
+    raw_bucket = F.floor((v - F.col("lo")) / width * bins)
     bucket = F.least(F.greatest(F.coalesce(raw_bucket, F.lit(0)), F.lit(0)), F.lit(bins - 1))
-    rows = (tagged.groupBy(F.col("r.rid").alias("rid"), bucket.alias("bucket"))
+    rows = (tagged.groupBy("rid", bucket.alias("bucket"))
             .agg(F.count(F.lit(1)).alias("cnt"), F.min(v).alias("bmin"), F.max(v).alias("bmax"))
             .collect())
     out = {rng: [] for rng in ranges}

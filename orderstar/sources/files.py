@@ -23,6 +23,9 @@ CSV_WRITE_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
     "lineSep": "\n",
+    # Spark trims values on write by default; keep them exactly as they are.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 CSV_READ_OPTIONS = {

@@ -24,3 +24,51 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def read_raw(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     """The three raw inputs keyed by kind: customers, products, orders."""
     return {kind: read_table(spark, base, table) for kind, table in RAW_TABLES.items()}
+
+
+# File name patterns of the three raw CSV inputs within a folder.
+CSV_PATTERNS = {"customers": "customers*.csv", "products": "products*.csv", "orders": "orders*.csv"}
+
+
+def read_raw_csv(spark: SparkSession, folder: str, patterns: dict[str, str] | None = None) -> dict[str, DataFrame]:
+    """The three raw inputs from CSV files with headers, keyed by kind.
+
+    Columns bind by header name and are validated before typing: a missing file raises
+    ``FileNotFoundError`` and a missing required column raises ``SchemaError``. Known
+    optional columns absent from the files become typed NULLs; missing-value tokens
+    (``NA``, ``null`` ...) become NULL. Files are read whole (a record may span lines), so
+    each file keeps its row order: ``line_no`` increases along a file, orders take the
+    file name as ``batch_file`` and the file's modification time as ``ingested_at``.
+    """
+    from pyspark.sql import functions as F
+
+    from orderstar.operators.profile import require_columns
+    from orderstar.schemas import CUSTOMER_TYPES, ORDER_TYPES, PRODUCT_TYPES, REQUIRED_COLUMNS
+    from orderstar.sources import files
+
+    types = {"customers": CUSTOMER_TYPES, "products": PRODUCT_TYPES, "orders": ORDER_TYPES}
+    patterns = patterns or CSV_PATTERNS
+    out = {}
+    for kind in ["customers", "products", "orders"]:
+        path = f"{folder.rstrip('/')}/{patterns[kind]}"
+        try:
+            text = files.read_csv_strings(spark, path)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                raise FileNotFoundError(f"missing source file: {path}") from exc
+            raise
+        require_columns(text, RAW_TABLES[kind], REQUIRED_COLUMNS[kind])
+        meta = text.select("*", F.col("_metadata.file_name").alias("__file"),
+                           F.col("_metadata.file_modification_time").alias("__mtime"),
+                           F.monotonically_increasing_id().alias("__row"))
+        typed = files.typed_by_name(meta, types[kind])
+        if kind == "orders":
+            typed = typed.withColumns({
+                "batch_file": F.col("__file"),
+                "line_no": F.col("__row"),
+                "ingested_at": F.col("__mtime").cast("timestamp_ntz"),
+            })
+        else:
+            typed = typed.withColumn("line_no", F.col("__row"))
+        out[kind] = typed.drop("__file", "__mtime", "__row")
+    return out

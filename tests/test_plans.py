@@ -76,10 +76,10 @@ def test_report_export_records_a_failure_and_runs_the_rest(spark, sf_small):
 
 
 def test_clean_csv_round_trip(spark):
-    # Made-up rows with commas, quotes, a line break, an empty text and NULLs.
+    # Made-up rows with commas, quotes, a line break, padding, an empty text and NULLs.
     customers = spark.createDataFrame(
         [("C1", 'Lee, "Al"', "a@b.com", None, "Multi\nLine", "", 30.5, dt.date(2020, 1, 2)),
-         ("C2", None, None, "9 1", "Vennic", "Consumer", None, None)],
+         ("C2", None, None, "9 1", " Vennic ", "Consumer", None, None)],
         "customer_id string, name string, email string, phone string, city string, "
         "segment string, age double, signup_date date")
     products = spark.createDataFrame([("P1", "Mug", "Kitchen", "Unknown", 1.0, 2.0, 50.0)],
@@ -226,3 +226,26 @@ def test_stage_table_reads_back_the_same_rows(spark, sf_small):
     feed = read_table(spark, sf_small, "order_feed")
     staged = files.stage_table(keep_first(feed, "order_id", LOAD_ORDER), "test-stage")
     assert _rows(staged) == _rows(keep_first(feed, "order_id", LOAD_ORDER))
+
+
+def test_pipeline_runs_from_csv_files(spark, sf_small):
+    from orderstar.sources.tables import read_raw_csv
+    raw = read_raw(spark, sf_small)
+    folder = _fresh("rawcsv")
+    # One file per kind, rows in file order, written as CSV with headers.
+    for kind, name in [("customers", "customers.csv"), ("products", "products.csv")]:
+        (raw[kind].orderBy("line_no").drop("line_no").coalesce(1)
+         .write.options(**files.CSV_WRITE_OPTIONS).csv(f"{folder}/{kind}_dir"))
+        part = [f for f in os.listdir(f"{folder}/{kind}_dir") if f.endswith(".csv")][0]
+        os.rename(f"{folder}/{kind}_dir/{part}", f"{folder}/{name}")
+    (raw["orders"].orderBy(*LOAD_ORDER).select(*[c for c in raw["orders"].columns
+                                                  if c not in ("batch_file", "line_no", "ingested_at")])
+     .coalesce(1).write.options(**files.CSV_WRITE_OPTIONS).csv(f"{folder}/orders_dir"))
+    part = [f for f in os.listdir(f"{folder}/orders_dir") if f.endswith(".csv")][0]
+    os.rename(f"{folder}/orders_dir/{part}", f"{folder}/orders.csv")
+    csv_raw = read_raw_csv(spark, folder)
+    assert _rows(cleaning.clean_customers(csv_raw["customers"])) == _rows(cleaning.clean_customers(raw["customers"]))
+    assert _rows(cleaning.clean_products(csv_raw["products"])) == _rows(cleaning.clean_products(raw["products"]))
+    assert _rows(cleaning.clean_orders(csv_raw["orders"])) == _rows(cleaning.clean_orders(raw["orders"]))
+    with pytest.raises(FileNotFoundError):
+        read_raw_csv(spark, _fresh("empty"))
