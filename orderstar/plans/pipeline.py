@@ -215,3 +215,18 @@ def run_full_refresh(raw: dict[str, DataFrame], out_dir: str,
         raise ReportFailure(f"reports failed: {', '.join(failed)}")
     order = [CLEAN_NAMES[k] for k in KINDS] + STAR_TABLES + list(REPORTS)
     return spark.createDataFrame([(n, counts[n]) for n in order], "output_name string, row_count bigint")
+
+
+# Ad-hoc SQL ----------------------------------------------------------------------------
+
+def register_star(spark: SparkSession, warehouse_dir: str) -> list[str]:
+    """Register the stored star as temporary views named after its tables."""
+    for name, df in read_warehouse(spark, warehouse_dir).items():
+        df.createOrReplaceTempView(name)
+    return list(STAR_TABLES)
+
+
+def adhoc_sql(spark: SparkSession, warehouse_dir: str, sql: str) -> DataFrame:
+    """Run a user's query (Spark SQL dialect) over the stored star's views."""
+    register_star(spark, warehouse_dir)
+    return spark.sql(sql)

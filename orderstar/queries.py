@@ -485,7 +485,7 @@ def order_status_upsert(spark, sf_dir):
 # Streams ------------------------------------------------------------------------------
 
 # The feed is replayed as this many drop files, picked up in two arrivals.
-STREAM_FILES = 8
+STREAM_FILES = 4
 
 
 def _run_order_stream(spark, sf_dir):

@@ -249,3 +249,19 @@ def test_pipeline_runs_from_csv_files(spark, sf_small):
     assert _rows(cleaning.clean_orders(csv_raw["orders"])) == _rows(cleaning.clean_orders(raw["orders"]))
     with pytest.raises(FileNotFoundError):
         read_raw_csv(spark, _fresh("empty"))
+
+
+def test_adhoc_sql_over_the_stored_star(spark, sf_small):
+    raw = read_raw(spark, sf_small)
+    out = _fresh("adhoc")
+    pipeline.warehouse_load(pipeline.transform_all(pipeline.clean_all(raw), "2026-01-01"), out)
+    got = pipeline.adhoc_sql(spark, out, """
+        SELECT f.order_year, count(*) AS n FROM fact_orders f
+        JOIN dim_customers c ON f.customer_id = c.customer_id
+        WHERE f.status = 'Delivered' GROUP BY f.order_year""")
+    fact = pipeline.read_warehouse(spark, out)["fact_orders"]
+    dim = pipeline.read_warehouse(spark, out)["dim_customers"]
+    expected = (fact.where(F.col("status") == "Delivered").join(dim, "customer_id")
+                .groupBy("order_year").count())
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(
+        map(tuple, expected.select("order_year", "count").collect()), key=str)
