@@ -108,9 +108,9 @@ class Fences:
         return self.q3 + IQR_FACTOR * (self.q3 - self.q1)
 
 
-def iqr_fences(df: DataFrame, column: str = "revenue") -> Fences | None:
+def iqr_fences(df: DataFrame, column: str = "revenue", cache: bool = True) -> Fences | None:
     """Exact Q1 and Q3 (linear interpolation) of the non-NULL values; None if none."""
-    (q1, q3), n = exact_quantiles(df, column, [0.25, 0.75])
+    (q1, q3), n = exact_quantiles(df, column, [0.25, 0.75], cache=cache)
     return None if n == 0 else Fences(q1, q3)
 
 
@@ -140,7 +140,7 @@ def clean_orders_with_fences(feed: DataFrame, stage: bool = True) -> tuple[DataF
     kept = dedup_orders(feed)
     if stage:
         kept = stage_table(kept, "kept-orders")
-    fences = iqr_fences(kept, "revenue")
+    fences = iqr_fences(kept, "revenue", cache=not stage)
     cleaned = kept.withColumns({
         "discount": clip_range("discount", 0.0, 1.0),
         "shipping_city": F.coalesce(F.col("shipping_city"), F.lit(UNKNOWN)),

@@ -106,14 +106,17 @@ def _histograms(values: DataFrame, ranges: list[tuple[float, float]], bins: int)
 
 
 def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], bins: int = 4096,
-                    collect_limit: int = 50_000) -> tuple[list[float | None], int]:
+                    collect_limit: int = 50_000, cache: bool = True) -> tuple[list[float | None], int]:
     """Exact linearly interpolated quantiles of the non-NULL values of ``column``.
 
     Returns the quantiles (all None when there is no value) and the number of values.
-    Runs a few small Spark jobs; the column is cached for their duration only.
+    Runs a few small Spark jobs. With ``cache`` the column is cached for their duration
+    only; pass ``cache=False`` when ``df`` is a stored table, whose one-column scan is
+    already cheap.
     """
     values = df.select(F.col(column).cast("double").alias(_V)).where(F.col(_V).isNotNull())
-    values = values.persist(StorageLevel.MEMORY_AND_DISK)
+    if cache:
+        values = values.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stats = values.agg(F.count(F.lit(1)).alias("n"), F.min(_V).alias("lo"),
                            F.max(_V).alias("hi")).first()
@@ -125,7 +128,8 @@ def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], bins: in
         at = _values_at_ranks(values, ranks, n, float(stats["lo"]), float(stats["hi"]), bins,
                               collect_limit)
     finally:
-        values.unpersist()
+        if cache:
+            values.unpersist()
     result = []
     for lo, hi, frac in targets:
         a, b = at[lo], at[hi]
