@@ -115,10 +115,18 @@ class LatestRowStore(_PartStore):
         return keep_last(self.parts(), "order_id", LOAD_ORDER)
 
     def merge(self, rows: DataFrame) -> int:
-        """Merge order rows; returns the number of rows appended."""
+        """Merge order rows; returns the number of rows appended.
+
+        Only the load-order columns of stored rows whose order also arrives now are read
+        and reduced to the newest key per order, so a merge costs a narrow scan and a
+        join on the incoming ids rather than a rebuild of the whole table.
+        """
         candidates = keep_last(rows.where(F.col("order_id").isNotNull()).select(*FEED_COLUMNS),
                                "order_id", LOAD_ORDER)
-        stored = self.current().select(F.col("order_id").alias("__id"), _load_key().alias("__key"))
+        stored = (self.parts().select("order_id", _load_key().alias("__key"))
+                  .join(candidates.select("order_id"), "order_id", "left_semi")
+                  .groupBy("order_id").agg(F.max("__key").alias("__key"))
+                  .withColumnRenamed("order_id", "__id"))
         joined = candidates.join(stored, candidates["order_id"] == stored["__id"], "left")
         newer = joined.where(F.col("__id").isNull() | (_load_key() > F.col("__key"))).select(*FEED_COLUMNS)
         return files.write_parquet(newer, f"{self.path}/rows/run={uuid.uuid4().hex}")

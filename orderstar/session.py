@@ -7,7 +7,6 @@ laptop run) gets a private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -71,15 +70,6 @@ def fresh_work_path(spark: SparkSession, prefix: str) -> str:
     return work_path(spark, f"{prefix}-{uuid.uuid4().hex[:12]}")
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can inspect a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 def run_concurrently(*tasks):
     """Run independent driver-side steps (each launching its own Spark jobs) at the same
     time and return their results in order. Spark schedules the jobs side by side."""
