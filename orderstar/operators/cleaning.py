@@ -43,9 +43,17 @@ def impute_median(df: DataFrame, column: str = "age") -> tuple[DataFrame, float
     return df.withColumn(column, F.coalesce(F.col(column), F.lit(float(median)))), median
 
 
-def clean_customers_with_median(customers: DataFrame) -> tuple[DataFrame, float | None]:
-    """Clean customers and return the median age that was filled in."""
-    kept, median = impute_median(dedup_customers(customers), "age")
+def clean_customers_with_median(customers: DataFrame,
+                                impute_age: bool = True) -> tuple[DataFrame, float | None]:
+    """Clean customers and return the median age that was filled in.
+
+    ``impute_age=False`` leaves missing ages missing and skips the median passes; use it
+    only for results that never read ``age``.
+    """
+    if impute_age:
+        kept, median = impute_median(dedup_customers(customers), "age")
+    else:
+        kept, median = dedup_customers(customers), None
     cleaned = kept.withColumns({
         "email": invalidate_email("email"),
         "signup_date": parse_date("signup_date"),
@@ -55,10 +63,10 @@ def clean_customers_with_median(customers: DataFrame) -> tuple[DataFrame, float
     return cleaned.select(*CLEAN_CUSTOMER_COLUMNS), median
 
 
-def clean_customers(customers: DataFrame) -> DataFrame:
+def clean_customers(customers: DataFrame, impute_age: bool = True) -> DataFrame:
     """First row per id, median-filled age, invalid emails nulled, signup date parsed,
     city trimmed and title-cased, segment trimmed."""
-    return clean_customers_with_median(customers)[0]
+    return clean_customers_with_median(customers, impute_age)[0]
 
 
 # Products -----------------------------------------------------------------------------
@@ -130,31 +138,36 @@ def flag_iqr_outliers(df: DataFrame, column: str = "revenue",
     return df.withColumn("is_outlier", outlier_flag(column, fences))
 
 
-def clean_orders_with_fences(feed: DataFrame, stage: bool = True) -> tuple[DataFrame, Fences | None]:
+def clean_orders_with_fences(feed: DataFrame, stage: bool = True,
+                             flag_outliers: bool = True) -> tuple[DataFrame, Fences | None]:
     """Clean order rows and return the revenue fences used for the outlier flag.
 
     With ``stage`` the kept rows are written once to the shared working folder, so the
     quartile passes and the returned plan read them instead of repeating the dedup
-    shuffle.
+    shuffle. ``flag_outliers=False`` leaves ``is_outlier`` NULL and skips the quartile
+    passes (and the staging they need); use it only for results that never read the flag.
     """
     kept = dedup_orders(feed)
-    if stage:
-        kept = stage_table(kept, "kept-orders")
-    fences = iqr_fences(kept, "revenue", cache=not stage)
+    fences = None
+    if flag_outliers:
+        if stage:
+            kept = stage_table(kept, "kept-orders")
+        fences = iqr_fences(kept, "revenue", cache=not stage)
+    flag = outlier_flag("revenue", fences) if flag_outliers else F.lit(None).cast("int")
     cleaned = kept.withColumns({
         "discount": clip_range("discount", 0.0, 1.0),
         "shipping_city": F.coalesce(F.col("shipping_city"), F.lit(UNKNOWN)),
         "status": normalize_title("status"),
-        "is_outlier": outlier_flag("revenue", fences),
+        "is_outlier": flag,
         "order_date": parse_date("order_date"),
     })
     return cleaned.select(*CLEAN_ORDER_COLUMNS), fences
 
 
-def clean_orders(feed: DataFrame, stage: bool = True) -> DataFrame:
+def clean_orders(feed: DataFrame, stage: bool = True, flag_outliers: bool = True) -> DataFrame:
     """First row per order, clamped discount, filled shipping city, normalised status,
     revenue outlier flag (quartiles over the kept rows of every status), parsed date."""
-    return clean_orders_with_fences(feed, stage)[0]
+    return clean_orders_with_fences(feed, stage, flag_outliers)[0]
 
 
 # Audit --------------------------------------------------------------------------------

@@ -29,28 +29,34 @@ def _raw(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
     return read_raw(spark, sf_dir)
 
 
-def _clean_customers(spark, sf_dir):
-    return cleaning.clean_customers(read_table(spark, sf_dir, "customers"))
+def _clean_customers(spark, sf_dir, impute_age=True):
+    return cleaning.clean_customers(read_table(spark, sf_dir, "customers"), impute_age)
 
 
 def _clean_products(spark, sf_dir):
     return cleaning.clean_products(read_table(spark, sf_dir, "products"))
 
 
-def _clean_orders(spark, sf_dir):
-    return cleaning.clean_orders(read_table(spark, sf_dir, "order_feed"))
+def _clean_orders(spark, sf_dir, flag_outliers=True):
+    return cleaning.clean_orders(read_table(spark, sf_dir, "order_feed"), flag_outliers=flag_outliers)
 
 
-def _dims(spark, sf_dir, as_of=None):
-    dc = star.dim_customers(_clean_customers(spark, sf_dir), as_of)
+def _dims(spark, sf_dir, as_of=None, impute_age=True):
+    dc = star.dim_customers(_clean_customers(spark, sf_dir, impute_age), as_of)
     dp = star.dim_products(_clean_products(spark, sf_dir))
     return dc, dp
 
 
-def _star(spark, sf_dir, as_of=None):
-    # The median age and the revenue quartiles are independent; compute them together.
-    (dc, dp), orders = run_concurrently(lambda: _dims(spark, sf_dir, as_of),
-                                        lambda: _clean_orders(spark, sf_dir))
+def _star(spark, sf_dir, as_of=None, impute_age=False, flag_outliers=False):
+    """The star schema built from the raw tables.
+
+    The median age and the revenue quartiles need their own passes over the data and
+    feed only ``age`` and ``is_outlier``. Reports read neither, so by default they are
+    skipped (age stays as loaded, the flag NULL); queries that output those columns ask
+    for them. When both are needed they are computed at the same time.
+    """
+    (dc, dp), orders = run_concurrently(lambda: _dims(spark, sf_dir, as_of, impute_age),
+                                        lambda: _clean_orders(spark, sf_dir, flag_outliers))
     fact = star.fact_orders(orders, dc, dp)
     return fact, dc, dp
 
@@ -154,12 +160,12 @@ def dim_products(spark, sf_dir):
 
 
 def fact_orders(spark, sf_dir):
-    fact, _, _ = _star(spark, sf_dir, _today())
+    fact, _, _ = _star(spark, sf_dir, _today(), impute_age=True, flag_outliers=True)
     return fact
 
 
 def delivered_orders(spark, sf_dir):
-    fact, _, _ = _star(spark, sf_dir, _today())
+    fact, _, _ = _star(spark, sf_dir, _today(), impute_age=True, flag_outliers=True)
     return star.delivered(fact)
 
 
@@ -254,7 +260,7 @@ def age_group(spark, sf_dir):
 
 
 def customer_tenure(spark, sf_dir):
-    return star.with_tenure(_clean_customers(spark, sf_dir), _today()).select(
+    return star.with_tenure(_clean_customers(spark, sf_dir, impute_age=False), _today()).select(
         "customer_id", "tenure_days", "customer_since_year")
 
 
@@ -264,22 +270,23 @@ def price_tier(spark, sf_dir):
 
 
 def date_parts(spark, sf_dir):
-    return star.with_date_parts(_clean_orders(spark, sf_dir)).select("order_id", "order_date", *DATE_PART_COLUMNS)
+    return star.with_date_parts(_clean_orders(spark, sf_dir, flag_outliers=False)).select("order_id", "order_date", *DATE_PART_COLUMNS)
 
 
 def enrich_product(spark, sf_dir):
     dp = star.dim_products(_clean_products(spark, sf_dir))
-    return star.enrich_product(_clean_orders(spark, sf_dir), dp).select(
+    return star.enrich_product(_clean_orders(spark, sf_dir, flag_outliers=False), dp).select(
         "order_id", "product_id", "category", "price_tier")
 
 
 def enrich_segment(spark, sf_dir):
-    dc = star.dim_customers(_clean_customers(spark, sf_dir), _today())
-    return star.enrich_segment(_clean_orders(spark, sf_dir), dc).select("order_id", "customer_id", "segment")
+    dc = star.dim_customers(_clean_customers(spark, sf_dir, impute_age=False), _today())
+    return star.enrich_segment(_clean_orders(spark, sf_dir, flag_outliers=False), dc).select(
+        "order_id", "customer_id", "segment")
 
 
 def order_financials(spark, sf_dir):
-    return star.with_financials(_clean_orders(spark, sf_dir)).select(
+    return star.with_financials(_clean_orders(spark, sf_dir, flag_outliers=False)).select(
         "order_id", "discount_amount", "net_revenue")
 
 
@@ -325,8 +332,8 @@ def late_arrivals(spark, sf_dir):
 
 
 def orphan_orders(spark, sf_dir):
-    dc, dp = _dims(spark, sf_dir, _today())
-    return quality.orphan_orders(_clean_orders(spark, sf_dir), dc, dp)
+    dc, dp = _dims(spark, sf_dir, _today(), impute_age=False)
+    return quality.orphan_orders(_clean_orders(spark, sf_dir, flag_outliers=False), dc, dp)
 
 
 def price_orders(spark, sf_dir):
@@ -365,7 +372,7 @@ def category_tier_rollup(spark, sf_dir):
 
 
 def age_group_revenue(spark, sf_dir):
-    fact, dc, _ = _star(spark, sf_dir)
+    fact, dc, _ = _star(spark, sf_dir, impute_age=True)
     return insights.age_group_revenue(fact, dc)
 
 
@@ -388,7 +395,7 @@ def top_products_per_category(spark, sf_dir):
 
 
 def customer_order_summary(spark, sf_dir):
-    return insights.customer_order_summary(_clean_orders(spark, sf_dir))
+    return insights.customer_order_summary(_clean_orders(spark, sf_dir, flag_outliers=False))
 
 
 def cohort_revenue(spark, sf_dir):
@@ -402,7 +409,7 @@ def approx_distinct_buyers(spark, sf_dir):
 
 
 def approx_revenue_quartiles(spark, sf_dir):
-    return insights.approx_revenue_quartiles(_clean_orders(spark, sf_dir))
+    return insights.approx_revenue_quartiles(_clean_orders(spark, sf_dir, flag_outliers=False))
 
 
 # Pipeline stages ----------------------------------------------------------------------
