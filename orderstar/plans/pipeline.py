@@ -118,11 +118,12 @@ def row_counts(tables: dict[str, DataFrame], name_col: str = "table_name") -> Da
 
 def warehouse_load(star_tables: dict[str, DataFrame], warehouse_dir: str) -> dict[str, int]:
     """Store the dimensions and the fact as Parquet tables, replacing earlier contents."""
-    written = {}
-    for name in STAR_TABLES:
+    def write(name):
         part = FACT_PARTITION if name == "fact_orders" else None
-        written[name] = files.write_parquet(star_tables[name], f"{warehouse_dir}/{name}", part)
-    return written
+        return lambda: files.write_parquet(star_tables[name], f"{warehouse_dir}/{name}", part)
+
+    counts = run_concurrently(*[write(name) for name in STAR_TABLES])
+    return dict(zip(STAR_TABLES, counts))
 
 
 def read_warehouse(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:
@@ -141,13 +142,19 @@ def report_export(star_tables: dict[str, DataFrame], reports_dir: str,
     fact = star_tables["fact_orders"]
     dc, dp = star_tables["dim_customers"], star_tables["dim_products"]
     spark = fact.sparkSession
-    rows = []
-    for name, build in REPORTS.items():
-        try:
-            count = files.write_csv(build(fact, dc, dp), f"{reports_dir}/{name}.csv", single_file=True)
-            rows.append((name, count, None))
-        except Exception as exc:
-            rows.append((name, None, f"{type(exc).__name__}: {exc}".splitlines()[0][:1000]))
+
+    def export(name, build):
+        def run():
+            try:
+                count = files.write_csv(build(fact, dc, dp), f"{reports_dir}/{name}.csv", single_file=True)
+                return (name, count, None)
+            except Exception as exc:
+                return (name, None, f"{type(exc).__name__}: {exc}".splitlines()[0][:1000])
+        return run
+
+    # The reports are independent small jobs; submitting them together keeps the
+    # cluster busy while each one is planned.
+    rows = run_concurrently(*[export(name, build) for name, build in REPORTS.items()])
     result = spark.createDataFrame(rows, "report string, row_count bigint, error string")
     failed = [r[0] for r in rows if r[2] is not None]
     if fail_on_error and failed:
@@ -158,7 +165,12 @@ def report_export(star_tables: dict[str, DataFrame], reports_dir: str,
 def clean_csv_sink(cleaned: Cleaned | dict[str, DataFrame], out_dir: str) -> dict[str, int]:
     """Write the clean tables as CSV audit copies with headers, replacing earlier ones."""
     tables = cleaned.tables() if isinstance(cleaned, Cleaned) else cleaned
-    return {CLEAN_NAMES[k]: files.write_csv(tables[k], f"{out_dir}/{CLEAN_NAMES[k]}") for k in KINDS}
+
+    def write(kind):
+        return lambda: files.write_csv(tables[kind], f"{out_dir}/{CLEAN_NAMES[kind]}")
+
+    counts = run_concurrently(*[write(k) for k in KINDS])
+    return {CLEAN_NAMES[k]: n for k, n in zip(KINDS, counts)}
 
 
 def read_clean_csv(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
@@ -194,11 +206,16 @@ def run_full_refresh(raw: dict[str, DataFrame], out_dir: str,
     counts: dict[str, int] = {}
 
     # Stage the clean tables once; everything downstream reads the stored copy.
-    staged = {}
-    for kind in KINDS:
+    def stage(kind):
         path = f"{out_dir}/staging/{CLEAN_NAMES[kind]}"
-        files.write_parquet(cleaned.tables()[kind], path)
-        staged[kind] = spark.read.parquet(path).select(*CLEAN_COLUMNS[kind])
+
+        def run():
+            files.write_parquet(cleaned.tables()[kind], path)
+            return path
+        return run
+
+    paths = run_concurrently(*[stage(k) for k in KINDS])
+    staged = {k: spark.read.parquet(p).select(*CLEAN_COLUMNS[k]) for k, p in zip(KINDS, paths)}
     staged_clean = Cleaned(staged["customers"], staged["products"], staged["orders"],
                            cleaned.median_age, cleaned.fences)
     counts.update(clean_csv_sink(staged_clean, f"{out_dir}/clean"))
