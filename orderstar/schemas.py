@@ -1,4 +1,4 @@
-"""Column contracts of the raw, clean and star tables."""
+"""Column layouts of the raw, clean and star tables."""
 
 from __future__ import annotations
 

@@ -265,3 +265,17 @@ def test_adhoc_sql_over_the_stored_star(spark, sf_small):
                 .groupBy("order_year").count())
     assert sorted(map(tuple, got.collect()), key=str) == sorted(
         map(tuple, expected.select("order_year", "count").collect()), key=str)
+
+
+def test_csv_input_missing_a_required_column_fails_before_typing(spark, sf_small):
+    from orderstar.sources.tables import read_raw_csv
+    raw = read_raw(spark, sf_small)
+    folder = _fresh("rawcsv-bad")
+    for kind, df in [("customers", raw["customers"].drop("email")), ("products", raw["products"]),
+                     ("orders", raw["orders"])]:
+        df.coalesce(1).write.options(**files.CSV_WRITE_OPTIONS).csv(f"{folder}/{kind}_dir")
+        part = [f for f in os.listdir(f"{folder}/{kind}_dir") if f.endswith(".csv")][0]
+        os.rename(f"{folder}/{kind}_dir/{part}", f"{folder}/{kind}.csv")
+    with pytest.raises(profile.SchemaError) as err:
+        read_raw_csv(spark, folder)
+    assert err.value.table == "customers" and err.value.missing == ["email"]
