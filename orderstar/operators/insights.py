@@ -46,11 +46,12 @@ def weekday_heatmap(fact: DataFrame) -> DataFrame:
 def category_share(fact: DataFrame) -> DataFrame:
     """Each category's delivered revenue and its share of the total (exact arithmetic).
 
-    The grand total is a one-row aggregate joined to every category row.
+    The grand total is a window sum over the per-category aggregate, one row per
+    category, never over order rows.
     """
     per_cat = delivered(fact).groupBy("category").agg(_cents())
-    total = per_cat.agg(F.sum("cents").alias("total"))
-    return (per_cat.crossJoin(F.broadcast(total))
+    total = F.sum("cents").over(Window.partitionBy())
+    return (per_cat.withColumn("total", total)
             .select("category", cents_to_amount("cents").alias("revenue"),
                     F.when(F.col("total") != 0, share_pct("cents", "total")).alias("share_pct")))
 
