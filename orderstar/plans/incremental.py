@@ -11,11 +11,15 @@ them and appends only orders not stored yet, together with the list of files it
 ``LatestRowStore`` keeps each order's latest row. A merge appends only rows that are
 newer, in load order, than the stored row of their order; the current state is the
 latest row per order over all parts. Re-merging a file appends nothing, and a file
-merged out of order cannot overwrite a newer row.
+merged out of order cannot overwrite a newer row. ``compact`` writes the current state
+as a new base covering every earlier part, so reads stop growing with the number of
+merges; earlier parts stay on storage for the owner to expire. Both stores assume one
+writer at a time.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +40,11 @@ def _load_key() -> F.Column:
     return F.struct(*[F.col(c) for c in LOAD_ORDER])
 
 
+def _run_name() -> str:
+    """A part folder name that sorts by creation time."""
+    return f"run={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 class _PartStore:
     """A folder of committed parts: ``<path>/<kind>/run=<id>``."""
 
@@ -91,7 +100,7 @@ class FirstRowStore(_PartStore):
         stored_ids = self.stored().select(F.col("order_id").alias("__stored_id"))
         new_rows = first.join(stored_ids, first["order_id"].eqNullSafe(stored_ids["__stored_id"]),
                               "left_anti")
-        run = f"run={uuid.uuid4().hex}"
+        run = _run_name()
         rows = files.write_parquet(new_rows, f"{self.path}/rows/{run}")
         n_files = files.write_parquet(batch.select("batch_file").distinct(), f"{self.path}/files/{run}")
         return {"files": n_files, "rows": rows}
@@ -107,8 +116,32 @@ class FirstRowStore(_PartStore):
 class LatestRowStore(_PartStore):
     """Current-state table holding each order's latest row in load order."""
 
+    def _base(self) -> str | None:
+        """The newest committed base folder name, if any."""
+        bases = files.list_subfolders(self.spark, f"{self.path}/base")
+        committed = [b for b in bases if files.is_committed(self.spark, f"{self.path}/base/{b}")]
+        return max(committed) if committed else None
+
     def parts(self) -> DataFrame:
-        return self._read("rows", self._runs("rows"), FEED_SCHEMA)
+        """The newest base (if any) and every committed part written after it."""
+        base = self._base()
+        covered = base.split("upto=", 1)[1] if base else ""
+        runs = [r for r in self._runs("rows") if r > covered]
+        frames = [self._read("rows", runs, FEED_SCHEMA)]
+        if base:
+            frames.append(self.spark.read.schema(FEED_SCHEMA).parquet(f"{self.path}/base/{base}"))
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
+    def compact(self) -> int:
+        """Write the current state as a new base; returns its row count."""
+        runs = self._runs("rows")
+        if not runs:
+            return 0
+        upto = max(runs)
+        return files.write_parquet(self.current(), f"{self.path}/base/{_run_name()}-upto={upto}")
 
     def current(self) -> DataFrame:
         """One row per order id: its latest stored row."""
@@ -129,4 +162,4 @@ class LatestRowStore(_PartStore):
                   .withColumnRenamed("order_id", "__id"))
         joined = candidates.join(stored, candidates["order_id"] == stored["__id"], "left")
         newer = joined.where(F.col("__id").isNull() | (_load_key() > F.col("__key"))).select(*FEED_COLUMNS)
-        return files.write_parquet(newer, f"{self.path}/rows/run={uuid.uuid4().hex}")
+        return files.write_parquet(newer, f"{self.path}/rows/{_run_name()}")

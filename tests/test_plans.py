@@ -279,3 +279,20 @@ def test_csv_input_missing_a_required_column_fails_before_typing(spark, sf_small
     with pytest.raises(profile.SchemaError) as err:
         read_raw_csv(spark, folder)
     assert err.value.table == "customers" and err.value.missing == ["email"]
+
+
+def test_compaction_keeps_the_current_state(spark, sf_small):
+    feed = read_table(spark, sf_small, "order_feed")
+    expected = _rows(keep_last(feed.where(F.col("order_id").isNotNull()), "order_id", LOAD_ORDER)
+                     .select(*incremental.FEED_COLUMNS))
+    month = F.month("ingested_at")
+    store = incremental.LatestRowStore(spark, _fresh("compact"))
+    store.merge(feed.where(month <= 6))
+    store.merge(feed.where(month > 9))
+    assert store.compact() > 0
+    # After compaction only the base and newer parts are read.
+    assert store.merge(feed.where((month > 6) & (month <= 9))) > 0
+    assert store.merge(feed.where(month > 9)) == 0
+    assert _rows(store.current()) == expected
+    store.compact()
+    assert _rows(store.current()) == expected
