@@ -11,7 +11,11 @@ The aggregation runs in update mode; each micro-batch's updated orders are writt
 replays the epoch after a failure. Together with the checkpoint this makes the output
 exactly-once: a restart neither loses nor double counts. The published views (first
 rows, monthly delivered revenue, status breakdown) read that log and keep, per order,
-the row from the latest epoch.
+the row from the latest epoch; ``compact_order_state`` folds the epochs read so far into
+one base so the views do not slow down as the log grows.
+
+No watermark bounds the state: a row may arrive arbitrarily late and must still count,
+so the state holds one entry per order, which the RocksDB provider keeps on disk.
 """
 
 from __future__ import annotations
@@ -74,20 +78,46 @@ def start_order_state(stream: DataFrame, log_dir: str, checkpoint_dir: str,
     return writer.start()
 
 
+def _epoch_number(name: str) -> int:
+    return int(name.split("=", 1)[1])
+
+
+def _committed(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    return [e for e in files.list_subfolders(spark, folder)
+            if e.startswith(prefix) and files.is_committed(spark, f"{folder}/{e}")]
+
+
 def read_order_state(spark: SparkSession, log_dir: str) -> DataFrame:
-    """The current (order_id, first, latest) per order from the committed epochs."""
-    epochs = [e for e in files.list_subfolders(spark, log_dir)
-              if e.startswith("epoch=") and files.is_committed(spark, f"{log_dir}/{e}")]
-    if not epochs:
+    """The current (order_id, first, latest) per order: the newest compacted base (if
+    any) plus the committed epochs after it, keeping each order's row from the latest
+    epoch."""
+    bases = _committed(spark, f"{log_dir}/_base", "upto=")
+    upto = max((_epoch_number(b) for b in bases), default=-1)
+    epochs = [e for e in _committed(spark, log_dir, "epoch=") if _epoch_number(e) > upto]
+    paths = [f"{log_dir}/{e}" for e in epochs]
+    if upto >= 0:
+        paths.append(f"{log_dir}/_base/upto={upto}")
+    if not paths:
         raise RuntimeError(f"no committed epoch under {log_dir}")
-    log = spark.read.parquet(*[f"{log_dir}/{e}" for e in epochs])
+    log = spark.read.parquet(*paths)
     return keep_last(log, "order_id", ["epoch"])
 
 
+def compact_order_state(spark: SparkSession, log_dir: str) -> int:
+    """Write the current state as a base covering every committed epoch so far; later
+    reads skip those epochs. Nothing is deleted. Returns the number of orders."""
+    epochs = _committed(spark, log_dir, "epoch=")
+    if not epochs:
+        return 0
+    upto = max(_epoch_number(e) for e in epochs)
+    state = read_order_state(spark, log_dir)
+    return files.write_parquet(state, f"{log_dir}/_base/upto={upto}")
+
+
 def first_rows(state: DataFrame) -> DataFrame:
     """Each order's first row with all order columns."""
-    return state.select("order_id", *[F.col(f"first.{c}").alias(c) for c in FEED_COLUMNS if c != "order_id"]) \
-        .select(*FEED_COLUMNS)
+    cols = [F.col(f"first.{c}").alias(c) for c in FEED_COLUMNS if c != "order_id"]
+    return state.select("order_id", *cols).select(*FEED_COLUMNS)
 
 
 def monthly_delivered_revenue(state: DataFrame) -> DataFrame:

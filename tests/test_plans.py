@@ -157,6 +157,15 @@ def test_stream_restart_neither_loses_nor_double_counts(spark, sf_small):
     # Restarting with nothing new changes nothing.
     orders_stream.start_order_state(orders_stream.feed_stream(spark, source), log, ck).awaitTermination()
     assert _rows(orders_stream.first_rows(orders_stream.read_order_state(spark, log))) == _rows(first)
+    # Compacting the log keeps the state; epochs after the base are still applied.
+    assert orders_stream.compact_order_state(spark, log) == expected.count()
+    orders_stream.write_drop_files(feed.where(month == 12), source, 1)
+    orders_stream.start_order_state(orders_stream.feed_stream(spark, source), log, ck).awaitTermination()
+    assert _rows(orders_stream.first_rows(orders_stream.read_order_state(spark, log))) == _rows(first)
+    latest = keep_last(feed.where(F.col("order_id").isNotNull()), "order_id", LOAD_ORDER)
+    state = orders_stream.read_order_state(spark, log)
+    assert _rows(state.select("order_id", "latest.line_no", "latest.batch_file")) == _rows(
+        latest.select("order_id", "line_no", "batch_file"))
 
 
 def test_approx_distinct_buyers_within_bounds(spark, sf_mid):
