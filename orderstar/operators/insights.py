@@ -90,12 +90,27 @@ def top_cities(fact: DataFrame, dim_customers_df: DataFrame, n: int = TOP_N) ->
 
 
 def table_page(df: DataFrame, key: str, page: int, size: int) -> DataFrame:
-    """Rows (page - 1) * size + 1 to page * size in ascending key order."""
+    """Rows (page - 1) * size + 1 to page * size in ascending key order.
+
+    Each task keeps its first ``page * size`` rows, so the cost grows with the page
+    number; for paging through a large table use ``table_page_after``.
+    """
     if page < 1 or size < 1:
         raise ValueError("page and size must be 1 or more")
     return df.orderBy(F.col(key).asc_nulls_first()).offset((page - 1) * size).limit(size)
 
 
+def table_page_after(df: DataFrame, key: str, after, size: int) -> DataFrame:
+    """The ``size`` rows that follow key value ``after`` in ascending key order (the
+    first page when ``after`` is None). The filter reaches the scan and each task keeps
+    at most ``size`` rows, whatever the position in the table; the key must be unique
+    and not NULL."""
+    if size < 1:
+        raise ValueError("size must be 1 or more")
+    rows = df if after is None else df.where(F.col(key) > F.lit(after))
+    return rows.orderBy(F.col(key).asc()).limit(size)
+
+
 def top_products_per_category(fact: DataFrame, n: int = TOP_PER_CATEGORY) -> DataFrame:
     """The products with the highest delivered revenue in each category.
 

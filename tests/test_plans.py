@@ -229,6 +229,16 @@ def test_table_page_bounds(spark, sf_small):
     assert insights.table_page(dim, "customer_id", last_page + 1, 30).count() == 0
     with pytest.raises(ValueError):
         insights.table_page(dim, "customer_id", 0, 30)
+    # Keyset paging walks the same rows page by page.
+    walked, after = [], None
+    while True:
+        page = [r[0] for r in insights.table_page_after(dim, "customer_id", after, 30)
+                .select("customer_id").collect()]
+        if not page:
+            break
+        walked += page
+        after = page[-1]
+    assert walked == ids
 
 
 def test_stage_table_reads_back_the_same_rows(spark, sf_small):
