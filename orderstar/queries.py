@@ -491,7 +491,7 @@ def order_status_upsert(spark, sf_dir):
 
 # Streams ------------------------------------------------------------------------------
 
-# The feed is replayed as this many drop files, picked up in two arrivals.
+# The feed is replayed as this many drop files, arriving in two waves of one micro-batch each.
 STREAM_FILES = 4
 
 
@@ -504,9 +504,10 @@ def _run_order_stream(spark, sf_dir):
     halves = [feed] if middle is None else [feed.where(F.unix_date(day) <= middle),
                                             feed.where(F.unix_date(day) > middle)]
     # Files arrive in two waves; the second run restarts from the first run's checkpoint.
+    per_wave = max(1, STREAM_FILES // 2)
     for part in halves:
-        orders_stream.write_drop_files(part, source, STREAM_FILES // 2)
-        orders_stream.start_order_state(orders_stream.feed_stream(spark, source), log,
+        orders_stream.write_drop_files(part, source, per_wave)
+        orders_stream.start_order_state(orders_stream.feed_stream(spark, source, per_wave), log,
                                         checkpoint).awaitTermination()
     return orders_stream.read_order_state(spark, log)
 
