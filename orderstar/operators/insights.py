@@ -224,3 +224,36 @@ def repeat_purchase_rate(fact: DataFrame, dim_customers_df: DataFrame) -> DataFr
         F.count_if(F.col("orders") >= 2).alias("repeat_buyers"))
     return grouped.select("customer_since_year", "buyers", "repeat_buyers",
                           share_pct("repeat_buyers", "buyers").alias("repeat_pct"))
+
+
+# Margin bands of a product listing, by margin percent: [lower, upper) and label.
+MARGIN_BANDS = [(None, 0, "negative"), (0, 20, "0-20%"), (20, 40, "20-40%"), (40, 60, "40-60%"),
+                (60, None, "60%+")]
+
+
+def margin_band(col: str = "margin_pct"):
+    """Band label of a margin percent; NULL for a missing margin."""
+    c = F.col(col)
+    expr = None
+    for lo, hi, label in MARGIN_BANDS:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (c >= lo)
+        if hi is not None:
+            cond = cond & (c < hi)
+        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
+    return expr
+
+
+def margin_band_revenue(fact: DataFrame, dim_products_df: DataFrame) -> DataFrame:
+    """Delivered orders and revenue per margin band of the matching product listings
+    (every listing of a product counts, as in the price-tier report). The fact is
+    aggregated per product before the join."""
+    per_product = (delivered(fact).where(F.col("product_id").isNotNull())
+                   .groupBy("product_id")
+                   .agg(F.count("order_id").alias("orders"), _cents()))
+    listings = dim_products_df.select("product_id", margin_band().alias("margin_band"))
+    return (per_product.join(listings, "product_id")
+            .groupBy("margin_band")
+            .agg(F.sum("orders").alias("orders"), F.sum("cents").alias("cents"))
+            .select("margin_band", "orders", cents_to_amount("cents").alias("revenue")))

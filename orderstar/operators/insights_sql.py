@@ -118,3 +118,13 @@ SELECT customer_since_year, buyers, repeat_buyers,
        CAST((2 * repeat_buyers * 10000 + buyers) // (2 * buyers) AS DOUBLE) / 100 AS repeat_pct
 FROM g
 """
+
+MARGIN_BAND_REVENUE_SQL = f"""{WITH_STAR}
+SELECT CASE WHEN dp.margin_pct < 0 THEN 'negative'
+            WHEN dp.margin_pct >= 0 AND dp.margin_pct < 20 THEN '0-20%'
+            WHEN dp.margin_pct >= 20 AND dp.margin_pct < 40 THEN '20-40%'
+            WHEN dp.margin_pct >= 40 AND dp.margin_pct < 60 THEN '40-60%'
+            WHEN dp.margin_pct >= 60 THEN '60%+' END AS margin_band,
+       count(d.order_id) AS orders, {money(f'sum({CENTS})')} AS revenue
+FROM d JOIN dp ON d.product_id = dp.product_id GROUP BY 1
+"""

@@ -543,3 +543,8 @@ def repeat_purchase_rate(spark, sf_dir):
 
 def status_transitions(spark, sf_dir):
     return quality.status_transitions(read_table(spark, sf_dir, "order_feed"))
+
+
+def margin_band_revenue(spark, sf_dir):
+    fact, _, dp = _star(spark, sf_dir)
+    return insights.margin_band_revenue(fact, dp)

@@ -40,6 +40,7 @@ ODD_CASES = [
     ("discount_impact", I.DISCOUNT_IMPACT_SQL),
     ("repeat_purchase_rate", I.REPEAT_PURCHASE_RATE_SQL),
     ("status_transitions", Q.STATUS_TRANSITIONS_SQL),
+    ("margin_band_revenue", I.MARGIN_BAND_REVENUE_SQL),
 ]
 
 WRITE_CASES = [
