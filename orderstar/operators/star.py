@@ -2,9 +2,10 @@
 
 The fact denormalises product category, price tier and customer segment with two left
 equi-joins. Neither join is forced to broadcast: adaptive execution broadcasts a
-dimension when its measured size is under the broadcast threshold and otherwise runs a
-sort-merge join, splitting a skewed order-side partition (one product or the guest
-customer may carry a large share of all orders).
+dimension when its measured size is under the broadcast threshold. When a dimension is
+too large for that, the hot ids (one product or the guest customer may carry a large
+share of all orders) are salted (``operators.joins``) so no task gets a hot id's whole
+order history.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.dates import date_parts, resolve_as_of, tenure
 from orderstar.functions.rules import age_group, discount_amount, price_tier
+from orderstar.operators.joins import broadcastable, hot_keys, salted_join
 from orderstar.schemas import (
     CLEAN_ORDER_COLUMNS, DIM_CUSTOMER_COLUMNS, DIM_PRODUCT_COLUMNS, FACT_ORDER_COLUMNS,
 )
@@ -58,26 +60,44 @@ def dim_products(clean_products: DataFrame) -> DataFrame:
     return with_price_tier(clean_products).select(*DIM_PRODUCT_COLUMNS)
 
 
-def enrich_product(orders: DataFrame, dim_products_df: DataFrame) -> DataFrame:
+def enrich_product(orders: DataFrame, dim_products_df: DataFrame,
+                   hot_products: dict | None = None) -> DataFrame:
     """Left join on product_id adding category and price_tier. A product listed twice
-    gives its orders two rows; an order without a match keeps one row with NULLs."""
-    return orders.join(dim_products_df.select("product_id", "category", "price_tier"),
-                       "product_id", "left")
+    gives its orders two rows; an order without a match keeps one row with NULLs.
+    ``hot_products`` (from ``joins.hot_keys``) spreads the best sellers' orders over
+    salts."""
+    right = dim_products_df.select("product_id", "category", "price_tier")
+    return salted_join(orders, right, "product_id", hot_products or {}, "left", ["order_id"])
 
 
-def enrich_segment(orders: DataFrame, dim_customers_df: DataFrame) -> DataFrame:
+def enrich_segment(orders: DataFrame, dim_customers_df: DataFrame,
+                   hot_customers: dict | None = None) -> DataFrame:
     """Left join on customer_id adding the dimension's segment."""
-    return orders.join(dim_customers_df.select("customer_id", "segment"), "customer_id", "left")
+    right = dim_customers_df.select("customer_id", "segment")
+    return salted_join(orders, right, "customer_id", hot_customers or {}, "left",
+                       ["order_id", "product_id"])
 
 
 def fact_orders(clean_orders: DataFrame, dim_customers_df: DataFrame,
-                dim_products_df: DataFrame) -> DataFrame:
+                dim_products_df: DataFrame, hot_products: dict | None = None,
+                hot_customers: dict | None = None) -> DataFrame:
     """One row per clean order and matching product listing (one row without a match)."""
     fact = with_date_parts(clean_orders.select(*CLEAN_ORDER_COLUMNS))
-    fact = enrich_segment(enrich_product(fact, dim_products_df), dim_customers_df)
+    fact = enrich_product(fact, dim_products_df, hot_products)
+    fact = enrich_segment(fact, dim_customers_df, hot_customers)
     return with_financials(fact).select(*FACT_ORDER_COLUMNS)
 
 
+def join_hot_keys(orders: DataFrame, dim_customers_df: DataFrame,
+                  dim_products_df: DataFrame) -> tuple[dict, dict]:
+    """Hot product and customer ids of ``orders`` for the fact's joins, looked up only
+    for a dimension too large to broadcast (a broadcast join has no skew to fix)."""
+    partitions = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_p = {} if broadcastable(dim_products_df) else hot_keys(orders, "product_id", partitions)
+    hot_c = {} if broadcastable(dim_customers_df) else hot_keys(orders, "customer_id", partitions)
+    return hot_p, hot_c
+
+
 def delivered(fact: DataFrame) -> DataFrame:
     """Fact rows whose cleaned status is exactly 'Delivered'."""
     return fact.where(F.col("status") == DELIVERED)

@@ -100,7 +100,8 @@ def transform_all(cleaned: Cleaned, as_of: dt.date | str | None = None) -> dict[
     """The two dimensions, the order fact and the six pre-aggregations."""
     dc = star.dim_customers(cleaned.customers, resolve_as_of(as_of))
     dp = star.dim_products(cleaned.products)
-    fact = star.fact_orders(cleaned.orders, dc, dp)
+    hot_p, hot_c = star.join_hot_keys(cleaned.orders, dc, dp)
+    fact = star.fact_orders(cleaned.orders, dc, dp, hot_p, hot_c)
     out = {"dim_customers": dc, "dim_products": dp, "fact_orders": fact}
     for name, build in aggregates.PRE_AGGREGATIONS.items():
         out[name] = build(fact, dc, dp)

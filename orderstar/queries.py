@@ -57,7 +57,10 @@ def _star(spark, sf_dir, as_of=None, impute_age=False, flag_outliers=False):
     """
     (dc, dp), orders = run_concurrently(lambda: _dims(spark, sf_dir, as_of, impute_age),
                                         lambda: _clean_orders(spark, sf_dir, flag_outliers))
-    fact = star.fact_orders(orders, dc, dp)
+    # Hot ids are looked up on the raw feed: a cheap scan, and a hot id there is hot
+    # after cleaning too (the choice only affects balance, never the result).
+    hot_p, hot_c = star.join_hot_keys(read_table(spark, sf_dir, "order_feed"), dc, dp)
+    fact = star.fact_orders(orders, dc, dp, hot_p, hot_c)
     return fact, dc, dp
 
 

@@ -58,3 +58,56 @@ def test_hot_key_dedup_sends_one_row_per_task(spark):
     # The map side keeps at most one row per key and task before the shuffle.
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_salted_join_equals_the_plain_join(spark):
+    from orderstar.operators.joins import hot_keys, salted_join
+    orders = _skewed_orders(spark, 30_000)
+    # Made-up catalogue with the hot product listed twice and one unknown product.
+    products = (spark.range(2, 993).select(F.format_string("P%d", "id").alias("product_id"),
+                                            F.lit("Cat").alias("category"), F.lit("B").alias("price_tier"))
+                .unionByName(spark.createDataFrame([("P1", "Hot", "L"), ("P1", "Hot2", "L")],
+                                                   "product_id string, category string, price_tier string")))
+    orders = orders.unionByName(spark.createDataFrame([("O-X", "C9", None, 1.0)],
+                                                      "order_id string, customer_id string, product_id string, revenue double"))
+    hot = hot_keys(orders, "product_id", 8)
+    assert set(hot) == {"P1"} and hot["P1"] > 1
+    salted = salted_join(orders, products, "product_id", hot, "left", ["order_id"])
+    plain = orders.join(products, "product_id", "left")
+    key = lambda r: tuple("" if v is None else str(v) for v in r)
+    assert sorted(map(tuple, salted.select(*plain.columns).collect()), key=key) == \
+        sorted(map(tuple, plain.collect()), key=key)
+
+
+def test_fact_uses_salted_joins_when_dimensions_are_not_broadcast(spark, sf_small):
+    from orderstar.operators import cleaning
+    from orderstar.sources.tables import read_table
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        feed = read_table(spark, sf_small, "order_feed")
+        orders = cleaning.clean_orders(feed, flag_outliers=False)
+        dc = star.dim_customers(cleaning.clean_customers(read_table(spark, sf_small, "customers")), "2026-01-01")
+        dp = star.dim_products(cleaning.clean_products(read_table(spark, sf_small, "products")))
+        hot_p, hot_c = star.join_hot_keys(feed, dc, dp)
+        assert "P0000007" in hot_p
+        salted = star.fact_orders(orders, dc, dp, hot_p, hot_c)
+        plain = star.fact_orders(orders, dc, dp)
+        key = lambda r: tuple("" if v is None else str(v) for v in r)
+        assert sorted(map(tuple, salted.collect()), key=key) == sorted(map(tuple, plain.collect()), key=key)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+
+
+def test_small_dimensions_need_no_salting(spark, sf_small):
+    from orderstar.operators import cleaning
+    from orderstar.operators.joins import broadcastable, estimated_bytes
+    from orderstar.sources.tables import read_table
+    dp = star.dim_products(cleaning.clean_products(read_table(spark, sf_small, "products")))
+    assert estimated_bytes(dp) > 0
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10MB")
+    try:
+        assert broadcastable(dp)
+        assert star.join_hot_keys(read_table(spark, sf_small, "order_feed"), dp, dp) == ({}, {})
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
