@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.rules import digits_key
 from orderstar.operators.dedup import keep_last
+from orderstar.operators.joins import broadcastable, hot_keys, salted_join
 
 # Defects planted in customer rows: (column, id modulus, remainder).
 EMAIL_RULE = (33, 0)
@@ -50,10 +51,13 @@ def price_orders(feed: DataFrame, products: DataFrame,
                  default_price: float = UNKNOWN_PRODUCT_PRICE) -> DataFrame:
     """Revenue recomputed from the latest catalogue listing's price, quantity and the raw
     discount, rounded half to even at two decimals; the default price for an unknown
-    product. The catalogue side is reduced to one row per product before the join."""
+    product. The catalogue side is reduced to one row per product before the join, and
+    best sellers are salted when the catalogue is too large to broadcast."""
     latest = (keep_last(products.where(F.col("product_id").isNotNull()), "product_id", ["line_no"])
               .select("product_id", F.col("sell_price").alias("__price"), F.lit(True).alias("__known")))
-    joined = feed.join(latest, "product_id", "left")
+    partitions = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = {} if broadcastable(latest) else hot_keys(feed, "product_id", partitions)
+    joined = salted_join(feed, latest, "product_id", hot, "left", ["batch_file", "line_no"])
     price = F.when(F.col("__known"), F.col("__price")).otherwise(F.lit(default_price))
     revenue = price * F.col("quantity") * (1 - F.col("discount"))
     return joined.select("batch_file", "line_no", "order_id",

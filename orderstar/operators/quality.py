@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.dates import parse_date
 from orderstar.functions.money import cents_to_amount, to_cents
+from orderstar.operators.joins import broadcastable, hot_keys, salted_join
 from orderstar.operators.star import DELIVERED
 from orderstar.schemas import LOAD_ORDER, ORDER_COLUMNS
 
@@ -95,9 +96,12 @@ def orphan_orders(clean_orders: DataFrame, dim_customers_df: DataFrame,
     delivered flag, with their revenue."""
     known_c = dim_customers_df.select("customer_id").distinct().withColumn("__c", F.lit(True))
     known_p = dim_products_df.select("product_id").distinct().withColumn("__p", F.lit(True))
-    flagged = (clean_orders.select("order_id", "customer_id", "product_id", "status", "revenue")
-               .join(known_c, "customer_id", "left")
-               .join(known_p, "product_id", "left")
+    orders = clean_orders.select("order_id", "customer_id", "product_id", "status", "revenue")
+    partitions = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_c = {} if broadcastable(known_c) else hot_keys(orders, "customer_id", partitions)
+    hot_p = {} if broadcastable(known_p) else hot_keys(orders, "product_id", partitions)
+    flagged = (salted_join(orders, known_c, "customer_id", hot_c, "left", ["order_id"])
+               .transform(lambda df: salted_join(df, known_p, "product_id", hot_p, "left", ["order_id"]))
                .select((F.col("status") == DELIVERED).alias("delivered"), "revenue",
                        F.col("__c").isNull().alias("c_orphan"),
                        F.col("__p").isNull().alias("p_orphan")))

@@ -111,3 +111,19 @@ def test_small_dimensions_need_no_salting(spark, sf_small):
         assert star.join_hot_keys(read_table(spark, sf_small, "order_feed"), dp, dp) == ({}, {})
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_salted_repricing_and_orphans_match_the_plain_joins(spark, sf_small):
+    from orderstar import queries as q
+    key = lambda r: tuple("" if v is None else str(v) for v in r)
+    plain = {n: sorted(map(tuple, getattr(q, n)(spark, sf_small).collect()), key=key)
+             for n in ["price_orders", "orphan_orders"]}
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        from orderstar.operators.joins import hot_keys
+        from orderstar.sources.tables import read_table
+        assert "P0000007" in hot_keys(read_table(spark, sf_small, "order_feed"), "product_id", 40)
+        for name, rows in plain.items():
+            assert sorted(map(tuple, getattr(q, name)(spark, sf_small).collect()), key=key) == rows, name
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
