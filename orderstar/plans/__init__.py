@@ -1,0 +1 @@
+"""Multi-stage jobs: the batch refresh, report reconciliation and incremental stores."""

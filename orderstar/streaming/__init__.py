@@ -1,0 +1 @@
+"""Structured Streaming over arriving order files."""
