@@ -6,7 +6,8 @@ missing, extra ones added), so fields bind to columns by header name. Parsing is
 column expressions: a regular expression splits a record on commas outside double
 quotes, and ``array_position`` on the file's header finds each wanted column. The
 header of each file is joined to its records on ``file_name``; adaptive execution
-broadcasts that one-row-per-file table while it is small.
+broadcasts that one-row-per-file table while it is small, and a file holding a large
+share of all lines is salted when it is not.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderstar.operators.joins import broadcastable, hot_keys, salted_join
 from orderstar.schemas import MISSING_TOKENS, ORDER_COLUMNS, ORDER_TYPES, REQUIRED_COLUMNS
 
 # One CSV field: a double-quoted text (inner quotes doubled) or anything up to a comma.
@@ -95,7 +97,12 @@ def parse_records(landing: DataFrame, kind: str, columns: list[str], types: dict
     ok = h.where(F.forall(F.array(*[F.lit(c) for c in required]),
                           lambda c: F.array_contains(F.col("header"), c)))
     records = landing.where((F.col("line_no") > 1) & F.col("file_name").startswith(kind + "_"))
-    joined = records.join(ok.select("file_name", "header"), "file_name")
+    file_headers = ok.select("file_name", "header")
+    # One file may hold a large share of all lines; salt such files unless the headers
+    # are small enough to broadcast.
+    partitions = int(landing.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = {} if broadcastable(file_headers) else hot_keys(records, "file_name", partitions)
+    joined = salted_join(records, file_headers, "file_name", hot, "inner", ["line_no"])
     fields = split_csv_record("line")
     parsed = joined.select("file_name", "line_no", "header", fields.alias("__fields"))
     return parsed.select(

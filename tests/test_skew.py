@@ -127,3 +127,17 @@ def test_salted_repricing_and_orphans_match_the_plain_joins(spark, sf_small):
             assert sorted(map(tuple, getattr(q, name)(spark, sf_small).collect()), key=key) == rows, name
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
+
+
+def test_salted_landing_parse_matches_the_plain_one(spark, sf_small):
+    from orderstar.sources import landing
+    from orderstar.sources.tables import read_table
+    lf = read_table(spark, sf_small, "landing_files")
+    key = lambda r: tuple("" if v is None else str(v) for v in r)
+    plain = sorted(map(tuple, landing.csv_scan_orders(lf).collect()), key=key)
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        salted = sorted(map(tuple, landing.csv_scan_orders(lf).collect()), key=key)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert salted == plain and len(plain) > 0
