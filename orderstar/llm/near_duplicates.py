@@ -168,13 +168,16 @@ def link_sets(nodes: np.ndarray, sets: list[np.ndarray], settled: np.ndarray, or
 def _compare(order: _Order) -> Callable:
     def compare(group: pa.Table) -> pa.Table:
         """Links within a group, and (node, NULL) for each node left apart from its centre."""
+        import zstandard
+        unpack = zstandard.ZstdDecompressor().decompress
         first = np.unique(group.column("node").to_numpy(), return_index=True)[1]
         group = group.take(first)
         nodes, centre = group.column("node").to_numpy(), group.column("centre")[0].as_py()
         ranked = np.argsort(nodes != centre, kind="stable")
         group, nodes = group.take(ranked), nodes[ranked]
         settled = group.column("settled").to_numpy()
-        links = link_sets(nodes, shingle_sets(group.column("text").to_pylist()), settled, order)
+        texts = [unpack(t).decode() for t in group.column("packed").to_pylist()]
+        links = link_sets(nodes, shingle_sets(texts), settled, order)
         near, todo = {centre}, {}
         for a, b in links:
             todo.setdefault(a, []).append(b)
@@ -190,6 +193,27 @@ def _compare(order: _Order) -> Callable:
     return compare
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts compressed one by one, which halves what the joins move."""
+    import zstandard
+    compress = zstandard.ZstdCompressor(level=1).compress
+    for batch in batches:
+        packed = [compress((t.as_py() or "").encode()) for t in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(packed, pa.binary())],
+                                         ["doc_id", "text_hash", "packed"])
+
+
+def _compare_groups(docs: DataFrame, sizes: DataFrame, groups: DataFrame, order: _Order) -> DataFrame:
+    """Links found within each (centre, part, block) of ``groups``. A text meets the list of
+    its groups first, so it is moved once and then once per group."""
+    wanted = groups.groupBy("node").agg(F.collect_list(F.struct("centre", "part", "block", "settled")).alias("groups")).join(sizes, "node")
+    wanted = wanted.select("node", "groups", F.col("at.doc_id").alias("at_id"), F.col("at.text_hash").alias("at_hash"))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(_pack, "doc_id long, text_hash long, packed binary")
+    met = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("at_id")) & (F.col("text_hash") == F.col("at_hash")))
+    return (met.select("node", "packed", F.inline("groups")).groupBy("centre", "part", "block")
+            .applyInArrow(_compare(order), "centre long, a long, b long"))
+
+
 def _links(docs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Links (a, b) between set ids that connect all similar sets."""
     counts = (profiles.where(F.col("shingles").isNotNull()).select(F.inline(F.arrays_zip("shingles", "counts")))
@@ -205,33 +229,25 @@ def _links(docs: DataFrame, profiles: DataFrame) -> DataFrame:
         F.max("n_shingles").alias("n_shingles"), F.min(F.struct("doc_id", "text_hash")).alias("at"))
     stars = stage_table(stars.join(sizes, "node").select("centre", "node", "n_shingles"), "stars")
 
-    met = stars.select("node").unionByName(stars.select(F.col("centre").alias("node"))).distinct()
-    wanted = met.join(sizes, "node").select("node", F.col("at.doc_id").alias("at_id"), F.col("at.text_hash").alias("at_hash"))
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").join(
-        wanted, F.col("doc_id").eqNullSafe(F.col("at_id")) & (F.col("text_hash") == F.col("at_hash"))).select("node", "text")
-    texts = stage_table(texts, "star-texts")
-
     parts = lambda df: df.groupBy("centre").agg(F.ceil(F.sum(F.col("n_shingles") + 300) / PART_WEIGHT).alias("parts"))
     part = F.pmod(F.xxhash64("node"), F.col("parts"))
-    inner = stars.join(parts(stars), "centre").select("centre", "parts", "node", part.alias("part"))
-    centres = inner.select("centre", "parts").distinct().select("centre", "parts", F.col("centre").alias("node"),
-                                                                F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    groups = inner.unionByName(centres)
-    schema = "centre long, a long, b long"
-    first = stage_table(groups.join(texts, "node").withColumn("settled", F.lit(False)).groupBy("centre", "part")
-                        .applyInArrow(_compare(order), schema), "star-links")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    inner = stars.join(parts(stars), "centre").select("centre", "parts", "node", "n_shingles", part.alias("part"))
+    centres = inner.select("centre", "parts").distinct().select("centre", F.col("centre").alias("node"), every("parts").alias("part"))
+    groups = inner.select("centre", "node", "part").unionByName(centres).withColumns({"block": F.lit(0).cast("long"), "settled": F.lit(False)})
+    first = stage_table(_compare_groups(docs, sizes, groups, order), "star-links")
 
     # Stars of several parts: what stayed apart from the centre meets the other parts.
-    split = stage_table(inner.where("parts > 1").join(first.where("b IS NULL").select("centre", F.col("a").alias("node"), F.lit(True).alias("apart")),
-                                                      ["centre", "node"], "left").join(sizes.select("node", "n_shingles"), "node"), "split-stars")
-    apart = split.where("apart").drop("parts").join(parts(split.where("apart")), "centre").select(
-        "centre", "node", part.alias("block"), "parts")
+    left = first.where("b IS NULL").select("centre", F.col("a").alias("node"), F.lit(True).alias("apart"))
+    split = stage_table(inner.where("parts > 1").join(left, ["centre", "node"], "left"), "split-stars")
+    if split.where("apart").isEmpty():
+        return first.where(F.col("b").isNotNull()).select("a", "b")
+    apart = split.where("apart").withColumnRenamed("parts", "all_parts")
+    apart = apart.join(parts(apart), "centre").select("centre", "node", "all_parts", part.alias("block"), "parts")
     blocks = apart.select("centre", F.col("parts").alias("blocks")).distinct()
-    rest = split.join(blocks, "centre").select("centre", "node", "part", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-                                               F.col("apart").isNull().alias("settled"))
-    spread = apart.drop("parts").join(split.select("centre", "parts").distinct(), "centre").select(
-        "centre", "node", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "block", F.lit(False).alias("settled"))
-    second = (rest.unionByName(spread).join(texts, "node").groupBy("centre", "part", "block").applyInArrow(_compare(order), schema))
+    rest = split.join(blocks, "centre").select("centre", "node", "part", every("blocks").alias("block"), F.col("apart").isNull().alias("settled"))
+    spread = apart.select("centre", "node", every("all_parts").alias("part"), "block", F.lit(False).alias("settled"))
+    second = _compare_groups(docs, sizes, rest.unionByName(spread), order)
     return first.unionByName(second).where(F.col("b").isNotNull()).select("a", "b")
 
 
