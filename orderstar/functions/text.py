@@ -23,7 +23,7 @@ UNCASED_CLASS = r"[^\p{IsUppercase}\p{IsLowercase}\p{IsTitlecase}]"
 TITLE_RUNS_PATTERN = f"{CASED_CLASS}+|{UNCASED_CLASS}+"
 
 # Text that title-casing leaves unchanged: ASCII words, each capitalised, single spaces.
-ALREADY_TITLE_PATTERN = r"^[A-Z][a-z]*(?: [A-Z][a-z]*)*\z"
+ALREADY_TITLE_PATTERN = r"^[A-Z][a-z]*+(?: [A-Z][a-z]*+)*+\z"
 
 
 def strip_text(col: Column | str) -> Column:

@@ -17,8 +17,8 @@ from orderstar.operators.star import DELIVERED, delivered
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 TOP_N = 10
 TOP_PER_CATEGORY = 3
-# Months with at most this many estimated buyers are counted exactly.
-EXACT_BUYERS_BELOW = 2000
+# A sketch keeps 2 to this power hashes and is exact up to about as many buyers.
+SKETCH_SIZE = 14
 
 
 def _cents():
@@ -154,25 +154,16 @@ def cohort_revenue(fact: DataFrame, dim_customers_df: DataFrame) -> DataFrame:
                     cents_to_amount("cents").alias("revenue")))
 
 
-def approx_distinct_buyers(fact: DataFrame, rsd: float = 0.01,
-                           exact_below: int = EXACT_BUYERS_BELOW) -> DataFrame:
+def approx_distinct_buyers(fact: DataFrame, sketch_size: int = SKETCH_SIZE) -> DataFrame:
     """Per month: exact order count and an estimate of distinct buyers.
 
-    The estimate is a HyperLogLog++ sketch (relative error about ``rsd``). Months whose
-    estimate is small are recounted exactly from their (month, customer) pairs, so small
-    months are exact while large ones never hold their customer set in one place.
+    The estimate comes from a theta sketch of the customer ids, within about 1 % for large
+    months and exact for small ones, in one aggregation.
     """
-    d = (delivered(fact).where(F.col("customer_id").isNotNull() & F.col("year_month").isNotNull())
-         .select("year_month", "customer_id"))
-    est = d.groupBy("year_month").agg(
+    d = delivered(fact).where(F.col("customer_id").isNotNull() & F.col("year_month").isNotNull())
+    return d.groupBy("year_month").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.approx_count_distinct("customer_id", rsd).alias("estimate"))
-    small = est.where(F.col("estimate") <= exact_below).select("year_month")
-    exact = (d.join(small, "year_month", "left_semi").distinct()
-             .groupBy("year_month").agg(F.count(F.lit(1)).alias("exact")))
-    return (est.join(exact, "year_month", "left")
-            .select("year_month", "orders",
-                    F.coalesce("exact", "estimate").cast("bigint").alias("buyers")))
+        F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", sketch_size)).cast("bigint").alias("buyers"))
 
 
 def approx_revenue_quartiles(clean_orders: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -195,29 +186,32 @@ def discount_band(col: str = "discount"):
     return expr
 
 
-def revenue_by_shipping_city(fact: DataFrame) -> DataFrame:
+# These take clean orders with financials, one row per order.
+
+def revenue_by_shipping_city(orders: DataFrame) -> DataFrame:
     """Delivered orders and revenue per shipping city, the city text trimmed and
     title-cased so spelling variants of one city fall together ('Unknown' kept)."""
     from orderstar.functions.text import normalize_title
-    d = delivered(fact).withColumn("shipping_city", normalize_title("shipping_city"))
+    d = delivered(orders).withColumn("shipping_city", normalize_title("shipping_city"))
     return (d.groupBy("shipping_city").agg(F.count("order_id").alias("orders"), _cents())
             .select("shipping_city", "orders", cents_to_amount("cents").alias("revenue")))
 
 
-def discount_impact(fact: DataFrame) -> DataFrame:
-    """Delivered orders, units, revenue and discount given per discount band."""
-    d = delivered(fact).withColumn("discount_band", discount_band())
+def discount_impact(orders: DataFrame) -> DataFrame:
+    """Delivered orders, units, revenue and discount given per discount band. Orders given
+    away (a discount of 1) have no list price to tell the discount from, so they add none."""
+    d = delivered(orders).withColumn("discount_band", discount_band())
     return (d.groupBy("discount_band")
             .agg(F.count("order_id").alias("orders"), F.sum("quantity").alias("units"), _cents(),
-                 F.sum(to_cents("discount_amount")).alias("given"))
+                 F.sum(F.when(F.col("discount") < 1, to_cents("discount_amount"))).alias("given"))
             .select("discount_band", "orders", "units", cents_to_amount("cents").alias("revenue"),
                     cents_to_amount("given").alias("discount_given")))
 
 
-def repeat_purchase_rate(fact: DataFrame, dim_customers_df: DataFrame) -> DataFrame:
+def repeat_purchase_rate(orders: DataFrame, dim_customers_df: DataFrame) -> DataFrame:
     """Per signup-year cohort of known customers: buyers with a delivered order, those
     with two or more, and the repeat share in percent (half away from zero)."""
-    per = _per_customer(fact)
+    per = _per_customer(orders)
     joined = per.join(dim_customers_df.select("customer_id", "customer_since_year"), "customer_id")
     grouped = joined.groupBy("customer_since_year").agg(
         F.count(F.lit(1)).alias("buyers"),
@@ -245,11 +239,11 @@ def margin_band(col: str = "margin_pct"):
     return expr
 
 
-def margin_band_revenue(fact: DataFrame, dim_products_df: DataFrame) -> DataFrame:
+def margin_band_revenue(orders: DataFrame, dim_products_df: DataFrame) -> DataFrame:
     """Delivered orders and revenue per margin band of the matching product listings
-    (every listing of a product counts, as in the price-tier report). The fact is
-    aggregated per product before the join."""
-    per_product = (delivered(fact).where(F.col("product_id").isNotNull())
+    (an order counts once per listing of its product). Orders are aggregated per product
+    before the join."""
+    per_product = (delivered(orders).where(F.col("product_id").isNotNull())
                    .groupBy("product_id")
                    .agg(F.count("order_id").alias("orders"), _cents()))
     listings = dim_products_df.select("product_id", margin_band().alias("margin_band"))

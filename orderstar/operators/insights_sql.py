@@ -93,25 +93,31 @@ SELECT kind, delivered, count(*) AS orders,
 FROM k GROUP BY kind, delivered
 """
 
-REVENUE_BY_SHIPPING_CITY_SQL = f"""{WITH_STAR}
+# Delivered clean orders with financials, one row per order.
+WITH_ORDERS = f"""{WITH_STAR},
+o AS (SELECT *, revenue AS net_revenue,
+             round_even(revenue / (1 - least(greatest(discount, 0), 0.9999)) * discount * 100, 0) / 100 AS discount_amount
+      FROM ({CLEAN_ORDERS_SQL}) WHERE status = 'Delivered')"""
+
+REVENUE_BY_SHIPPING_CITY_SQL = f"""{WITH_ORDERS}
 SELECT {title_sql(strip_sql('shipping_city'))} AS shipping_city, count(order_id) AS orders,
        {money(f'sum({CENTS})')} AS revenue
-FROM d GROUP BY 1
+FROM o GROUP BY 1
 """
 
-DISCOUNT_IMPACT_SQL = f"""{WITH_STAR}
+DISCOUNT_IMPACT_SQL = f"""{WITH_ORDERS}
 SELECT CASE WHEN discount = 0 THEN 'none' WHEN discount > 0 AND discount <= 0.1 THEN '0-10%'
             WHEN discount > 0.1 AND discount <= 0.2 THEN '10-20%'
             WHEN discount > 0.2 AND discount <= 0.4 THEN '20-40%'
             WHEN discount > 0.4 AND discount <= 1.0 THEN '40-100%' END AS discount_band,
        count(order_id) AS orders, CAST(sum(quantity) AS BIGINT) AS units,
        {money(f'sum({CENTS})')} AS revenue,
-       {money('sum(CAST(round(discount_amount * 100) AS BIGINT))')} AS discount_given
-FROM d GROUP BY 1
+       {money('sum(CAST(round(discount_amount * 100) AS BIGINT)) FILTER (WHERE discount < 1)')} AS discount_given
+FROM o GROUP BY 1
 """
 
-REPEAT_PURCHASE_RATE_SQL = f"""{WITH_STAR},
-pc AS (SELECT customer_id, count(order_id) AS orders FROM d WHERE customer_id IS NOT NULL GROUP BY customer_id),
+REPEAT_PURCHASE_RATE_SQL = f"""{WITH_ORDERS},
+pc AS (SELECT customer_id, count(order_id) AS orders FROM o WHERE customer_id IS NOT NULL GROUP BY customer_id),
 g AS (SELECT dc.customer_since_year, count(*) AS buyers, count(*) FILTER (WHERE pc.orders >= 2) AS repeat_buyers
       FROM pc JOIN dc ON pc.customer_id = dc.customer_id GROUP BY dc.customer_since_year)
 SELECT customer_since_year, buyers, repeat_buyers,
@@ -119,12 +125,12 @@ SELECT customer_since_year, buyers, repeat_buyers,
 FROM g
 """
 
-MARGIN_BAND_REVENUE_SQL = f"""{WITH_STAR}
+MARGIN_BAND_REVENUE_SQL = f"""{WITH_ORDERS}
 SELECT CASE WHEN dp.margin_pct < 0 THEN 'negative'
             WHEN dp.margin_pct >= 0 AND dp.margin_pct < 20 THEN '0-20%'
             WHEN dp.margin_pct >= 20 AND dp.margin_pct < 40 THEN '20-40%'
             WHEN dp.margin_pct >= 40 AND dp.margin_pct < 60 THEN '40-60%'
             WHEN dp.margin_pct >= 60 THEN '60%+' END AS margin_band,
-       count(d.order_id) AS orders, {money(f'sum({CENTS})')} AS revenue
-FROM d JOIN dp ON d.product_id = dp.product_id GROUP BY 1
+       count(o.order_id) AS orders, {money(f'sum({CENTS})')} AS revenue
+FROM o JOIN dp ON o.product_id = dp.product_id GROUP BY 1
 """

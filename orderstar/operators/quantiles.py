@@ -8,11 +8,11 @@ buffer, which does not fit one task once the column has billions of distinct val
 2. each pass splits the current value range of every wanted rank into ``bins`` equal
    buckets and counts rows, minimum and maximum per bucket (a grouped aggregation whose
    result has at most ``bins`` rows per range);
-3. the bucket holding the rank becomes the next range, until the bucket holds a single
-   distinct value or few enough rows (``collect_limit``) to sort them on the driver.
+3. the bucket holding the rank becomes the next range, until it holds a single distinct
+   value.
 
 Every pass is a distributed aggregation and the driver never holds more than
-``bins`` buckets or ``collect_limit`` values per rank. Ranks and interpolation follow
+``bins`` buckets per rank. Ranks and interpolation follow
 the usual linear rule: quantile p lies at 0-based position p * (n - 1).
 """
 
@@ -39,26 +39,14 @@ def _rank_targets(n: int, probs: Sequence[float]) -> list[tuple[int, int, float]
 
 
 def _values_at_ranks(values: DataFrame, ranks: set[int], n: int, vmin: float, vmax: float,
-                     bins: int, collect_limit: int) -> dict[int, float]:
+                     bins: int) -> dict[int, float]:
     """Exact value at each 0-based rank of the non-NULL column ``__v``."""
     found: dict[int, float] = {}
     # Each open search: rank -> (lo, hi, rows below lo, rows within [lo, hi]).
     open_ranks = {r: (vmin, vmax, 0, n) for r in ranks}
     while open_ranks:
-        # Ranges whose rows are few enough are sorted locally.
-        small = {r: s for r, s in open_ranks.items() if s[3] <= collect_limit or s[0] == s[1]}
-        sorted_ranges: dict[tuple[float, float], list] = {}
-        for r, (lo, hi, below, count) in small.items():
-            if lo == hi:
-                found[r] = lo
-                continue
-            if (lo, hi) not in sorted_ranges:
-                # At most ``collect_limit`` values: fetched as they are, sorted here.
-                rows = values.where((F.col(_V) >= lo) & (F.col(_V) <= hi)).collect()
-                sorted_ranges[(lo, hi)] = sorted(row[0] for row in rows)
-            found[r] = sorted_ranges[(lo, hi)][r - below]
-        for r in small:
-            del open_ranks[r]
+        found.update({r: lo for r, (lo, hi, _, _) in open_ranks.items() if lo == hi})
+        open_ranks = {r: s for r, s in open_ranks.items() if s[0] != s[1]}
         if not open_ranks:
             break
         ranges = sorted({(s[0], s[1]) for s in open_ranks.values()})
@@ -93,8 +81,8 @@ def _histograms(values: DataFrame, ranges: list[tuple[float, float]], bins: int)
                   .select(v, F.explode(F.filter(range_structs, lambda r: (v >= r["lo"]) & (v <= r["hi"])))
                           .alias("r"))
                   .select(v, "r.rid", "r.lo", "r.hi"))
-    width = F.col("hi") - F.col("lo")
-    raw_bucket = F.floor((v - F.col("lo")) / width * bins)
+    # Halves, since the width of a range can exceed the largest double.
+    raw_bucket = F.floor((v / 2 - F.col("lo") / 2) / (F.col("hi") / 2 - F.col("lo") / 2) * bins)
     bucket = F.least(F.greatest(F.coalesce(raw_bucket, F.lit(0)), F.lit(0)), F.lit(bins - 1))
     rows = (tagged.groupBy("rid", bucket.alias("bucket"))
             .agg(F.count(F.lit(1)).alias("cnt"), F.min(v).alias("bmin"), F.max(v).alias("bmax"))
@@ -106,34 +94,41 @@ def _histograms(values: DataFrame, ranges: list[tuple[float, float]], bins: int)
 
 
 def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], bins: int = 4096,
-                    collect_limit: int = 50_000, cache: bool = True) -> tuple[list[float | None], int]:
-    """Exact linearly interpolated quantiles of the non-NULL values of ``column``.
+                    cache: bool = True) -> tuple[list[float | None], int]:
+    """Exact linearly interpolated quantiles of the values of ``column``, without NULL and NaN.
 
     Returns the quantiles (all None when there is no value) and the number of values.
     Runs a few small Spark jobs. With ``cache`` the column is cached for their duration
     only; pass ``cache=False`` when ``df`` is a stored table, whose one-column scan is
     already cheap.
     """
-    values = df.select(F.col(column).cast("double").alias(_V)).where(F.col(_V).isNotNull())
+    values = df.select(F.col(column).cast("double").alias(_V)).where(F.col(_V).isNotNull() & ~F.isnan(_V))
     if cache:
         values = values.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stats = values.agg(F.count(F.lit(1)).alias("n"), F.min(_V).alias("lo"),
-                           F.max(_V).alias("hi")).first()
+        finite = F.when(F.abs(_V) < float("inf"), F.col(_V))
+        stats = values.agg(F.count(F.lit(1)).alias("n"), F.min(finite).alias("lo"), F.max(finite).alias("hi"),
+                           F.count_if(F.col(_V) == -float("inf")).alias("below"),
+                           F.count_if(F.col(_V) == float("inf")).alias("above")).first()
         n = int(stats["n"])
         if n == 0:
             return [None for _ in probs], 0
         targets = _rank_targets(n, probs)
         ranks = {t[0] for t in targets} | {t[1] for t in targets}
-        at = _values_at_ranks(values, ranks, n, float(stats["lo"]), float(stats["hi"]), bins,
-                              collect_limit)
+        # Infinite values take the ranks at both ends; the search is among the others.
+        below, top = stats["below"], n - stats["above"]
+        at = {r: -math.inf if r < below else math.inf for r in ranks if not below <= r < top}
+        inner = {r - below for r in ranks - at.keys()}
+        if inner:
+            found = _values_at_ranks(values, inner, top - below, float(stats["lo"]), float(stats["hi"]), bins)
+            at |= {r + below: value for r, value in found.items()}
     finally:
         if cache:
             values.unpersist()
     result = []
     for lo, hi, frac in targets:
         a, b = at[lo], at[hi]
-        result.append(a + (b - a) * frac if frac else a)
+        result.append(a + (b - a) * frac if frac and a != b else a)
     return result, n
 
 

@@ -78,23 +78,25 @@ def enrich_segment(orders: DataFrame, dim_customers_df: DataFrame,
                        ["order_id", "product_id"])
 
 
-def fact_orders(clean_orders: DataFrame, dim_customers_df: DataFrame,
+def fact_orders(clean_orders: DataFrame, dim_customers_df: DataFrame | None,
                 dim_products_df: DataFrame, hot_products: dict | None = None,
                 hot_customers: dict | None = None) -> DataFrame:
-    """One row per clean order and matching product listing (one row without a match)."""
+    """One row per clean order and matching product listing (one row without a match).
+    Without the customer dimension the segment is NULL and its join is saved."""
     fact = with_date_parts(clean_orders.select(*CLEAN_ORDER_COLUMNS))
     fact = enrich_product(fact, dim_products_df, hot_products)
-    fact = enrich_segment(fact, dim_customers_df, hot_customers)
+    fact = (fact.withColumn("segment", F.lit(None).cast("string")) if dim_customers_df is None
+            else enrich_segment(fact, dim_customers_df, hot_customers))
     return with_financials(fact).select(*FACT_ORDER_COLUMNS)
 
 
-def join_hot_keys(orders: DataFrame, dim_customers_df: DataFrame,
+def join_hot_keys(orders: DataFrame, dim_customers_df: DataFrame | None,
                   dim_products_df: DataFrame) -> tuple[dict, dict]:
     """Hot product and customer ids of ``orders`` for the fact's joins, looked up only
     for a dimension too large to broadcast (a broadcast join has no skew to fix)."""
     partitions = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot_p = {} if broadcastable(dim_products_df) else hot_keys(orders, "product_id", partitions)
-    hot_c = {} if broadcastable(dim_customers_df) else hot_keys(orders, "customer_id", partitions)
+    hot_c = {} if dim_customers_df is None or broadcastable(dim_customers_df) else hot_keys(orders, "customer_id", partitions)
     return hot_p, hot_c
 
 

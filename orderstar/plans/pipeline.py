@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from orderstar.functions.dates import resolve_as_of
 from orderstar.operators import aggregates, cleaning, profile, star
 from orderstar.operators.reports import REPORTS
+from orderstar.plans.reconciliation import assert_reconciled, report_reconciliation
 from orderstar.schemas import (
     CLEAN_CUSTOMER_COLUMNS, CLEAN_ORDER_COLUMNS, CLEAN_PRODUCT_COLUMNS, DIM_CUSTOMER_COLUMNS,
     DIM_PRODUCT_COLUMNS, FACT_ORDER_COLUMNS, REQUIRED_COLUMNS,
+    STAR_SCHEMAS,
 )
 from orderstar.session import run_concurrently
 from orderstar.sources import files
@@ -128,8 +130,9 @@ def warehouse_load(star_tables: dict[str, DataFrame], warehouse_dir: str) -> dic
 
 
 def read_warehouse(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:
-    """The stored star, with each table's own column order and types."""
-    return {name: spark.read.parquet(f"{warehouse_dir}/{name}").select(*STAR_COLUMNS[name])
+    """The stored star, with each table's own column order and types. The schema is
+    declared: an empty table has no files to take it from."""
+    return {name: spark.read.schema(STAR_SCHEMAS[name]).parquet(f"{warehouse_dir}/{name}").select(*STAR_COLUMNS[name])
             for name in STAR_TABLES}
 
 
@@ -150,7 +153,7 @@ def report_export(star_tables: dict[str, DataFrame], reports_dir: str,
                 count = files.write_csv(build(fact, dc, dp), f"{reports_dir}/{name}.csv", single_file=True)
                 return (name, count, None)
             except Exception as exc:
-                return (name, None, f"{type(exc).__name__}: {exc}".splitlines()[0][:1000])
+                return (name, None, f"{type(exc).__name__}: {exc}")
         return run
 
     # The reports are independent small jobs; submitting them together keeps the
@@ -199,7 +202,7 @@ CLEAN_TYPES = {
 def run_full_refresh(raw: dict[str, DataFrame], out_dir: str,
                      as_of: dt.date | str | None = None) -> DataFrame:
     """Validate, clean, store the clean tables and their CSV copies, build and store the
-    star, export the ten reports. Returns (output_name, row_count) per stored output and
+    star, check that the reports agree, export the ten reports. Returns (output_name, row_count) per stored output and
     raises after the reports when any report failed."""
     spark = raw["customers"].sparkSession
     validate(raw)
@@ -224,6 +227,7 @@ def run_full_refresh(raw: dict[str, DataFrame], out_dir: str,
     star_tables = transform_all(staged_clean, as_of)
     counts.update(warehouse_load(star_tables, f"{out_dir}/warehouse"))
     stored = read_warehouse(spark, f"{out_dir}/warehouse")
+    assert_reconciled(report_reconciliation(stored["fact_orders"], stored["dim_customers"], stored["dim_products"]))
     exported = report_export(stored, f"{out_dir}/reports")
     report_rows = exported.collect()
     for r in report_rows:

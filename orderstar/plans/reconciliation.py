@@ -43,7 +43,8 @@ def report_reconciliation(fact: DataFrame, dim_customers_df: DataFrame,
         checks.append((name, total_revenue, actual, 0.01 * n))
     units, _ = _sum_and_rows(category, "units")
     checks.append(("category_units", total_units, units, 0))
-    rows = [(name, exp, act, abs(exp - act) <= tol + 1e-9 * max(1.0, abs(exp)))
+    # Counts have no tolerance; sums of money also round in the last digits of a double.
+    rows = [(name, exp, act, exp == act if tol == 0 else abs(exp - act) <= tol + 1e-9 * max(1.0, abs(exp)))
             for name, exp, act, tol in checks]
     return spark.createDataFrame(rows, "check_name string, expected double, actual double, ok boolean")
 

@@ -21,6 +21,7 @@ from orderstar.plans import incremental, pipeline, reconciliation
 from orderstar.schemas import DATE_PART_COLUMNS
 from orderstar.session import fresh_work_path, run_concurrently
 from orderstar.sources import landing
+from orderstar.sources.files import stage_table
 from orderstar.sources.tables import read_raw, read_table
 from orderstar.streaming import orders as orders_stream
 
@@ -47,23 +48,29 @@ def _dims(spark, sf_dir, as_of=None, impute_age=True):
     return dc, dp
 
 
-def _star(spark, sf_dir, as_of=None, impute_age=False, flag_outliers=False):
+def _star(spark, sf_dir, as_of=None, impute_age=False, flag_outliers=False, segment=False):
     """The star schema built from the raw tables.
 
     The median age and the revenue quartiles need their own passes over the data and
     feed only ``age`` and ``is_outlier``. Reports read neither, so by default they are
     skipped (age stays as loaded, the flag NULL); queries that output those columns ask
-    for them. When both are needed they are computed at the same time.
+    for them. When both are needed they are computed at the same time. The customer
+    segment takes an order-sized join and is NULL unless asked for.
     """
     (dc, dp), orders = run_concurrently(lambda: _dims(spark, sf_dir, as_of, impute_age),
                                         lambda: _clean_orders(spark, sf_dir, flag_outliers))
     # Hot ids are looked up on the raw feed: a cheap scan, and a hot id there is hot
     # after cleaning too (the choice only affects balance, never the result).
-    hot_p, hot_c = star.join_hot_keys(read_table(spark, sf_dir, "order_feed"), dc, dp)
-    fact = star.fact_orders(orders, dc, dp, hot_p, hot_c)
+    hot_p, hot_c = star.join_hot_keys(read_table(spark, sf_dir, "order_feed"), dc if segment else None, dp)
+    fact = star.fact_orders(orders, dc if segment else None, dp, hot_p, hot_c)
     return fact, dc, dp
 
 
+def _priced_orders(spark, sf_dir):
+    """Clean orders with financials, one row per order."""
+    return star.with_financials(_clean_orders(spark, sf_dir, flag_outliers=False))
+
+
 def _today() -> dt.date:
     return dt.date.today()
 
@@ -148,7 +155,7 @@ def agg_quarterly_growth(spark, sf_dir):
 
 
 def agg_segment_revenue(spark, sf_dir):
-    fact, _, _ = _star(spark, sf_dir)
+    fact, _, _ = _star(spark, sf_dir, segment=True)
     return aggregates.agg_segment_revenue(fact)
 
 
@@ -163,12 +170,12 @@ def dim_products(spark, sf_dir):
 
 
 def fact_orders(spark, sf_dir):
-    fact, _, _ = _star(spark, sf_dir, _today(), impute_age=True, flag_outliers=True)
+    fact, _, _ = _star(spark, sf_dir, _today(), impute_age=True, flag_outliers=True, segment=True)
     return fact
 
 
 def delivered_orders(spark, sf_dir):
-    fact, _, _ = _star(spark, sf_dir, _today(), impute_age=True, flag_outliers=True)
+    fact, _, _ = _star(spark, sf_dir, _today(), impute_age=True, flag_outliers=True, segment=True)
     return star.delivered(fact)
 
 
@@ -455,7 +462,7 @@ def run_full_refresh(spark, sf_dir):
 
 def report_reconciliation(spark, sf_dir):
     fact, dc, dp = _star(spark, sf_dir)
-    return reconciliation.report_reconciliation(fact, dc, dp)
+    return reconciliation.report_reconciliation(stage_table(fact, "fact-orders"), dc, dp)
 
 
 # Incremental loads ----------------------------------------------------------------------
@@ -494,10 +501,6 @@ def order_status_upsert(spark, sf_dir):
 
 # Streams ------------------------------------------------------------------------------
 
-# The feed is replayed as this many drop files, arriving in two waves of one micro-batch each.
-STREAM_FILES = 4
-
-
 def _run_order_stream(spark, sf_dir):
     feed = read_table(spark, sf_dir, "order_feed")
     base = fresh_work_path(spark, "order-stream")
@@ -507,10 +510,9 @@ def _run_order_stream(spark, sf_dir):
     halves = [feed] if middle is None else [feed.where(F.unix_date(day) <= middle),
                                             feed.where(F.unix_date(day) > middle)]
     # Files arrive in two waves; the second run restarts from the first run's checkpoint.
-    per_wave = max(1, STREAM_FILES // 2)
     for part in halves:
-        orders_stream.write_drop_files(part, source, per_wave)
-        orders_stream.start_order_state(orders_stream.feed_stream(spark, source, per_wave), log,
+        orders_stream.write_drop_files(part, source)
+        orders_stream.start_order_state(orders_stream.feed_stream(spark, source), log,
                                         checkpoint).awaitTermination()
     return orders_stream.read_order_state(spark, log)
 
@@ -530,18 +532,16 @@ def stream_status_breakdown(spark, sf_dir):
 # Further analytics ----------------------------------------------------------------------
 
 def revenue_by_shipping_city(spark, sf_dir):
-    fact, _, _ = _star(spark, sf_dir)
-    return insights.revenue_by_shipping_city(fact)
+    return insights.revenue_by_shipping_city(_priced_orders(spark, sf_dir))
 
 
 def discount_impact(spark, sf_dir):
-    fact, _, _ = _star(spark, sf_dir)
-    return insights.discount_impact(fact)
+    return insights.discount_impact(_priced_orders(spark, sf_dir))
 
 
 def repeat_purchase_rate(spark, sf_dir):
-    fact, dc, _ = _star(spark, sf_dir)
-    return insights.repeat_purchase_rate(fact, dc)
+    dc, _ = _dims(spark, sf_dir, impute_age=False)
+    return insights.repeat_purchase_rate(_priced_orders(spark, sf_dir), dc)
 
 
 def status_transitions(spark, sf_dir):
@@ -549,5 +549,5 @@ def status_transitions(spark, sf_dir):
 
 
 def margin_band_revenue(spark, sf_dir):
-    fact, _, dp = _star(spark, sf_dir)
-    return insights.margin_band_revenue(fact, dp)
+    _, dp = _dims(spark, sf_dir, impute_age=False)
+    return insights.margin_band_revenue(_priced_orders(spark, sf_dir), dp)

@@ -56,3 +56,16 @@ FACT_ORDER_COLUMNS = (CLEAN_ORDER_COLUMNS + DATE_PART_COLUMNS
 
 # Tokens that CSV inputs use for a missing value.
 MISSING_TOKENS = ["", "NA", "N/A", "null", "NaN", "None"]
+
+# Types of the stored star schema.
+STAR_SCHEMAS = {
+    "dim_customers": "customer_id string, name string, city string, segment string, age double, signup_date date, "
+                     "age_group string, tenure_days int, customer_since_year int",
+    "dim_products": "product_id string, product_name string, category string, brand string, cost_price double, "
+                    "sell_price double, margin_pct double, price_tier string",
+    "fact_orders": "order_id string, customer_id string, product_id string, order_date date, quantity bigint, "
+                   "discount double, revenue double, shipping_city string, status string, channel string, "
+                   "payment_method string, is_outlier int, order_year int, order_month int, order_quarter int, "
+                   "order_week int, day_of_week string, year_month string, category string, price_tier string, "
+                   "segment string, discount_amount double, net_revenue double",
+}

@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from orderstar.operators.joins import broadcastable, hot_keys, salted_join
 from orderstar.schemas import MISSING_TOKENS, ORDER_COLUMNS, ORDER_TYPES, REQUIRED_COLUMNS
 
-# One CSV field: a double-quoted text (inner quotes doubled) or anything up to a comma.
-CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# A comma and a CSV field: a double-quoted text (inner quotes doubled) or anything up to
+# the next comma. The quantifiers give nothing back, so long fields need no stack.
+CSV_FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 WHOLE_NUMBER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
+DECIMAL_PATTERN = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
 
 
 def file_kind(file_name: Column | str = "file_name") -> Column:
@@ -61,7 +63,7 @@ def failing_files(landing: DataFrame) -> DataFrame:
 def split_csv_record(line: Column | str) -> Column:
     """Fields of one CSV record; quoted fields lose their quotes and doubled quotes."""
     c = F.col(line) if isinstance(line, str) else line
-    raw = F.regexp_extract_all(c, F.lit(CSV_FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(CSV_FIELD_PATTERN), 1)
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
@@ -86,7 +88,7 @@ def typed(value: Column, dtype: str) -> Column:
     if dtype == "bigint":
         return F.when(value.rlike(WHOLE_NUMBER_PATTERN), value.try_cast("bigint"))
     if dtype == "double":
-        return value.try_cast("double")
+        return F.when(value.rlike(DECIMAL_PATTERN), value.try_cast("double"))
     return value
 
 

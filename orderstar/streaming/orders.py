@@ -36,18 +36,16 @@ from orderstar.sources import files
 _ROW_COLUMNS = [c for c in FEED_COLUMNS if c not in LOAD_ORDER]
 
 
-def feed_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Order rows read as a stream from Parquet drop files in ``source_dir``."""
-    return (spark.readStream.schema(FEED_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
-
-
-def write_drop_files(feed: DataFrame, dest: str, n_files: int) -> None:
-    """Write order rows as up to ``n_files`` Parquet files, grouped by drop file, so a
-    file stream can replay them; appends to ``dest``."""
-    (feed.select(*FEED_COLUMNS).repartition(n_files, "batch_file")
-     .write.mode("append").parquet(dest))
+def feed_stream(spark: SparkSession, source_dir: str, batch_bytes: int = 1 << 40) -> DataFrame:
+    """Order rows read as a stream from Parquet drop files in ``source_dir``, in
+    micro-batches of about ``batch_bytes`` (one file at least)."""
+    return spark.readStream.schema(FEED_SCHEMA).option("maxBytesPerTrigger", batch_bytes).parquet(source_dir)
+
+
+def write_drop_files(feed: DataFrame, dest: str) -> None:
+    """Append order rows to ``dest`` as Parquet files, one per partition, so a file stream
+    can replay them."""
+    feed.select(*FEED_COLUMNS).write.mode("append").parquet(dest)
 
 
 def order_state(stream: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ STEP_CASES = [
 
 @pytest.mark.parametrize("name,sql", STEP_CASES, ids=[c[0] for c in STEP_CASES])
 def test_step_matches_sql_on_odd_tables(spark, odd_dir, name, sql):
-    from conftest import check_against_sql
+    from sql_checks import check_against_sql
     check_against_sql(getattr(q, name)(spark, odd_dir), sql, odd_dir)
 
 
@@ -123,7 +123,7 @@ def test_exact_quantiles_refine_past_the_collect_limit(spark):
     rnd = random.Random(7)
     vals = [round(rnd.lognormvariate(5, 2), 2) for _ in range(5000)] + [42.0] * 2000
     df = spark.createDataFrame([(v,) for v in vals], "v double").repartition(5)
-    got, n = exact_quantiles(df, "v", [0.1, 0.25, 0.5, 0.75, 0.99], bins=16, collect_limit=50)
+    got, n = exact_quantiles(df, "v", [0.1, 0.25, 0.5, 0.75, 0.99], bins=16)
     s = sorted(vals)
 
     def lin(p):

@@ -147,7 +147,7 @@ def test_stream_restart_neither_loses_nor_double_counts(spark, sf_small):
     source, log, ck = f"{base}/source", f"{base}/log", f"{base}/checkpoint"
     month = F.month("ingested_at")
     for wave in [feed.where(month <= 4), feed.where((month > 4) & (month <= 8)), feed.where(month > 8)]:
-        orders_stream.write_drop_files(wave, source, 3)
+        orders_stream.write_drop_files(wave, source)
         orders_stream.start_order_state(orders_stream.feed_stream(spark, source), log, ck).awaitTermination()
     # A replay of the last epoch (as after a crash before its commit) leaves the same log.
     state = orders_stream.read_order_state(spark, log)
@@ -159,7 +159,7 @@ def test_stream_restart_neither_loses_nor_double_counts(spark, sf_small):
     assert _rows(orders_stream.first_rows(orders_stream.read_order_state(spark, log))) == _rows(first)
     # Compacting the log keeps the state; epochs after the base are still applied.
     assert orders_stream.compact_order_state(spark, log) == expected.count()
-    orders_stream.write_drop_files(feed.where(month == 12), source, 1)
+    orders_stream.write_drop_files(feed.where(month == 12), source)
     orders_stream.start_order_state(orders_stream.feed_stream(spark, source), log, ck).awaitTermination()
     assert _rows(orders_stream.first_rows(orders_stream.read_order_state(spark, log))) == _rows(first)
     latest = keep_last(feed.where(F.col("order_id").isNotNull()), "order_id", LOAD_ORDER)
@@ -172,7 +172,7 @@ def test_approx_distinct_buyers_within_bounds(spark, sf_mid):
     raw = read_raw(spark, sf_mid)
     cleaned = pipeline.clean_all(raw)
     fact = pipeline.transform_all(cleaned, "2026-01-01")["fact_orders"]
-    got = {r["year_month"]: r for r in insights.approx_distinct_buyers(fact, exact_below=50).collect()}
+    got = {r["year_month"]: r for r in insights.approx_distinct_buyers(fact).collect()}
     d = star.delivered(fact).where(F.col("customer_id").isNotNull() & F.col("year_month").isNotNull())
     exact = {r["year_month"]: r for r in d.groupBy("year_month").agg(
         F.count(F.lit(1)).alias("orders"), F.count_distinct("customer_id").alias("buyers")).collect()}

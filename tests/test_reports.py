@@ -27,11 +27,11 @@ REPORT_CASES = [
 
 @pytest.mark.parametrize("name,sql,ordered", REPORT_CASES, ids=[c[0] for c in REPORT_CASES])
 def test_report_matches_sql(spark, sf_mid, name, sql, ordered):
-    from conftest import check_against_sql
+    from sql_checks import check_against_sql
     check_against_sql(getattr(q, name)(spark, sf_mid), sql, sf_mid, ordered)
 
 
 @pytest.mark.parametrize("name,sql,ordered", REPORT_CASES[:10], ids=[c[0] for c in REPORT_CASES[:10]])
 def test_report_matches_sql_on_odd_tables(spark, odd_dir, name, sql, ordered):
-    from conftest import check_against_sql
+    from sql_checks import check_against_sql
     check_against_sql(getattr(q, name)(spark, odd_dir), sql, odd_dir, ordered)

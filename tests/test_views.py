@@ -58,11 +58,11 @@ WRITE_CASES = [
 
 @pytest.mark.parametrize("name,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
 def test_view_matches_sql_on_odd_tables(spark, odd_dir, name, sql):
-    from conftest import check_against_sql
+    from sql_checks import check_against_sql
     check_against_sql(getattr(q, name)(spark, odd_dir), sql, odd_dir)
 
 
 @pytest.mark.parametrize("name,sql", WRITE_CASES, ids=[c[0] for c in WRITE_CASES])
 def test_writing_query_matches_sql(spark, odd_dir, name, sql):
-    from conftest import check_against_sql
+    from sql_checks import check_against_sql
     check_against_sql(getattr(q, name)(spark, odd_dir), sql, odd_dir)
