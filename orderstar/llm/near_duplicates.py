@@ -5,9 +5,10 @@ at least ``PERCENT``. The join is exact and finds its candidates by prefix filte
 
 * Shingles are ordered from rare to frequent. Sets that similar share a shingle among the
   first few of each, so only these prefixes are indexed.
-* A prefix that promises many candidates, judged by how frequent its shingles are, is
+* A prefix that promises many candidates, since it is long or its shingles are frequent, is
   lengthened, and each step of length asks for one more shared shingle. Two documents are
-  compared when they share as many prefix shingles as the less demanding one asks for.
+  compared when they share as many prefix shingles as the less demanding one asks for. A
+  document that shares fewer with all others together leaves before any text is moved.
 * Documents that share an indexed shingle meet in the group of one of them (a star), where
   all of them are compared. No list of pairs is made, and within a group documents already
   connected are not compared again. Large groups are split: first each part is compared
@@ -31,7 +32,9 @@ from orderstar.sources.files import stage_table
 WORDS, PERCENT = 5, 80
 FREQUENT = 200_000          # most frequent shingles whose counts order the others
 COUNTED = 3_000_000         # shingles counted together before the rare ones are let go
-MOST_EXTRA = 4              # by how many shingles a prefix can be lengthened
+LENGTHENED = 20             # a prefix is longer by one shingle for so many in the set
+MOST_EXTRA = 4              # and by up to so many for frequent shingles
+PRUNINGS = 2                # how often documents that share too little are taken out
 PART_WEIGHT = 400_000       # shingles (and 300 per document) compared together
 SLICE_CHARS = 4_000_000
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0xA0761D6478BD642F], np.uint64)
@@ -97,6 +100,11 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counts(held)
 
 
+def asked_by_size(n_shingles: int) -> int:
+    """Shared prefix shingles that a set of this size asks for at least."""
+    return 1 + n_shingles // LENGTHENED
+
+
 class _Order:
     """Ranks shingles from rare to frequent and cuts prefixes."""
 
@@ -108,14 +116,15 @@ class _Order:
         return np.where(self.shingles[at] == shingles, self.counts[at], 0)
 
     def prefix(self, shingles: np.ndarray) -> tuple[np.ndarray, int, int]:
-        """Shingles of the lengthened prefix from rare to frequent, the length of the plain
-        one, and how many shared shingles are asked for."""
+        """Shingles of the lengthened prefix from rare to frequent, how many of them are
+        indexed, and how many shared shingles are asked for."""
         frequency = self.frequency(shingles)
         ranked = np.lexsort((shingles, frequency))
         plain = len(shingles) - -(-PERCENT * len(shingles) // 100) + 1
         cost = int(frequency[ranked[:plain]].sum()) // plain
-        asked = 1 + min(cost.bit_length() // 2, MOST_EXTRA, len(shingles) - plain)
-        return shingles[ranked[:plain + asked - 1]], plain, asked
+        least = asked_by_size(len(shingles))
+        asked = least + min(cost.bit_length() // 2, MOST_EXTRA, len(shingles) - plain - least + 1)
+        return shingles[ranked[:plain + asked - 1]], plain + least - 1, asked
 
 
 def _index(order: _Order) -> Callable:
@@ -128,14 +137,16 @@ def _index(order: _Order) -> Callable:
                 if node is None or node in seen:
                     continue
                 seen.add(node)
-                prefix, plain, _ = order.prefix(shingles)
+                prefix, indexed, _ = order.prefix(shingles)
                 rare = int(100 * np.mean(order.frequency(shingles) == 0))
-                rows.append((prefix[:plain], node, rare))
+                # The smallest set that can be similar asks for the least.
+                rows.append((prefix[:indexed], node, rare, asked_by_size(-(-PERCENT * len(shingles) // 100))))
             if rows:
                 sizes = [len(r[0]) for r in rows]
                 yield pa.RecordBatch.from_pydict({
                     "shingle": np.concatenate([r[0] for r in rows]), "node": np.repeat(np.array([r[1] for r in rows]), sizes),
-                    "rare": np.repeat(np.array([r[2] for r in rows], np.int32), sizes)})
+                    "rare": np.repeat(np.array([r[2] for r in rows], np.int32), sizes),
+                    "asked": np.repeat(np.array([r[3] for r in rows], np.int32), sizes)})
     return index
 
 
@@ -221,10 +232,22 @@ def _links(docs: DataFrame, profiles: DataFrame) -> DataFrame:
               .sort_values("shingles"))
     order = _Order(counts["shingles"].to_numpy(np.int64), counts["n"].to_numpy(np.int64))
 
-    index = docs.select("text").mapInArrow(_index(order), "shingle long, node long, rare int")
-    # The centre is a document with few shingles of its own, so likely the origin of copies.
-    centre = F.first("node").over(Window.partitionBy("shingle").orderBy("rare", "node"))
-    stars = index.select(centre.alias("centre"), "node").where("centre != node").distinct()
+    def shared(rows: DataFrame) -> DataFrame:
+        """Index rows of shingles that several nodes have, with one of these as the centre:
+        one with few shingles of its own, so likely the origin of copies."""
+        of_shingle = Window.partitionBy("shingle").orderBy("rare", "node")
+        rows = rows.select("shingle", "node", "rare", "asked", F.first("node").over(of_shingle).alias("centre"),
+                           F.lead("node").over(of_shingle).alias("next"))
+        # Copies indexed by different tasks give equal rows, side by side here; the last one counts.
+        last = F.col("next").isNull() | (F.col("next") != F.col("node"))
+        return rows.where(last & ((F.col("centre") != F.col("node")) | F.col("next").isNotNull())).drop("next")
+
+    index = docs.select("text").mapInArrow(_index(order), "shingle long, node long, rare int, asked int")
+    index = stage_table(shared(index), "shared-shingles")
+    for _ in range(PRUNINGS):
+        linkable = index.groupBy("node", "asked").count().where("count >= asked").select("node")
+        index = stage_table(shared(index.join(linkable, "node", "left_semi")), "shared-shingles")
+    stars = index.where("centre != node").select("centre", "node").distinct()
     sizes = profiles.where(F.col("set_id").isNotNull()).groupBy(F.col("set_id").alias("node")).agg(
         F.max("n_shingles").alias("n_shingles"), F.min(F.struct("doc_id", "text_hash")).alias("at"))
     stars = stage_table(stars.join(sizes, "node").select("centre", "node", "n_shingles"), "stars")
