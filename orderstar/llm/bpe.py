@@ -69,16 +69,17 @@ def encode(encoding, text: str) -> list[int]:
     return ids
 
 
-def token_ids(text: Column, path: str | None = None) -> Column:
+def token_ids(text: Column, path: str | None = None, id_type: str = "<u4") -> Column:
     """Binary column with the token ids of ``text``; a NULL text has none, like ''.
 
     ``path`` is the rank file on the executors, by default the one in TOKENIZER_DIR.
+    ``id_type`` can be ``<u2`` for token files of a vocabulary below 65,536.
     """
     @F.pandas_udf("binary")
     def ids_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = load_encoding(path or rank_file())
         for texts in batches:
-            yield pd.Series([np.array(encode(encoding, t or ""), "<u4").tobytes() for t in texts],
+            yield pd.Series([np.array(encode(encoding, t or ""), id_type).tobytes() for t in texts],
                             dtype=object)
     # Spark would otherwise encode again wherever the column is used.
     return ids_of.asNondeterministic()(text)
