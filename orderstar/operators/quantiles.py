@@ -132,6 +132,18 @@ def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], bins: in
     return result, n
 
 
+def exact_cuts(df: DataFrame, column: str, parts: int, bins: int = 4096) -> list[float]:
+    """Exact values that cut the finite values of ``column`` into ``parts``: a value above cut
+    number s (from 1) has at least s / parts of all values below it, others have fewer."""
+    values = df.select(F.col(column).cast("double").alias(_V)).where(F.col(_V).isNotNull())
+    n, lo, hi = values.agg(F.count(F.lit(1)), F.min(_V), F.max(_V)).first()
+    if n == 0:
+        return []
+    ranks = [-(-s * n // parts) - 1 for s in range(1, parts)]
+    found = _values_at_ranks(values, set(ranks), n, lo, hi, bins)
+    return [found[r] for r in ranks]
+
+
 def exact_median(df: DataFrame, column: str) -> float | None:
     """Exact median: the middle value, or the mean of the two middle values."""
     (m,), _ = exact_quantiles(df, column, [0.5])

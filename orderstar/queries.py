@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderstar.functions import dates, rules, text
 from orderstar.operators import (
-    aggregates, cleaning, defects, insights, profile, quality, reports, star,
+    aggregates, cleaning, customers, defects, history, insights, profile, quality, reports, star,
 )
 from orderstar.plans import incremental, pipeline, reconciliation
 from orderstar.schemas import DATE_PART_COLUMNS
@@ -551,3 +551,19 @@ def status_transitions(spark, sf_dir):
 def margin_band_revenue(spark, sf_dir):
     _, dp = _dims(spark, sf_dir, impute_age=False)
     return insights.margin_band_revenue(_priced_orders(spark, sf_dir), dp)
+
+
+def customer_rfm(spark, sf_dir):
+    return customers.customer_rfm(_clean_orders(spark, sf_dir, flag_outliers=False))
+
+
+def next_purchase(spark, sf_dir):
+    return customers.next_purchase(_clean_orders(spark, sf_dir, flag_outliers=False))
+
+
+def order_status_history(spark, sf_dir):
+    return history.order_status_history(read_table(spark, sf_dir, "order_feed"))
+
+
+def revenue_restatement(spark, sf_dir):
+    return history.revenue_restatement(read_table(spark, sf_dir, "order_feed"))

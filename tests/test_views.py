@@ -4,7 +4,7 @@ streams against their reference SQL."""
 import pytest
 
 from orderstar import queries as q
-from orderstar.operators import insights_sql as I, profile_sql as P, quality_sql as Q
+from orderstar.operators import customers_sql as C, history_sql as H, insights_sql as I, profile_sql as P, quality_sql as Q
 from orderstar.plans import pipeline_sql as PL
 from orderstar.sources import landing_sql as L
 from orderstar.streaming import orders_sql as S
@@ -41,6 +41,10 @@ ODD_CASES = [
     ("repeat_purchase_rate", I.REPEAT_PURCHASE_RATE_SQL),
     ("status_transitions", Q.STATUS_TRANSITIONS_SQL),
     ("margin_band_revenue", I.MARGIN_BAND_REVENUE_SQL),
+    ("customer_rfm", C.CUSTOMER_RFM_SQL),
+    ("next_purchase", C.NEXT_PURCHASE_SQL),
+    ("order_status_history", H.ORDER_STATUS_HISTORY_SQL),
+    ("revenue_restatement", H.REVENUE_RESTATEMENT_SQL),
 ]
 
 WRITE_CASES = [
