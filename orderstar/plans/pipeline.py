@@ -199,15 +199,13 @@ CLEAN_TYPES = {
 
 # Full refresh ---------------------------------------------------------------------------
 
-def run_full_refresh(raw: dict[str, DataFrame], out_dir: str,
-                     as_of: dt.date | str | None = None) -> DataFrame:
-    """Validate, clean, store the clean tables and their CSV copies, build and store the
-    star, check that the reports agree, export the ten reports. Returns (output_name, row_count) per stored output and
-    raises after the reports when any report failed."""
+def refresh_star(raw: dict[str, DataFrame], out_dir: str,
+                 as_of: dt.date | str | None = None) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """Validate and clean the raw tables, store the clean tables and their CSV copies, build
+    and store the star. Returns the stored star and the row count of each stored output."""
     spark = raw["customers"].sparkSession
     validate(raw)
     cleaned = clean_all(raw)
-    counts: dict[str, int] = {}
 
     # Stage the clean tables once; everything downstream reads the stored copy.
     def stage(kind):
@@ -222,21 +220,22 @@ def run_full_refresh(raw: dict[str, DataFrame], out_dir: str,
     staged = {k: spark.read.parquet(p).select(*CLEAN_COLUMNS[k]) for k, p in zip(KINDS, paths)}
     staged_clean = Cleaned(staged["customers"], staged["products"], staged["orders"],
                            cleaned.median_age, cleaned.fences)
-    counts.update(clean_csv_sink(staged_clean, f"{out_dir}/clean"))
+    counts = clean_csv_sink(staged_clean, f"{out_dir}/clean")
+    counts |= warehouse_load(transform_all(staged_clean, as_of), f"{out_dir}/warehouse")
+    return read_warehouse(spark, f"{out_dir}/warehouse"), counts
+
 
-    star_tables = transform_all(staged_clean, as_of)
-    counts.update(warehouse_load(star_tables, f"{out_dir}/warehouse"))
-    stored = read_warehouse(spark, f"{out_dir}/warehouse")
+def run_full_refresh(raw: dict[str, DataFrame], out_dir: str,
+                     as_of: dt.date | str | None = None) -> DataFrame:
+    """Store the clean tables and the star, check that the reports agree, export the ten
+    reports. Returns (output_name, row_count) per stored output and raises after the
+    reports when any report failed."""
+    stored, counts = refresh_star(raw, out_dir, as_of)
     assert_reconciled(report_reconciliation(stored["fact_orders"], stored["dim_customers"], stored["dim_products"]))
-    exported = report_export(stored, f"{out_dir}/reports")
-    report_rows = exported.collect()
-    for r in report_rows:
-        counts[r["report"]] = r["row_count"]
-    failed = [r["report"] for r in report_rows if r["error"] is not None]
-    if failed:
-        raise ReportFailure(f"reports failed: {', '.join(failed)}")
+    exported = report_export(stored, f"{out_dir}/reports", fail_on_error=True)
+    counts |= {r["report"]: r["row_count"] for r in exported.collect()}
     order = [CLEAN_NAMES[k] for k in KINDS] + STAR_TABLES + list(REPORTS)
-    return spark.createDataFrame([(n, counts[n]) for n in order], "output_name string, row_count bigint")
+    return exported.sparkSession.createDataFrame([(n, counts[n]) for n in order], "output_name string, row_count bigint")
 
 
 # Ad-hoc SQL ----------------------------------------------------------------------------

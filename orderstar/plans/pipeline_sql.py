@@ -5,6 +5,7 @@ from orderstar.operators.cleaning_sql import (
     KEPT_ORDERS_SQL,
 )
 from orderstar.operators import reports_sql as R
+from orderstar.operators.profile_sql import NULL_PROFILE_SQL
 from orderstar.operators.star_sql import DIM_CUSTOMERS_SQL, DIM_PRODUCTS_SQL, FACT_ORDERS_SQL
 
 CLEAN_ALL_SQL = f"""
@@ -99,3 +100,10 @@ QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC, batc
 INCREMENTAL_ORDER_LOAD_SQL = f"""
 SELECT * FROM ({KEPT_ORDERS_SQL})
 """
+
+AUDITED_REFRESH_SQL = f"""
+SELECT 'ingest' AS stage, table_name AS subject, column_name AS metric, CAST(null_count AS DOUBLE) AS value FROM ({NULL_PROFILE_SQL})
+UNION ALL SELECT 'clean', table_name, metric, value FROM ({CLEANING_AUDIT_SQL})
+UNION ALL SELECT 'check', check_name, 'ok', CAST(ok AS DOUBLE) FROM ({REPORT_RECONCILIATION_SQL})
+UNION ALL SELECT 'publish', report, 'row_count', row_count FROM ({REPORT_EXPORT_SQL})
+"""

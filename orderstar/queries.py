@@ -17,7 +17,7 @@ from orderstar.functions import dates, rules, text
 from orderstar.operators import (
     aggregates, cleaning, customers, defects, history, insights, profile, quality, reports, star,
 )
-from orderstar.plans import incremental, pipeline, reconciliation
+from orderstar.plans import audited_refresh as audited, incremental, landing_refresh as landed, pipeline, reconciliation
 from orderstar.schemas import DATE_PART_COLUMNS
 from orderstar.session import fresh_work_path, run_concurrently
 from orderstar.sources import landing
@@ -460,6 +460,14 @@ def run_full_refresh(spark, sf_dir):
     return pipeline.run_full_refresh(_raw(spark, sf_dir), fresh_work_path(spark, "full-refresh"), _today())
 
 
+def audited_refresh(spark, sf_dir):
+    return audited.audited_refresh(_raw(spark, sf_dir), fresh_work_path(spark, "audited-refresh"), _today())
+
+
+def landing_refresh(spark, sf_dir):
+    return landed.landing_refresh(read_table(spark, sf_dir, "landing_files"), fresh_work_path(spark, "landing-refresh"), _today())
+
+
 def report_reconciliation(spark, sf_dir):
     fact, dc, dp = _star(spark, sf_dir)
     return reconciliation.report_reconciliation(stage_table(fact, "fact-orders"), dc, dp)

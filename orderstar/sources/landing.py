@@ -98,7 +98,7 @@ def parse_records(landing: DataFrame, kind: str, columns: list[str], types: dict
     required = REQUIRED_COLUMNS[kind]
     ok = h.where(F.forall(F.array(*[F.lit(c) for c in required]),
                           lambda c: F.array_contains(F.col("header"), c)))
-    records = landing.where((F.col("line_no") > 1) & F.col("file_name").startswith(kind + "_"))
+    records = landing.where((F.col("line_no") > 1) & (file_kind() == kind))
     file_headers = ok.select("file_name", "header")
     # One file may hold a large share of all lines; salt such files unless the headers
     # are small enough to broadcast.
@@ -116,4 +116,4 @@ def parse_records(landing: DataFrame, kind: str, columns: list[str], types: dict
 
 def csv_scan_orders(landing: DataFrame) -> DataFrame:
     """Order rows parsed from the dropped order files, bound by header name."""
-    return parse_records(landing, "orders", ORDER_COLUMNS, ORDER_TYPES)
+    return parse_records(landing.where(F.col("file_name").startswith("orders_")), "orders", ORDER_COLUMNS, ORDER_TYPES)

@@ -53,3 +53,20 @@ SELECT file_name, line_no, order_id, customer_id, product_id, order_date,
        shipping_city, status, channel, payment_method
 FROM v
 """
+
+LANDING_REFRESH_SQL = f"""
+WITH h AS ({HEADERS_SQL}), r AS ({REQUIRED_BY_KIND_SQL}),
+ok AS (SELECT file_name, any_value(h.kind) AS kind, any_value(header) AS header FROM h JOIN r ON h.kind = r.kind
+       GROUP BY file_name HAVING bool_and(coalesce(list_contains(header, column_name), false))),
+rec AS (SELECT l.file_name, l.line_no, ok.kind, ok.header,
+               regexp_extract_all(',' || l.line, ',("(?:[^"]|"")*"|[^,]*)', 1) AS fields
+        FROM landing_files l JOIN ok ON l.file_name = ok.file_name WHERE l.line_no > 1),
+v AS (SELECT file_name, kind, CASE kind WHEN 'customers' THEN {_field('customer_id')} ELSE {_field('order_id')} END AS id,
+             TRY_CAST({_field('sell_price')} AS DOUBLE) AS price,
+             row_number() OVER (PARTITION BY kind, id ORDER BY file_name, line_no) AS n FROM rec),
+k AS (SELECT file_name, count(*) AS kept FROM v WHERE CASE kind WHEN 'products' THEN price IS NULL OR price > 0 ELSE n = 1 END
+      GROUP BY file_name)
+SELECT f.file_name, split_part(f.file_name, '_', 1) AS kind, f.file_name NOT IN (SELECT file_name FROM ok) AS rejected,
+       count(*) FILTER (line_no > 1) AS records, coalesce(any_value(kept), 0) AS kept
+FROM landing_files f LEFT JOIN k ON f.file_name = k.file_name GROUP BY f.file_name
+"""

@@ -52,6 +52,8 @@ WRITE_CASES = [
     ("clean_csv_sink", PL.CLEAN_CSV_SINK_SQL),
     ("report_export", PL.REPORT_EXPORT_SQL),
     ("run_full_refresh", PL.RUN_FULL_REFRESH_SQL),
+    ("audited_refresh", PL.AUDITED_REFRESH_SQL),
+    ("landing_refresh", L.LANDING_REFRESH_SQL),
     ("incremental_order_load", PL.INCREMENTAL_ORDER_LOAD_SQL),
     ("order_status_upsert", PL.ORDER_STATUS_UPSERT_SQL),
     ("stream_order_dedup", S.STREAM_ORDER_DEDUP_SQL),
