@@ -5,11 +5,13 @@ at least ``PERCENT``. The join is exact and finds its candidates by prefix filte
 
 * Shingles are ordered from rare to frequent. Sets that similar share a shingle among the
   first few of each, so only these prefixes are indexed.
+* The documents that share an indexed shingle fall apart into runs of like size: where the
+  next larger set is too large to be similar, a new run begins. A run of one is dropped.
 * A prefix that promises many candidates, since it is long or its shingles are frequent, is
   lengthened, and each step of length asks for one more shared shingle. Two documents are
   compared when they share as many prefix shingles as the less demanding one asks for. A
   document that shares fewer with all others together leaves before any text is moved.
-* Documents that share an indexed shingle meet in the group of one of them (a star), where
+* Documents of one run meet in the group of one of them (a star), where
   all of them are compared. No list of pairs is made, and within a group documents already
   connected are not compared again. Large groups are split: first each part is compared
   with itself and the centre, then what stayed apart with all parts.
@@ -139,14 +141,13 @@ def _index(order: _Order) -> Callable:
                 seen.add(node)
                 prefix, indexed, _ = order.prefix(shingles)
                 rare = int(100 * np.mean(order.frequency(shingles) == 0))
-                # The smallest set that can be similar asks for the least.
-                rows.append((prefix[:indexed], node, rare, asked_by_size(-(-PERCENT * len(shingles) // 100))))
+                rows.append((prefix[:indexed], node, rare, len(shingles)))
             if rows:
                 sizes = [len(r[0]) for r in rows]
                 yield pa.RecordBatch.from_pydict({
                     "shingle": np.concatenate([r[0] for r in rows]), "node": np.repeat(np.array([r[1] for r in rows]), sizes),
                     "rare": np.repeat(np.array([r[2] for r in rows], np.int32), sizes),
-                    "asked": np.repeat(np.array([r[3] for r in rows], np.int32), sizes)})
+                    "size": np.repeat(np.array([r[3] for r in rows], np.int32), sizes)})
     return index
 
 
@@ -233,19 +234,23 @@ def _links(docs: DataFrame, profiles: DataFrame) -> DataFrame:
     order = _Order(counts["shingles"].to_numpy(np.int64), counts["n"].to_numpy(np.int64))
 
     def shared(rows: DataFrame) -> DataFrame:
-        """Index rows of shingles that several nodes have, with one of these as the centre:
-        one with few shingles of its own, so likely the origin of copies."""
-        of_shingle = Window.partitionBy("shingle").orderBy("rare", "node")
-        rows = rows.select("shingle", "node", "rare", "asked", F.first("node").over(of_shingle).alias("centre"),
-                           F.lead("node").over(of_shingle).alias("next"))
-        # Copies indexed by different tasks give equal rows, side by side here; the last one counts.
-        last = F.col("next").isNull() | (F.col("next") != F.col("node"))
-        return rows.where(last & ((F.col("centre") != F.col("node")) | F.col("next").isNotNull())).drop("next")
-
-    index = docs.select("text").mapInArrow(_index(order), "shingle long, node long, rare int, asked int")
+        """Index rows of shingles that several nodes of like size have, with one of these as
+        the centre: one with few shingles of its own, so likely the origin of copies."""
+        by_size = Window.partitionBy("shingle").orderBy("size", "node")
+        rows = rows.select("shingle", "node", "rare", "size", F.lag("node").over(by_size).alias("last_node"), F.lag("size").over(by_size).alias("last_size"))
+        rows = rows.withColumn("run", F.count_if(100 * F.col("last_size") < PERCENT * F.col("size")).over(by_size))
+        # Copies indexed by different tasks give equal rows, side by side here; the first one counts.
+        rows = rows.where(F.col("last_node").isNull() | (F.col("last_node") != F.col("node")))
+        of_run = Window.partitionBy("shingle", "run").orderBy("rare", "node")
+        rows = rows.select("shingle", "node", "rare", "size", F.first("node").over(of_run).alias("centre"), F.lead("node").over(of_run).alias("next"))
+        return rows.where((F.col("centre") != F.col("node")) | F.col("next").isNotNull()).drop("next")
+
+    index = docs.select("text").mapInArrow(_index(order), "shingle long, node long, rare int, size int")
     index = stage_table(shared(index), "shared-shingles")
+    # The smallest set that can be similar asks for the least.
+    asked = 1 + F.floor(F.ceil(PERCENT * F.col("size") / 100) / LENGTHENED)
     for _ in range(PRUNINGS):
-        linkable = index.groupBy("node", "asked").count().where("count >= asked").select("node")
+        linkable = index.groupBy("node", "size").count().where(F.col("count") >= asked).select("node")
         index = stage_table(shared(index.join(linkable, "node", "left_semi")), "shared-shingles")
     stars = index.where("centre != node").select("centre", "node").distinct()
     sizes = profiles.where(F.col("set_id").isNotNull()).groupBy(F.col("set_id").alias("node")).agg(
