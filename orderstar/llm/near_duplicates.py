@@ -39,6 +39,7 @@ MOST_EXTRA = 4              # and by up to so many for frequent shingles
 PRUNINGS = 2                # how often documents that share too little are taken out
 PART_WEIGHT = 400_000       # shingles (and 300 per document) compared together
 SLICE_CHARS = 4_000_000
+FILTER_BITS = 2 ** 27       # size of the filter that holds back texts nobody compares (16 MB)
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0xA0761D6478BD642F], np.uint64)
 
 
@@ -205,22 +206,39 @@ def _compare(order: _Order) -> Callable:
     return compare
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts compressed one by one, which halves what the joins move."""
-    import zstandard
-    compress = zstandard.ZstdCompressor(level=1).compress
-    for batch in batches:
-        packed = [compress((t.as_py() or "").encode()) for t in batch.column("text")]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(packed, pa.binary())],
-                                         ["doc_id", "text_hash", "packed"])
+def _wanted_bits(wanted: DataFrame) -> np.ndarray:
+    """One bit for each value of ``bit`` in ``wanted``, in words of 64."""
+    word, place = F.shiftright("bit", 6), F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("bit", F.lit(64)).cast("int"))
+    found = wanted.groupBy(word.alias("word")).agg(F.bit_or(place).alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[found.column("word").to_numpy()] = found.column("bits").to_numpy()
+    return bits
+
+
+def _pack(wanted: np.ndarray) -> Callable:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Texts that are wanted, and a few others that share their bits, compressed one by one."""
+        import zstandard
+        compress = zstandard.ZstdCompressor(level=1).compress
+        for batch in batches:
+            bit = batch.column("bit").to_numpy()
+            batch = batch.filter(pa.array((wanted[bit >> 6] >> (bit & 63)) & 1 == 1))
+            packed = [compress((t.as_py() or "").encode()) for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(packed, pa.binary())],
+                                             ["doc_id", "text_hash", "packed"])
+    return pack
 
 
 def _compare_groups(docs: DataFrame, sizes: DataFrame, groups: DataFrame, order: _Order) -> DataFrame:
     """Links found within each (centre, part, block) of ``groups``. A text meets the list of
-    its groups first, so it is moved once and then once per group."""
+    its groups first, so it is moved once and then once per group. Most texts are in no
+    group. A filter of fixed size holds them back before the join, which decides."""
     wanted = groups.groupBy("node").agg(F.collect_list(F.struct("centre", "part", "block", "settled")).alias("groups")).join(sizes, "node")
     wanted = wanted.select("node", "groups", F.col("at.doc_id").alias("at_id"), F.col("at.text_hash").alias("at_hash"))
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(_pack, "doc_id long, text_hash long, packed binary")
+    wanted = stage_table(wanted, "compared-documents")
+    bit = lambda doc_id, text_hash: F.pmod(F.xxhash64(doc_id, text_hash), F.lit(FILTER_BITS)).alias("bit")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").select("*", bit("doc_id", "text_hash"))
+    texts = texts.mapInArrow(_pack(_wanted_bits(wanted.select(bit("at_id", "at_hash")))), "doc_id long, text_hash long, packed binary")
     met = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("at_id")) & (F.col("text_hash") == F.col("at_hash")))
     return (met.select("node", "packed", F.inline("groups")).groupBy("centre", "part", "block")
             .applyInArrow(_compare(order), "centre long, a long, b long"))
