@@ -56,6 +56,19 @@ def test_matches_all_pairs(spark, monkeypatch, part_weight):
     assert found == expected(docs)
 
 
+def test_beginnings_of_one_text(spark, monkeypatch):
+    """Cuts of a text that are just long enough, or just too short, to be similar. The filter
+    before the join is so small that it lets through texts that nobody compares."""
+    monkeypatch.setattr(n, "FILTER_BITS", 128)
+    text = [f"w{k}" for k in range(504)]
+    lengths = [504, 404, 403, 324, 323, 84, 67, 24, 20, 19, 8, 5]
+    others = [" ".join(f"o{i}-{k}" for k in range(30)) for i in range(200)]
+    docs = dict(enumerate([" ".join(text[:k]) for k in lengths] + others))
+    table = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in n.near_duplicate_groups(table).collect()}
+    assert found == expected(docs) and found[1][1] == 0 and found[6][1] == 6
+
+
 def test_whole_table(spark, sf_mid):
     docs = spark.read.parquet(sf_mid + "/documents.parquet")
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in n.near_duplicate_groups(docs).collect()}
