@@ -7,6 +7,9 @@ All trees then ascend together, one bit at a time, and with each bit dropped the
 range of every array grows, until the ranges hold enough candidates. The candidates'
 inner products are computed exactly.
 
+Planes group vectors by distance. So that the largest inner products are the shortest
+distances, vectors are hashed with one more coordinate, which brings all to equal length.
+
 Vectors are indexed in shards, each a forest that fits in a task; every query visits all
 shards, in blocks of queries, and the best of each shard are merged.
 """
@@ -74,6 +77,16 @@ class Forest:
             marked[:] = False
 
 
+def _of_equal_length(held: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both with one more coordinate, so that for each query the order of the held vectors
+    by distance is that by inner product."""
+    held, queries = held / np.abs(held).max(), queries / np.abs(queries).max(axis=1, keepdims=True)
+    squares = np.einsum("ij,ij->i", held, held)
+    longest = squares.max()
+    queries = queries * np.sqrt(longest / np.einsum("ij,ij->i", queries, queries))[:, None]
+    return np.column_stack([held, np.sqrt(longest - squares)]), np.column_stack([queries, np.zeros(len(queries))])
+
+
 def _search(k: int, trees: int, candidates: float) -> Callable:
     def search(group: pa.Table) -> pa.Table:
         ids = group.column("vec_id").to_numpy()
@@ -85,7 +98,8 @@ def _search(k: int, trees: int, candidates: float) -> Callable:
             ranked = np.argsort(held_ids, kind="stable")
             held, held_ids = held[ranked], held_ids[ranked]
             enough = max(int(candidates * len(held)), 20 * k)
-            for query_id, query, rows in zip(ids[asks], vectors[asks], Forest(held, trees).candidates(vectors[asks], enough), strict=True):
+            hashed, hashed_queries = _of_equal_length(held, vectors[asks])
+            for query_id, query, rows in zip(ids[asks], vectors[asks], Forest(hashed, trees).candidates(hashed_queries, enough), strict=True):
                 rows = rows[held_ids[rows] != query_id]
                 scores = (held[rows] * query).sum(axis=1)
                 best = np.argsort(-scores, kind="stable")[:k]

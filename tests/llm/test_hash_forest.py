@@ -43,3 +43,14 @@ def test_shards_agree_with_one_forest_that_searches_all(spark):
     vectors = spark.createDataFrame(rows, VECTORS)
     results = [{tuple(r)[:3] for r in hash_forest.nearest(vectors, F.col("vec_id") % 20 == 0, candidates=99, shard=s).collect()} for s in (60, 1000)]
     assert results[0] == results[1]
+
+
+def test_recall_on_vectors_of_differing_length(spark, sf_mid):
+    local = spark.read.parquet(sf_mid + "/embeddings.parquet").orderBy("vec_id").toPandas()
+    lengths = np.random.default_rng(3).lognormal(0, 0.6, len(local))
+    vectors = np.stack(local.embedding).astype(float) * lengths[:, None]
+    rows = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(local.vec_id, vectors, strict=True)], "vec_id long, embedding array<double>")
+    found = hash_forest.nearest(rows, F.col("vec_id") % 20 == 0).toPandas()
+    hits = [len(set(found.vec_id[found.query_id == query]) & set(best)) / 20
+            for query, best in brute_force(local.vec_id.tolist(), vectors, np.flatnonzero(local.vec_id % 20 == 0), 20)]
+    assert np.mean(hits) >= 0.9
