@@ -97,14 +97,18 @@ def _search(k: int, trees: int, candidates: float) -> Callable:
             held, held_ids = vectors[~asks], ids[~asks]
             ranked = np.argsort(held_ids, kind="stable")
             held, held_ids = held[ranked], held_ids[ranked]
+            repeated = (held_ids[1:] == held_ids[:-1]).any()
             enough = max(int(candidates * len(held)), 20 * k)
             hashed, hashed_queries = _of_equal_length(held, vectors[asks])
             for query_id, query, rows in zip(ids[asks], vectors[asks], Forest(hashed, trees).candidates(hashed_queries, enough), strict=True):
                 rows = rows[held_ids[rows] != query_id]
-                scores = (held[rows] * query).sum(axis=1)
+                scores, row_ids = (held[rows] * query).sum(axis=1), held_ids[rows]
+                if repeated and len(rows):
+                    first = np.flatnonzero(np.diff(row_ids, prepend=row_ids[0] - 1))
+                    scores, row_ids = np.maximum.reduceat(scores, first), row_ids[first]
                 best = np.argsort(-scores, kind="stable")[:k]
                 found["query_id"].append(np.full(len(best), query_id))
-                found["vec_id"].append(held_ids[rows[best]])
+                found["vec_id"].append(row_ids[best])
                 found["score"].append(scores[best])
         types = {"query_id": np.int64, "vec_id": np.int64, "score": np.float64}
         return pa.table({c: np.concatenate([np.empty(0, types[c]), *parts]).astype(types[c]) for c, parts in found.items()})
@@ -124,8 +128,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, trees: int = TREE
     """
     numbers = F.transform("embedding", lambda x: x.cast("double"))
     fit = F.forall("numbers", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("numbers", lambda x: x != 0)
-    rows = stage_table(vectors.select("vec_id", is_query.alias("asks"), numbers.alias("numbers")).where(F.col("vec_id").isNotNull() & fit)
-                       .select("vec_id", "asks", F.col("numbers").alias("vector")), "vectors")
+    rows = vectors.select("vec_id", is_query.alias("asks"), numbers.alias("numbers")).where(F.col("vec_id").isNotNull() & fit)
+    rows = stage_table(rows.groupBy("vec_id", F.col("numbers").alias("vector")).agg(F.max("asks").alias("asks")), "vectors")
     n_rows, n_queries = rows.agg(F.count(F.lit(1)), F.count_if("asks")).first()
     shards, blocks = max(1, -(-n_rows // shard)), max(1, -(-n_queries // QUERIES))
     place = F.xxhash64("vec_id", "vector")

@@ -54,3 +54,13 @@ def test_recall_on_vectors_of_differing_length(spark, sf_mid):
     hits = [len(set(found.vec_id[found.query_id == query]) & set(best)) / 20
             for query, best in brute_force(local.vec_id.tolist(), vectors, np.flatnonzero(local.vec_id % 20 == 0), 20)]
     assert np.mean(hits) >= 0.9
+
+
+def test_repeated_rows_take_no_places(spark):
+    rng = np.random.default_rng(1)
+    rows = [(n, [float(x) for x in v], "") for n, v in enumerate(rng.normal(size=(60, 8)))]
+    near = [(1, [x * (1 + n / 100) for x in rows[0][1]], "") for n in range(30)]
+    vectors = spark.createDataFrame(rows + near + rows[2:4] * 25, VECTORS)
+    found = hash_forest.nearest(vectors, F.col("vec_id") == 0, candidates=99).orderBy("rank").collect()
+    scores = {n: float(np.dot(rows[0][1], v)) for n, v, _ in rows[1:]} | {1: float(np.dot(rows[0][1], near[-1][1]))}
+    assert [r.vec_id for r in found] == sorted(scores, key=lambda n: -scores[n])[:20]
