@@ -98,7 +98,9 @@ def _search(k: int, trees: int, candidates: float) -> Callable:
             ranked = np.argsort(held_ids, kind="stable")
             held, held_ids = held[ranked], held_ids[ranked]
             repeated = (held_ids[1:] == held_ids[:-1]).any()
-            enough = max(int(candidates * len(held)), 20 * k)
+            # A row matches once per tree; more rows than the k largest ids have hold k ids besides the query's.
+            per_id = np.sort(np.unique(held_ids, return_counts=True)[1])
+            enough = max(int(candidates * len(held)), trees * int(per_id[-k - 1:].sum()))
             hashed, hashed_queries = _of_equal_length(held, vectors[asks])
             for query_id, query, rows in zip(ids[asks], vectors[asks], Forest(hashed, trees).candidates(hashed_queries, enough), strict=True):
                 rows = rows[held_ids[rows] != query_id]

@@ -64,3 +64,10 @@ def test_repeated_rows_take_no_places(spark):
     found = hash_forest.nearest(vectors, F.col("vec_id") == 0, candidates=99).orderBy("rank").collect()
     scores = {n: float(np.dot(rows[0][1], v)) for n, v, _ in rows[1:]} | {1: float(np.dot(rows[0][1], near[-1][1]))}
     assert [r.vec_id for r in found] == sorted(scores, key=lambda n: -scores[n])[:20]
+
+
+def test_equal_vectors_leave_room_for_others(spark):
+    rng = np.random.default_rng(2)
+    rows = [(n, [8.0] * 8 if n < 18 else [float(x) for x in rng.normal(size=8)], "") for n in range(240)]
+    found = hash_forest.nearest(spark.createDataFrame(rows, VECTORS), F.col("vec_id") == 0)
+    assert found.count() == 20
