@@ -6,8 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstar.llm import bpe, hash_forest, licenses, line_dedup, line_quality, mixing, near_duplicates, secret_scan, warc
+from orderstar.llm import (
+    bpe, centroid_clusters, hash_forest, licenses, line_dedup, line_quality, mixing, near_duplicates, secret_scan,
+    spelling_variants, warc,
+)
 from orderstar.session import fresh_work_path
+from orderstar.sources.files import stage_table
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +77,22 @@ def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """A shuffled mixture of all sources in which small sources are repeated."""
     return mixing.mix_sources(_table(spark, folder, "documents")).select("doc.*", "copy")
+
+
+def cluster_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of each embedding and its squared distance to the centroid, with the sum of
+    these distances over the cluster and over all, and a digest of the centroid."""
+    found, centroids = centroid_clusters.cluster_vectors(_table(spark, folder, "embeddings"))
+    found = stage_table(found, "clusters")
+    inertia = {row.cluster: row.inertia for row in found.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    of_clusters = spark.createDataFrame(
+        [(i, inertia.get(i), sum(inertia.values()), ",".join(map(str, numbers))) for i, numbers in enumerate(centroids)],
+        "cluster int, cluster_inertia long, inertia long, numbers string")
+    # One row per centroid, so small enough to broadcast at any size of the table.
+    return found.join(F.broadcast(of_clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("numbers", 256).alias("centroid_sha256"))
+
+
+def group_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequent words of all documents, each with the more frequent word it is a variant of."""
+    return spelling_variants.group_spellings(_table(spark, folder, "documents"))
