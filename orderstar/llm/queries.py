@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderstar.llm import (
     bpe, centroid_clusters, hash_forest, licenses, line_dedup, line_quality, mixing, near_duplicates, secret_scan,
-    spelling_variants, warc,
+    spelling_variants, tensored_minhash, warc,
 )
 from orderstar.session import fresh_work_path
 from orderstar.sources.files import stage_table
@@ -96,3 +96,9 @@ def cluster_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def group_spellings(spark: SparkSession, folder: str) -> DataFrame:
     """Frequent words of all documents, each with the more frequent word it is a variant of."""
     return spelling_variants.group_spellings(_table(spark, folder, "documents"))
+
+
+def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of three-word shingles and group of each document, and whether it is the one of
+    its group that stays."""
+    return tensored_minhash.similar_groups(_table(spark, folder, "documents"))
