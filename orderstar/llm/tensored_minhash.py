@@ -137,15 +137,9 @@ def _stars(nodes: DataFrame) -> DataFrame:
     return rows.select("key", "node").join(centres.withColumnRenamed("node", "centre"), "key").select("centre", "node").where("centre != node").distinct()
 
 
-def _compare_groups(docs: DataFrame, nodes: DataFrame, groups: DataFrame) -> DataFrame:
-    """Links found within each (centre, part, block) of ``groups``. A text meets the list of
-    its groups first, so it is moved once and then once per group."""
-    wanted = groups.groupBy("node").agg(F.collect_list(F.struct("centre", "part", "block", "settled")).alias("groups")).join(nodes, "node")
-    wanted = wanted.select("node", "groups", F.col("at.doc_id").alias("at_id"), F.col("at.text_hash").alias("at_hash"))
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    met = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("at_id")) & (F.col("text_hash") == F.col("at_hash")))
-    return (met.select("node", "text", F.inline("groups")).groupBy("centre", "part", "block")
-            .applyInArrow(_compare, "centre long, a long, b long"))
+def _compare_groups(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links found within each (centre, part, block) of ``groups``."""
+    return texts.join(groups, "node").groupBy("centre", "part", "block").applyInArrow(_compare, "centre long, a long, b long")
 
 
 def _links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -158,7 +152,13 @@ def _links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     stars = stars.join(parts(stars, "parts"), "centre").withColumn("part", place("parts"))
     centres = stars.select("centre", "parts").distinct().select("centre", F.col("centre").alias("node"), each("parts").alias("part"))
     groups = stars.select("centre", "node", "part").unionByName(centres).select("*", F.lit(0).cast("long").alias("block"), F.lit(False).alias("settled"))
-    first = stage_table(_compare_groups(docs, nodes, groups), "star-links")
+
+    # All texts move once, to meet the nodes that are compared.
+    compared = groups.select("node").distinct().join(nodes, "node").select("node", F.col("at.doc_id").alias("at_id"), F.col("at.text_hash").alias("at_hash"))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").join(
+        compared, F.col("doc_id").eqNullSafe(F.col("at_id")) & (F.col("text_hash") == F.col("at_hash")))
+    texts = stage_table(texts.select("node", "text"), "compared-texts")
+    first = stage_table(_compare_groups(texts, groups), "star-links")
 
     # In a star of several parts, what stayed apart from the centre meets all parts.
     left = first.where("b IS NULL").select("centre", F.col("a").alias("node"), F.lit(True).alias("apart"))
@@ -169,7 +169,7 @@ def _links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     blocks = parts(apart, "blocks")
     inner = split.join(blocks, "centre").select("centre", "node", "part", each("blocks").alias("block"), F.col("apart").isNull().alias("settled"))
     outer = apart.drop("part").join(blocks, "centre").select("centre", "node", each("parts").alias("part"), place("blocks").alias("block"), F.lit(False).alias("settled"))
-    second = _compare_groups(docs, nodes, inner.unionByName(outer))
+    second = _compare_groups(texts, inner.unionByName(outer))
     return first.unionByName(second).where("b IS NOT NULL").select("a", "b")
 
 
