@@ -40,12 +40,20 @@ def _load_key() -> F.Column:
     return F.struct(*[F.col(c) for c in LOAD_ORDER])
 
 
-def _run_name() -> str:
+def new_run() -> str:
     """A part folder name that sorts by creation time."""
     return f"run={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-class _PartStore:
+def next_files(feed: DataFrame, loaded: DataFrame, max_files: int | None) -> DataFrame:
+    """``batch_file`` and ``first_arrival`` of the next files of ``feed`` that are not among
+    the loaded ones, by first arrival, then name (None means all)."""
+    pending = (feed.join(loaded, "batch_file", "left_anti")
+               .groupBy("batch_file").agg(F.min("ingested_at").alias("first_arrival")))
+    return pending if max_files is None else pending.orderBy("first_arrival", "batch_file").limit(max_files)
+
+
+class PartStore:
     """A folder of committed parts: ``<path>/<kind>/run=<id>``."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -63,7 +71,7 @@ class _PartStore:
         return self.spark.read.schema(schema).parquet(*[f"{self.path}/{kind}/{r}" for r in runs])
 
 
-class FirstRowStore(_PartStore):
+class FirstRowStore(PartStore):
     """Stored order table holding each order's first row in load order."""
 
     def committed_runs(self) -> list[str]:
@@ -76,34 +84,21 @@ class FirstRowStore(_PartStore):
     def loaded_files(self) -> DataFrame:
         return self._read("files", self.committed_runs(), "batch_file string")
 
-    def next_files(self, feed: DataFrame, max_files: int | None) -> list[str] | None:
-        """Names of the next unloaded files by earliest arrival (None means all)."""
-        if max_files is None:
-            return None
-        pending = (feed.join(self.loaded_files(), "batch_file", "left_anti")
-                   .groupBy("batch_file").agg(F.min("ingested_at").alias("first_arrival"))
-                   .orderBy("first_arrival", "batch_file").limit(max_files))
-        return [r["batch_file"] for r in pending.collect()]
-
     def load(self, feed: DataFrame, max_files: int | None = None) -> dict[str, int]:
         """Load unloaded files (the next ``max_files`` by arrival, or all of them).
 
         Returns the number of files and rows added.
         """
-        chosen = self.next_files(feed, max_files)
-        batch = feed.join(self.loaded_files(), "batch_file", "left_anti")
-        if chosen is not None:
-            if not chosen:
-                return {"files": 0, "rows": 0}
-            batch = batch.where(F.col("batch_file").isin(chosen))
-        first = keep_first(batch.select(*FEED_COLUMNS), "order_id", LOAD_ORDER)
+        chosen = files.stage_table(next_files(feed, self.loaded_files(), max_files).select("batch_file"), "new-files")
+        if chosen.isEmpty():
+            return {"files": 0, "rows": 0}
+        first = keep_first(feed.join(chosen, "batch_file", "left_semi").select(*FEED_COLUMNS), "order_id", LOAD_ORDER)
         stored_ids = self.stored().select(F.col("order_id").alias("__stored_id"))
         new_rows = first.join(stored_ids, first["order_id"].eqNullSafe(stored_ids["__stored_id"]),
                               "left_anti")
-        run = _run_name()
+        run = new_run()
         rows = files.write_parquet(new_rows, f"{self.path}/rows/{run}")
-        n_files = files.write_parquet(batch.select("batch_file").distinct(), f"{self.path}/files/{run}")
-        return {"files": n_files, "rows": rows}
+        return {"files": files.write_parquet(chosen, f"{self.path}/files/{run}"), "rows": rows}
 
     def load_all(self, feed: DataFrame, files_per_run: int) -> int:
         """Load every file in runs of ``files_per_run``; returns the number of runs."""
@@ -113,7 +108,7 @@ class FirstRowStore(_PartStore):
         return runs
 
 
-class LatestRowStore(_PartStore):
+class LatestRowStore(PartStore):
     """Current-state table holding each order's latest row in load order."""
 
     def _base(self) -> str | None:
@@ -141,7 +136,7 @@ class LatestRowStore(_PartStore):
         if not runs:
             return 0
         upto = max(runs)
-        return files.write_parquet(self.current(), f"{self.path}/base/{_run_name()}-upto={upto}")
+        return files.write_parquet(self.current(), f"{self.path}/base/{new_run()}-upto={upto}")
 
     def current(self) -> DataFrame:
         """One row per order id: its latest stored row."""
@@ -162,4 +157,4 @@ class LatestRowStore(_PartStore):
                   .withColumnRenamed("order_id", "__id"))
         joined = candidates.join(stored, candidates["order_id"] == stored["__id"], "left")
         newer = joined.where(F.col("__id").isNull() | (_load_key() > F.col("__key"))).select(*FEED_COLUMNS)
-        return files.write_parquet(newer, f"{self.path}/rows/{_run_name()}")
+        return files.write_parquet(newer, f"{self.path}/rows/{new_run()}")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.dates import resolve_as_of
 from orderstar.operators import aggregates, cleaning, profile, star
+from orderstar.operators.changes import table_changes
 from orderstar.operators.reports import REPORTS
 from orderstar.plans.reconciliation import assert_reconciled, report_reconciliation
 from orderstar.schemas import (
@@ -136,6 +137,13 @@ def read_warehouse(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFra
             for name in STAR_TABLES}
 
 
+def warehouse_changes(old: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
+    """Ids added, removed or changed between two stars, as ``operators.changes`` compares
+    them, with their ``table_name``."""
+    parts = [table_changes(old[name], new[name], STAR_COLUMNS[name][0]).select(F.lit(name).alias("table_name"), "*") for name in STAR_TABLES]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def report_export(star_tables: dict[str, DataFrame], reports_dir: str,
                   fail_on_error: bool = False) -> DataFrame:
     """Run the ten reports and write each as one CSV file with a header.

@@ -17,7 +17,9 @@ from orderstar.functions import dates, rules, text
 from orderstar.operators import (
     aggregates, cleaning, customers, defects, history, insights, profile, quality, reports, star,
 )
-from orderstar.plans import audited_refresh as audited, incremental, landing_refresh as landed, pipeline, reconciliation
+from orderstar.plans import (
+    audited_refresh as audited, incremental, landing_refresh as landed, pipeline, reconciliation, revenue_ledger,
+)
 from orderstar.schemas import DATE_PART_COLUMNS
 from orderstar.session import fresh_work_path, run_concurrently
 from orderstar.sources import landing
@@ -473,6 +475,14 @@ def report_reconciliation(spark, sf_dir):
     return reconciliation.report_reconciliation(stage_table(fact, "fact-orders"), dc, dp)
 
 
+def warehouse_changes(spark, sf_dir):
+    """What a move from dropped files to the loaded tables changes in the stored star."""
+    out, as_of = fresh_work_path(spark, "warehouse-changes"), _today()
+    landed.landing_refresh(read_table(spark, sf_dir, "landing_files"), f"{out}/old", as_of)
+    pipeline.warehouse_load(pipeline.transform_all(pipeline.clean_all(_raw(spark, sf_dir)), as_of), f"{out}/new/warehouse")
+    return pipeline.warehouse_changes(*(pipeline.read_warehouse(spark, f"{out}/{version}/warehouse") for version in ("old", "new")))
+
+
 # Incremental loads ----------------------------------------------------------------------
 
 # The feed is loaded in this many runs, in order of file arrival.
@@ -491,6 +501,15 @@ def incremental_order_load(spark, sf_dir):
     return store.stored()
 
 
+def monthly_revenue_delta(spark, sf_dir):
+    feed = read_table(spark, sf_dir, "order_feed")
+    ledger = revenue_ledger.RevenueLedger(spark, fresh_work_path(spark, "revenue-ledger"))
+    files_per_run = _files_per_run(feed, INCREMENTAL_RUNS)
+    while ledger.load(feed, files_per_run):
+        pass
+    return ledger.changes()
+
+
 def order_status_upsert(spark, sf_dir):
     feed = read_table(spark, sf_dir, "order_feed")
     store = incremental.LatestRowStore(spark, fresh_work_path(spark, "order-state"))
