@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.functions.dates import parse_date
@@ -154,14 +154,18 @@ def clean_orders_with_fences(feed: DataFrame, stage: bool = True,
             kept = stage_table(kept, "kept-orders")
         fences = iqr_fences(kept, "revenue", cache=not stage)
     flag = outlier_flag("revenue", fences) if flag_outliers else F.lit(None).cast("int")
-    cleaned = kept.withColumns({
+    return clean_kept_orders(kept, flag), fences
+
+
+def clean_kept_orders(kept: DataFrame, flag: Column) -> DataFrame:
+    """The column rules of ``clean_orders`` on deduplicated rows, ``flag`` being the outlier flag."""
+    return kept.withColumns({
         "discount": clip_range("discount", 0.0, 1.0),
         "shipping_city": F.coalesce(F.col("shipping_city"), F.lit(UNKNOWN)),
         "status": normalize_title("status"),
         "is_outlier": flag,
         "order_date": parse_date("order_date"),
-    })
-    return cleaned.select(*CLEAN_ORDER_COLUMNS), fences
+    }).select(*CLEAN_ORDER_COLUMNS)
 
 
 def clean_orders(feed: DataFrame, stage: bool = True, flag_outliers: bool = True) -> DataFrame:
@@ -172,10 +176,12 @@ def clean_orders(feed: DataFrame, stage: bool = True, flag_outliers: bool = True
 
 # Audit --------------------------------------------------------------------------------
 
-def cleaning_audit(customers: DataFrame, products: DataFrame, feed: DataFrame) -> DataFrame:
+def cleaning_audit(customers: DataFrame, products: DataFrame, feed: DataFrame,
+                   kept_orders: DataFrame | None = None, fences: Fences | None = None) -> DataFrame:
     """Counts documenting every cleaning step as (table_name, metric, value).
 
-    Each table costs one aggregation over its raw rows and one over its kept rows.
+    Each table costs one aggregation over its raw rows and one over its kept rows. A caller
+    that has deduplicated the feed already passes the stored rows and their fences.
     """
     spark = customers.sparkSession
     kept_c = dedup_customers(customers)
@@ -190,8 +196,8 @@ def cleaning_audit(customers: DataFrame, products: DataFrame, feed: DataFrame) -
         F.count_if(~valid_price()).alias("dropped"),
     ).first()
     o_in = feed.agg(F.count(F.lit(1))).first()[0]
-    kept_o = dedup_orders(feed)
-    fences = iqr_fences(kept_o, "revenue")
+    kept_o = kept_orders if kept_orders is not None else stage_table(dedup_orders(feed), "kept-orders")
+    fences = fences or iqr_fences(kept_o, "revenue", cache=False)
     o_stats = kept_o.agg(
         F.count(F.lit(1)).alias("rows_out"),
         F.count_if((F.col("discount") < 0) | (F.col("discount") > 1)).alias("clipped"),

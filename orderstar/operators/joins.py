@@ -5,7 +5,8 @@ A key is hot when it has more rows than an average shuffle partition, so at most
 bound. A hot key's rows on the large side are spread over several salts (by a hash of
 each row), and the few rows of that key on the other side are repeated once per salt,
 so the join's output is unchanged while the key's work is split over tasks. Keys that
-are not hot keep salt 0 on both sides.
+are not hot keep salt 0 on both sides. Missing keys match nothing but would meet in one
+task all the same, so they can be hot too.
 """
 
 from __future__ import annotations
@@ -25,14 +26,15 @@ def hot_keys(df: DataFrame, key: str, partitions: int) -> dict:
     if total == 0:
         return {}
     threshold = total / partitions
-    rows = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    rows = (df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
             .where(F.col("n") > threshold).collect())
     return {r[key]: min(partitions, math.ceil(r["n"] / threshold)) for r in rows}
 
 
 def _salt_counts(hot: dict, key_col: Column) -> Column:
-    pairs = [x for k, n in hot.items() for x in (F.lit(k), F.lit(int(n)))]
-    return F.coalesce(F.try_element_at(F.create_map(*pairs), key_col), F.lit(1))
+    pairs = [x for k, n in hot.items() if k is not None for x in (F.lit(k), F.lit(int(n)))]
+    known = F.coalesce(F.try_element_at(F.create_map(*pairs), key_col), F.lit(1)) if pairs else F.lit(1)
+    return F.when(key_col.isNull(), F.lit(hot.get(None, 1))).otherwise(known)
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, hot: dict, how: str = "left",

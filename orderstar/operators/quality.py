@@ -32,25 +32,14 @@ def quarantine_reason():
     return expr
 
 
-def split_valid(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid rows unchanged, quarantined rows with a ``reason``). Every input row lands
-    in exactly one of the two, repeats included."""
-    tagged = feed.withColumn("__reason", quarantine_reason())
-    valid = tagged.where(F.col("__reason").isNull()).drop("__reason")
-    quarantined = tagged.where(F.col("__reason").isNotNull()).withColumnRenamed("__reason", "reason")
-    return valid, quarantined
-
-
-def quarantine_invalid_orders(feed: DataFrame) -> DataFrame:
-    """Quarantined rows: batch_file, line_no, order_id, reason."""
-    return split_valid(feed)[1].select("batch_file", "line_no", "order_id", "reason")
-
-
-def write_split(feed: DataFrame, valid_path: str, quarantine_path: str) -> None:
-    """Write passing rows onward and quarantined rows apart (Parquet, replacing)."""
-    valid, quarantined = split_valid(feed)
-    valid.write.mode("overwrite").parquet(valid_path)
-    quarantined.write.mode("overwrite").parquet(quarantine_path)
+def write_split(feed: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write passing rows to ``path/passed=true`` and quarantined rows, with their reason, to
+    ``path/passed=false``, replacing earlier ones, in one pass over the feed. Returns both as
+    stored: (valid rows unchanged, quarantined rows with a ``reason``)."""
+    tagged = feed.withColumn("reason", quarantine_reason()).withColumn("passed", F.col("reason").isNull())
+    tagged.write.mode("overwrite").partitionBy("passed").parquet(path)
+    stored = feed.sparkSession.read.schema(tagged.schema).parquet(path)
+    return stored.where("passed").drop("reason", "passed"), stored.where("NOT passed").drop("passed")
 
 
 def duplicate_conflicts(feed: DataFrame) -> DataFrame:

@@ -90,14 +90,22 @@ def fact_orders(clean_orders: DataFrame, dim_customers_df: DataFrame | None,
     return with_financials(fact).select(*FACT_ORDER_COLUMNS)
 
 
+def _hot(orders: DataFrame, dimension: DataFrame | None, key: str) -> dict:
+    if dimension is None or broadcastable(dimension):
+        return {}
+    return hot_keys(orders, key, int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def hot_customers(orders: DataFrame, dim_customers_df: DataFrame | None) -> dict:
+    """Hot customer ids of ``orders``, as ``join_hot_keys`` finds them."""
+    return _hot(orders, dim_customers_df, "customer_id")
+
+
 def join_hot_keys(orders: DataFrame, dim_customers_df: DataFrame | None,
                   dim_products_df: DataFrame) -> tuple[dict, dict]:
     """Hot product and customer ids of ``orders`` for the fact's joins, looked up only
     for a dimension too large to broadcast (a broadcast join has no skew to fix)."""
-    partitions = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_p = {} if broadcastable(dim_products_df) else hot_keys(orders, "product_id", partitions)
-    hot_c = {} if dim_customers_df is None or broadcastable(dim_customers_df) else hot_keys(orders, "customer_id", partitions)
-    return hot_p, hot_c
+    return _hot(orders, dim_products_df, "product_id"), hot_customers(orders, dim_customers_df)
 
 
 def delivered(fact: DataFrame) -> DataFrame:

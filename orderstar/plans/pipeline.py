@@ -67,11 +67,15 @@ def ingest_all(raw: dict[str, DataFrame]) -> DataFrame:
 
 @dataclass
 class Cleaned:
+    """Clean tables with the statistics they were cleaned by. ``kept_orders`` are the order
+    rows left after deduplication, stored once."""
+
     customers: DataFrame
     products: DataFrame
     orders: DataFrame
     median_age: float | None = None
     fences: cleaning.Fences | None = None
+    kept_orders: DataFrame | None = None
 
     def tables(self) -> dict[str, DataFrame]:
         return {"customers": self.customers, "products": self.products, "orders": self.orders}
@@ -79,10 +83,27 @@ class Cleaned:
 
 def clean_all(raw: dict[str, DataFrame]) -> Cleaned:
     """Clean customers, products and orders; the raw frames are not modified."""
-    (customers, median), (orders, fences) = run_concurrently(
-        lambda: cleaning.clean_customers_with_median(raw["customers"]),
-        lambda: cleaning.clean_orders_with_fences(raw["orders"]))
-    return Cleaned(customers, cleaning.clean_products(raw["products"]), orders, median, fences)
+    def orders():
+        kept = files.stage_table(cleaning.dedup_orders(raw["orders"]), "kept-orders")
+        return kept, cleaning.iqr_fences(kept, cache=False)
+
+    (customers, median), (kept, fences) = run_concurrently(
+        lambda: cleaning.clean_customers_with_median(raw["customers"]), orders)
+    return Cleaned(customers, cleaning.clean_products(raw["products"]), cleaning.clean_kept_orders(kept, cleaning.outlier_flag("revenue", fences)),
+                   median, fences, kept)
+
+
+def store_clean(raw: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Clean the raw tables and store them as Parquet, with the counts of every cleaning step
+    beside them as ``cleaning_audit``. Returns rows in and out per table."""
+    spark = raw["customers"].sparkSession
+    cleaned = clean_all(raw)
+    write = lambda df, name: lambda: files.write_parquet(df, f"{out_dir}/{name}")
+    audit = lambda: files.write_parquet(cleaning.cleaning_audit(
+        raw["customers"], raw["products"], raw["orders"], cleaned.kept_orders, cleaned.fences), f"{out_dir}/cleaning_audit")
+    run_concurrently(audit, *(write(df, CLEAN_NAMES[kind]) for kind, df in cleaned.tables().items()))
+    stored = {kind: spark.read.parquet(f"{out_dir}/{CLEAN_NAMES[kind]}") for kind in KINDS}
+    return clean_counts(raw, Cleaned(**stored))
 
 
 def clean_counts(raw: dict[str, DataFrame], cleaned: Cleaned) -> DataFrame:
@@ -99,12 +120,15 @@ def clean_counts(raw: dict[str, DataFrame], cleaned: Cleaned) -> DataFrame:
 
 # Transform ------------------------------------------------------------------------------
 
-def transform_all(cleaned: Cleaned, as_of: dt.date | str | None = None) -> dict[str, DataFrame]:
-    """The two dimensions, the order fact and the six pre-aggregations."""
+def transform_all(cleaned: Cleaned, as_of: dt.date | str | None = None, stage_fact: bool = False) -> dict[str, DataFrame]:
+    """The two dimensions, the order fact and the six pre-aggregations. With ``stage_fact``
+    the fact is built once for all of them, otherwise anew for each that is used."""
     dc = star.dim_customers(cleaned.customers, resolve_as_of(as_of))
     dp = star.dim_products(cleaned.products)
     hot_p, hot_c = star.join_hot_keys(cleaned.orders, dc, dp)
     fact = star.fact_orders(cleaned.orders, dc, dp, hot_p, hot_c)
+    if stage_fact:
+        fact = files.stage_table(fact, "fact-orders")
     out = {"dim_customers": dc, "dim_products": dp, "fact_orders": fact}
     for name, build in aggregates.PRE_AGGREGATIONS.items():
         out[name] = build(fact, dc, dp)
@@ -174,6 +198,11 @@ def report_export(star_tables: dict[str, DataFrame], reports_dir: str,
     return result
 
 
+def read_reports(spark: SparkSession, reports_dir: str) -> dict[str, DataFrame]:
+    """The exported reports as text columns, by name."""
+    return {name: files.read_csv_strings(spark, f"{reports_dir}/{name}.csv") for name in REPORTS}
+
+
 def clean_csv_sink(cleaned: Cleaned | dict[str, DataFrame], out_dir: str) -> dict[str, int]:
     """Write the clean tables as CSV audit copies with headers, replacing earlier ones."""
     tables = cleaned.tables() if isinstance(cleaned, Cleaned) else cleaned
@@ -235,12 +264,13 @@ def refresh_star(raw: dict[str, DataFrame], out_dir: str,
 
 def run_full_refresh(raw: dict[str, DataFrame], out_dir: str,
                      as_of: dt.date | str | None = None) -> DataFrame:
-    """Store the clean tables and the star, check that the reports agree, export the ten
-    reports. Returns (output_name, row_count) per stored output and raises after the
-    reports when any report failed."""
+    """Store the clean tables and the star, export the ten reports, check that they agree.
+    Returns (output_name, row_count) per stored output. Every report is tried before the run
+    fails because one did, or because they disagree."""
     stored, counts = refresh_star(raw, out_dir, as_of)
-    assert_reconciled(report_reconciliation(stored["fact_orders"], stored["dim_customers"], stored["dim_products"]))
     exported = report_export(stored, f"{out_dir}/reports", fail_on_error=True)
+    assert_reconciled(report_reconciliation(*(stored[name] for name in ("fact_orders", "dim_customers", "dim_products")),
+                                            read_reports(exported.sparkSession, f"{out_dir}/reports")))
     counts |= {r["report"]: r["row_count"] for r in exported.collect()}
     order = [CLEAN_NAMES[k] for k in KINDS] + STAR_TABLES + list(REPORTS)
     return exported.sparkSession.createDataFrame([(n, counts[n]) for n in order], "output_name string, row_count bigint")

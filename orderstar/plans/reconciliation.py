@@ -22,22 +22,27 @@ def _sum_and_rows(df: DataFrame, column: str) -> tuple[float, int]:
     return float(row["s"]), int(row["n"])
 
 
-def report_reconciliation(fact: DataFrame, dim_customers_df: DataFrame,
-                          dim_products_df: DataFrame) -> DataFrame:
-    """One row per check: (check_name, expected, actual, ok)."""
+def report_reconciliation(fact: DataFrame, dim_customers_df: DataFrame, dim_products_df: DataFrame,
+                          exported: dict[str, DataFrame] | None = None) -> DataFrame:
+    """One row per check: (check_name, expected, actual, ok). Reports already exported are
+    checked as they were written; otherwise they are computed."""
     spark = fact.sparkSession
-    kpis = reports.report_total_kpis(fact).first()
+
+    def report(name: str) -> DataFrame:
+        return exported[name] if exported else reports.REPORTS[name](fact, dim_customers_df, dim_products_df)
+
+    kpis = report("01_total_kpis").first()
     total_revenue = float(kpis["total_revenue"] or 0.0)
     total_units = float(kpis["total_units"] or 0)
     fact_orders = float(fact.agg(F.count("order_id")).first()[0])
 
-    status_orders, _ = _sum_and_rows(reports.report_status_breakdown(fact), "orders")
-    category = reports.report_category_analysis(fact)
+    status_orders, _ = _sum_and_rows(report("07_status_breakdown"), "orders")
+    category = report("05_category_analysis")
     checks = [("status_orders", fact_orders, status_orders, 0)]
-    for name, df in [("monthly_revenue", reports.report_monthly_revenue(fact)),
+    for name, df in [("monthly_revenue", report("02_monthly_revenue")),
                      ("category_revenue", category),
-                     ("quarterly_revenue", reports.report_quarterly_growth(fact)),
-                     ("channel_revenue", reports.report_channel_performance(fact))]:
+                     ("quarterly_revenue", report("06_quarterly_growth")),
+                     ("channel_revenue", report("08_channel_performance"))]:
         col = "quarterly_revenue" if name == "quarterly_revenue" else "revenue"
         actual, n = _sum_and_rows(df, col)
         checks.append((name, total_revenue, actual, 0.01 * n))

@@ -24,7 +24,7 @@ from orderstar.schemas import DATE_PART_COLUMNS
 from orderstar.session import fresh_work_path, run_concurrently
 from orderstar.sources import landing
 from orderstar.sources.files import stage_table
-from orderstar.sources.tables import read_raw, read_table
+from orderstar.sources.tables import read_checked, read_raw, read_table
 from orderstar.streaming import orders as orders_stream
 
 
@@ -249,7 +249,7 @@ def clip_range(spark, sf_dir):
 
 
 def flag_iqr_outliers(spark, sf_dir):
-    kept = cleaning.dedup_orders(read_table(spark, sf_dir, "order_feed"))
+    kept = stage_table(cleaning.dedup_orders(read_table(spark, sf_dir, "order_feed")), "kept-orders")
     return cleaning.flag_iqr_outliers(kept, "revenue").select("order_id", "revenue", "is_outlier")
 
 
@@ -287,13 +287,15 @@ def date_parts(spark, sf_dir):
 
 def enrich_product(spark, sf_dir):
     dp = star.dim_products(_clean_products(spark, sf_dir))
-    return star.enrich_product(_clean_orders(spark, sf_dir, flag_outliers=False), dp).select(
+    hot_p, _ = star.join_hot_keys(read_table(spark, sf_dir, "order_feed"), None, dp)
+    return star.enrich_product(_clean_orders(spark, sf_dir, flag_outliers=False), dp, hot_p).select(
         "order_id", "product_id", "category", "price_tier")
 
 
 def enrich_segment(spark, sf_dir):
     dc = star.dim_customers(_clean_customers(spark, sf_dir, impute_age=False), _today())
-    return star.enrich_segment(_clean_orders(spark, sf_dir, flag_outliers=False), dc).select(
+    hot_c = star.hot_customers(read_table(spark, sf_dir, "order_feed"), dc)
+    return star.enrich_segment(_clean_orders(spark, sf_dir, flag_outliers=False), dc, hot_c).select(
         "order_id", "customer_id", "segment")
 
 
@@ -318,7 +320,7 @@ def null_profile(spark, sf_dir):
 
 
 def ingest_all(spark, sf_dir):
-    return pipeline.ingest_all(_raw(spark, sf_dir))
+    return pipeline.ingest_all(read_checked(spark, sf_dir))
 
 
 def schema_check(spark, sf_dir):
@@ -332,7 +334,8 @@ def csv_scan(spark, sf_dir):
 # Data quality -------------------------------------------------------------------------
 
 def quarantine_invalid_orders(spark, sf_dir):
-    return quality.quarantine_invalid_orders(read_table(spark, sf_dir, "order_feed"))
+    _, quarantined = quality.write_split(read_table(spark, sf_dir, "order_feed"), fresh_work_path(spark, "checked-orders"))
+    return quarantined.select("batch_file", "line_no", "order_id", "reason")
 
 
 def duplicate_conflicts(spark, sf_dir):
@@ -345,7 +348,7 @@ def late_arrivals(spark, sf_dir):
 
 def orphan_orders(spark, sf_dir):
     dc, dp = _dims(spark, sf_dir, _today(), impute_age=False)
-    return quality.orphan_orders(_clean_orders(spark, sf_dir, flag_outliers=False), dc, dp)
+    return quality.orphan_orders(stage_table(_clean_orders(spark, sf_dir, flag_outliers=False), "clean-orders"), dc, dp)
 
 
 def price_orders(spark, sf_dir):
@@ -427,14 +430,12 @@ def approx_revenue_quartiles(spark, sf_dir):
 # Pipeline stages ----------------------------------------------------------------------
 
 def clean_all(spark, sf_dir):
-    raw = _raw(spark, sf_dir)
-    cleaned = pipeline.clean_all(raw)
-    return pipeline.clean_counts(raw, cleaned)
+    return pipeline.store_clean(_raw(spark, sf_dir), fresh_work_path(spark, "clean"))
 
 
 def transform_all(spark, sf_dir):
     cleaned = pipeline.clean_all(_raw(spark, sf_dir))
-    return pipeline.row_counts(pipeline.transform_all(cleaned, _today()))
+    return pipeline.row_counts(pipeline.transform_all(cleaned, _today(), stage_fact=True))
 
 
 def warehouse_load(spark, sf_dir):
@@ -459,7 +460,7 @@ def clean_csv_sink(spark, sf_dir):
 
 
 def run_full_refresh(spark, sf_dir):
-    return pipeline.run_full_refresh(_raw(spark, sf_dir), fresh_work_path(spark, "full-refresh"), _today())
+    return pipeline.run_full_refresh(read_checked(spark, sf_dir), fresh_work_path(spark, "full-refresh"), _today())
 
 
 def audited_refresh(spark, sf_dir):

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from orderstar.schemas import MISSING_TOKENS
 from orderstar.session import fresh_work_path
+from orderstar.sources.landing import missing_to_null, typed
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -92,20 +92,18 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return int(obs.get["rows"])
 
 
-def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_strings(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read CSV files with a header, every column as text, columns bound by name."""
-    return spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "false").csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS).options(inferSchema=False, multiLine=multi_line).csv(path)
 
 
 def typed_by_name(df: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Map missing-value tokens to NULL and cast each known column by name; a known
-    column absent from the file becomes a typed NULL. Unknown columns pass through."""
+    """Map missing-value tokens to NULL and type each known column by name, as landing files
+    are; a known column absent from the file becomes a typed NULL. Unknown columns pass through."""
     cols = []
     for name, dtype in types.items():
         if name in df.columns:
-            v = F.col(name)
-            v = F.when(~v.isin(*MISSING_TOKENS), v)
-            cols.append((v.try_cast(dtype) if dtype != "string" else v).alias(name))
+            cols.append(typed(missing_to_null(F.col(name)), dtype).alias(name))
         else:
             cols.append(F.lit(None).cast(dtype).alias(name))
     extra = [F.col(c) for c in df.columns if c not in types]

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from orderstar.operators.joins import broadcastable, hot_keys, salted_join
 from orderstar.schemas import MISSING_TOKENS, ORDER_COLUMNS, ORDER_TYPES, REQUIRED_COLUMNS
 
-# A comma and a CSV field: a double-quoted text (inner quotes doubled) or anything up to
-# the next comma. The quantifiers give nothing back, so long fields need no stack.
-CSV_FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
+# A comma and a CSV field: double-quoted stretches (inner quotes doubled) and plain ones in any
+# order; a quote that nothing closes is plain. The quantifiers give nothing back, so long
+# stretches need no stack.
+CSV_FIELD_PATTERN = r',((?:"[^"]*+(?:""[^"]*+)*+"|[^",]++|")*+)'
 WHOLE_NUMBER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
 DECIMAL_PATTERN = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
 

@@ -202,11 +202,11 @@ def test_approx_revenue_quartiles_rank_error(spark, sf_mid):
 def test_quarantine_splits_every_row_once(spark, odd_dir):
     from orderstar.operators import quality
     feed = read_table(spark, odd_dir, "order_feed")
-    valid, bad = quality.split_valid(feed)
-    assert valid.count() + bad.count() == feed.count()
     out = _fresh("quarantine")
-    quality.write_split(feed, f"{out}/valid", f"{out}/quarantine")
-    assert spark.read.parquet(f"{out}/quarantine").count() == bad.count()
+    valid, bad = quality.write_split(feed, out)
+    assert valid.columns == feed.columns and bad.where("reason IS NULL").isEmpty() and not bad.isEmpty()
+    assert sorted(map(repr, valid.unionByName(bad.drop("reason")).collect())) == sorted(map(repr, feed.collect()))
+    assert spark.read.parquet(f"{out}/passed=true").count() == valid.count()
 
 
 def test_failing_landing_files_are_named(spark, sf_mid):
