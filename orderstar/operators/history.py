@@ -1,7 +1,8 @@
-"""What was known when: status periods of orders and restated monthly revenue.
+"""What was known when: status periods of orders, orders open at a purchase and restated
+monthly revenue.
 
-The order feed holds a new row whenever an order changes. Both results follow the rows in
-load order; repeated rows change nothing.
+The order feed holds a new row whenever an order changes. All results follow the rows in load
+order; repeated rows change nothing.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from orderstar.functions.money import cents_to_amount, to_cents
 from orderstar.functions.text import normalize_title
 from orderstar.operators.star import DELIVERED
 from orderstar.schemas import LOAD_ORDER
+from orderstar.sources.files import stage_table
 
 
 def _status_changes(rows: DataFrame, *keys: str) -> DataFrame:
@@ -37,6 +39,40 @@ def order_status_history(feed: DataFrame) -> DataFrame:
                           F.lead("ingested_at").over(periods).alias("valid_to"))
 
 
+OPEN_STATUSES = ["Pending", "Shipped"]
+
+
+def open_orders_at_purchase(feed: DataFrame) -> DataFrame:
+    """``order_id``, ``customer_id``, ``purchased_at``, ``open_orders`` and ``open_revenue``:
+    how many other orders the customer had open when placing each order, and their revenue.
+
+    Customer, revenue and moment of purchase are those of an order's first row; orders without
+    customer are left out. An order opens and closes with its status periods. Running totals
+    of these events give the open orders at every moment, first within each day of a customer,
+    then over the days before, so an account with very many orders is spread over tasks.
+    """
+    first = feed.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.min(F.struct(*LOAD_ORDER, "customer_id", "revenue")).alias("row"))
+    first = first.select("order_id", "row.customer_id", F.col("row.ingested_at").alias("purchased_at"), F.coalesce(to_cents("row.revenue"), F.lit(0)).alias("cents"))
+    # Periods without duration were over in the moment they began.
+    periods = order_status_history(feed).where("valid_to IS NULL OR valid_from < valid_to")
+    periods = periods.join(first.where("customer_id IS NOT NULL"), "order_id").withColumn("is_open", F.coalesce(F.col("status").isin(OPEN_STATUSES), F.lit(False)))
+
+    event = lambda at, n, order_id, own: F.struct(F.col(at).alias("at"), (n * F.col("is_open").cast("int")).alias("n"), order_id.alias("order_id"), own.alias("own"))
+    nothing, no_id = F.lit(0), F.lit(None).cast("string")
+    bought = F.when(F.col("valid_from") == F.col("purchased_at"), F.col("order_id"))
+    events = stage_table(periods.select("customer_id", "cents", F.inline(F.array(
+        event("valid_from", 1, bought, F.col("is_open").cast("int")), event("valid_to", -1, no_id, nothing)))).where("at IS NOT NULL"), "order-events")
+    events = events.withColumns({"day": F.to_date("at"), "change": F.col("n") * F.col("cents")})
+    so_far = Window.partitionBy("customer_id", "day").orderBy("at")
+    days_before = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy("customer_id", "day").agg(F.sum("n").alias("n"), F.sum("change").alias("change")).select(
+        "customer_id", "day", *(F.coalesce(F.sum(c).over(days_before), F.lit(0)).alias(f"{c}_before") for c in ("n", "change")))
+    totals = events.withColumns({c: F.sum(c).over(so_far) for c in ("n", "change")}).where("order_id IS NOT NULL").join(days, ["customer_id", "day"])
+    return totals.select(
+        "order_id", "customer_id", F.col("at").alias("purchased_at"), (F.col("n") + F.col("n_before") - F.col("own")).alias("open_orders"),
+        cents_to_amount(F.col("change") + F.col("change_before") - F.col("own") * F.col("cents")).alias("open_revenue"))
+
+
 def revenue_restatement(feed: DataFrame) -> DataFrame:
     """Delivered orders and revenue of each ``year_month`` as known at the end of each
     ``known_month`` in which rows arrived.

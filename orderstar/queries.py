@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from orderstar.functions import dates, rules, text
 from orderstar.operators import (
-    aggregates, cleaning, customers, defects, history, insights, profile, quality, reports, star,
+    aggregates, cleaning, customers, defects, history, insights, prices, profile, quality, reports,
+    sessions, star,
 )
 from orderstar.plans import (
     audited_refresh as audited, incremental, landing_refresh as landed, pipeline, reconciliation, revenue_ledger,
@@ -595,3 +596,15 @@ def order_status_history(spark, sf_dir):
 
 def revenue_restatement(spark, sf_dir):
     return history.revenue_restatement(read_table(spark, sf_dir, "order_feed"))
+
+
+def open_orders_at_purchase(spark, sf_dir):
+    return history.open_orders_at_purchase(read_table(spark, sf_dir, "order_feed"))
+
+
+def price_drift(spark, sf_dir):
+    return prices.price_drift(cleaning.dedup_orders(read_table(spark, sf_dir, "order_feed")))
+
+
+def event_sessions(spark, sf_dir):
+    return sessions.event_sessions(read_table(spark, sf_dir, "events"))

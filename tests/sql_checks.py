@@ -5,7 +5,7 @@ import os
 
 import duckdb
 
-RAW_TABLES = ["customers", "products", "order_feed", "landing_files"]
+RAW_TABLES = ["customers", "products", "order_feed", "landing_files", "events"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
