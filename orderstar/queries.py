@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderstar.functions import dates, rules, text
 from orderstar.operators import (
-    aggregates, cleaning, customers, defects, history, insights, prices, profile, quality, reports,
+    aggregates, anomalies, buyers, cleaning, customers, defects, history, insights, prices, profile, quality, reports,
     sessions, star,
 )
 from orderstar.plans import (
@@ -608,3 +608,14 @@ def price_drift(spark, sf_dir):
 
 def event_sessions(spark, sf_dir):
     return sessions.event_sessions(read_table(spark, sf_dir, "events"))
+
+
+def buyers_any_period(spark, sf_dir):
+    path = fresh_work_path(spark, "monthly-buyers")
+    buyers.add_summaries(_clean_orders(spark, sf_dir, flag_outliers=False), path)
+    return buyers.buyers_any_period(buyers.read_summaries(spark, path))
+
+
+def daily_revenue_anomalies(spark, sf_dir):
+    fact, _, _ = _star(spark, sf_dir)
+    return anomalies.daily_revenue_anomalies(fact)
