@@ -23,9 +23,17 @@ MAX_SYMBOL_PERCENT = 5      # of a line's characters
 MAX_SHOUT_PERCENT = 5       # of a line's characters, counting doubled ! and ?
 MENU_ITEM_CHARS = 25        # a shorter line must end like a sentence
 SENTENCE_END = "[.!?:;,…。！？\"'”’»)\\]]\\s*$"
-BOILERPLATE = ("(?i)\\b(?:all rights reserved|cookie (?:policy|settings)|accept (?:all )?cookies"
-               "|enable javascript|privacy policy|terms of (?:use|service)|skip to (?:main )?content"
-               "|click here|sign up for our newsletter|share (?:this )?on (?:facebook|twitter))\\b")
+# Standard notices and controls of web pages in English, German, French and Spanish.
+BOILERPLATE = "(?iu)\\b(?:" + "|".join([
+    "all rights reserved", "cookie (?:policy|settings)", "accept (?:all )?cookies", "enable javascript", "privacy policy",
+    "terms of (?:use|service)", "skip to (?:main )?content", "click here", "sign up for our newsletter",
+    "share (?:this )?on (?:facebook|twitter)",
+    "alle rechte vorbehalten", "cookie-einstellungen", "alle cookies akzeptieren", "datenschutzerklärung",
+    "nutzungsbedingungen", "zum inhalt springen", "hier klicken", "newsletter abonnieren",
+    "tous droits réservés", "accepter (?:tous )?les cookies", "politique de confidentialité", "conditions d['’]utilisation",
+    "aller au contenu", "cliquez ici", "inscrivez-vous à notre newsletter",
+    "todos los derechos reservados", "aceptar (?:todas )?las cookies", "política de (?:privacidad|cookies)", "términos de uso",
+    "saltar al contenido", "haga clic aquí", "suscríbase a nuestro boletín"]) + ")"
 
 
 def _n_chars_of(text: Column, chars: str) -> Column:
@@ -75,7 +83,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     word_list, lines = words(text), F.split(text, "\n")
-    with_word = F.filter(lines, lambda line: ~line.rlike(f"^(?:{WORD_BREAK})?$"))
+    with_word = F.filter(lines, lambda line: ~line.rlike(f"^(?:{WORD_BREAK})?\\z"))
     of_words = let(word_list, lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"), F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
         repeated_words(w).alias("n_repeat_words")))

@@ -21,7 +21,7 @@ def measures(text):
 @pytest.fixture(scope="module")
 def cases():
     return [None, "", "one two", "a b c a b c", "a a a a a", "x y z x y z x y\nx y z\n\nx y z\n \n", PROSE * 3, MENU * 9,
-            "a\x0bb\x0cc d  e", "#*$%&|<>", "w " * 5000, "a b c d a b c q b c d"]
+            "a\x0bb\x0cc d  e", "#*$%&|<>", "w " * 5000, "a b c d a b c q b c d", "\u2028\n\u2028\n\x85\n\x85\n\r\n\r"]
 
 
 def test_measures_match_plain_python(spark, cases):
@@ -44,6 +44,13 @@ def test_lines_go_before_documents(spark):
     assert [tuple(r) for r in q.clean_documents(docs).collect()] == [(1, story)]
 
 
+@pytest.mark.parametrize("notice", ["© 2024 Example. All rights reserved.", "© 2024 Beispiel. Alle Rechte vorbehalten.",
+                                    "© 2024 Exemple. TOUS DROITS RÉSERVÉS.", "© 2024 Ejemplo. Todos los derechos reservados."])
+def test_notices_go_in_every_language(spark, notice):
+    lines = spark.createDataFrame([(notice,), ("The rights of all were reserved for those who came later.",)], "line string")
+    assert [r[0] for r in lines.select(q.line_passes(F.col("line"))).collect()] == [False, True]
+
+
 def test_labelled_documents(spark, sf_mid):
     docs, labels = (spark.read.parquet(f"{sf_mid}/{t}.parquet") for t in ("documents", "labels"))
     judged = q.judge_documents(docs).select("doc.doc_id", "kept").join(labels, "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
