@@ -81,16 +81,14 @@ def _archive(date: str):
                 break
         if not sample:
             return
-        options = {}
         try:
             dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, [r[:1 << 17] for r in sample], k=200, d=8)
-            dictionary.precompute_compress(level=3)
-            options = {"dict_data": dictionary}
-            raw = dictionary.as_bytes()
-            yield batch_of([struct.pack("<II", DICTIONARY_MAGIC, len(raw)) + raw])
-        except zstandard.ZstdError:
-            pass  # too few records to learn from: the archive goes without a dictionary
-        compressor = zstandard.ZstdCompressor(level=3, **options)
+        except zstandard.ZstdError:  # too few records to learn from, so they are the dictionary themselves
+            dictionary = zstandard.ZstdCompressionDict(b"".join(sample)[-DICTIONARY_BYTES:], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(level=3)
+        raw = dictionary.as_bytes()
+        yield batch_of([struct.pack("<II", DICTIONARY_MAGIC, len(raw)) + raw])
+        compressor = zstandard.ZstdCompressor(level=3, dict_data=dictionary)
         frames, size = [], 0
         for part in (sample, records):
             for record in part:

@@ -1,9 +1,8 @@
 import glob
 import hashlib
+import struct
 import tempfile
 
-import zstandard
-
 from orderstar.llm import warc
 
 PAGES = "page_id long, url string, html string, digest string"
@@ -39,8 +38,14 @@ def test_few_records_and_repeats(spark):
     folder, found = archived(spark, [row, row], 1)
     assert [r.record_type for r in found.values()] == ["response"]  # both rows are the smallest id
     assert warc.read_archives(spark, folder).count() == 2
-    raw = open(glob.glob(folder + "/part-*")[0], "rb").read()
-    assert zstandard.ZstdDecompressor().stream_reader(raw, read_across_frames=True).read(8) == b"WARC/1.1"
+    magic, length = struct.unpack("<II", open(glob.glob(folder + "/part-*")[0], "rb").read(8))
+    assert magic == warc.DICTIONARY_MAGIC and length > 100
+
+
+def test_very_long_page(spark):
+    page = "".join(f"<p>{n * 7919}</p>" for n in range(400_000))
+    _, found = archived(spark, [(1, "u", page, ""), (2, "v", page, "")], 1)
+    assert found[1, "u"].payload == page.encode() and found[2, "v"].refers_to == 1
 
 
 def test_empty_table(spark):
