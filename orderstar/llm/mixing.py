@@ -15,6 +15,7 @@ from orderstar.operators.joins import broadcastable
 from orderstar.sources.files import stage_table
 
 FLATTENING = 0.7
+LARGEST_RATE = 1_000           # copies of more than this are drawn in several parts
 
 
 def repetition_rates(docs: DataFrame, weights: DataFrame | None = None, flattening: float = FLATTENING,
@@ -61,13 +62,18 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, flattening: f
     broadcast if Spark measures them small enough; otherwise the join splits large sources.
     """
     rates = stage_table(repetition_rates(docs, weights, flattening, epochs)
-                        .select(F.col("source").alias("rated"), poisson_steps(F.col("rate")).alias("steps")), "source-rates")
+                        .withColumn("parts", F.ceil(F.col("rate") / LARGEST_RATE).cast("int"))
+                        .select(F.col("source").alias("rated"), "parts", poisson_steps(F.col("rate") / F.col("parts")).alias("steps")), "source-rates")
     rows = docs.select(F.struct("*").alias("doc"))
     joined = rows.join(F.broadcast(rates) if broadcastable(rates) else rates, F.col("doc.source").eqNullSafe(F.col("rated")))
     draw = F.xxhash64(F.lit(seed), F.col("doc.doc_id"), F.col("doc.text"))
-    uniform = F.shiftrightunsigned(draw, 11) / F.lit(float(1 << 53))
-    drawn = joined.select("doc", uniform.alias("u"), "steps", draw.alias("draw"))
-    copies = drawn.select("doc", "draw", F.size(F.filter("steps", lambda step: step <= F.col("u"))).alias("n")).where("n > 0")
+    uniform = lambda draw: F.shiftrightunsigned(draw, 11) / F.lit(float(1 << 53))
+    drawn = joined.select("doc", uniform(draw).alias("u"), "steps", "parts", draw.alias("draw"))
+    passed = lambda u: F.size(F.filter("steps", lambda step: step <= u))
+    # The sum of Poisson distributed numbers is one, too.
+    further = F.transform(F.sequence(F.lit(2), F.col("parts")), lambda part: uniform(F.xxhash64(F.col("draw"), part)))
+    further = F.aggregate(further, F.lit(0), lambda n, u: n + passed(u))
+    copies = drawn.select("doc", "draw", (passed(F.col("u")) + F.when(F.col("parts") > 1, further).otherwise(0)).alias("n")).where("n > 0")
     each = copies.select("doc", "draw", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("copy"))
     order = F.xxhash64(F.lit("order"), F.col("draw"), F.col("copy"))
     return each.select("doc", "copy", order.alias("order")).repartition("order").sortWithinPartitions("order").drop("order")

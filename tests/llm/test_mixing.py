@@ -29,6 +29,14 @@ def test_sources_reach_their_weights(spark):
     assert table(mixed) == table(mixing.mix_sources(docs.repartition(7), weights).select("doc.*", "copy"))
 
 
+def test_a_tiny_source_with_a_large_weight(spark):
+    """Each of 20 documents is repeated about 100,000 times."""
+    docs = spark.range(20).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"), F.lit("small").alias("source"))
+    counts = [r["count"] for r in mixing.mix_sources(docs, epochs=1e5).groupBy("doc.doc_id").count().collect()]
+    assert len(set(counts)) > 10 and all(abs(n - 1e5) < 5 * math.sqrt(1e5) for n in counts)
+    assert 0.3 < np.var(counts) / 1e5 < 2.5
+
+
 def test_odd_documents(spark):
     docs = odd_documents(spark)
     mixed = mixing.mix_sources(docs, epochs=20.0)
