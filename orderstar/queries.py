@@ -26,7 +26,7 @@ from orderstar.session import fresh_work_path, run_concurrently
 from orderstar.sources import landing
 from orderstar.sources.files import stage_table
 from orderstar.sources.tables import read_checked, read_raw, read_table
-from orderstar.streaming import orders as orders_stream
+from orderstar.streaming import daily_revenue, orders as orders_stream
 
 
 def _raw(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
@@ -558,6 +558,27 @@ def stream_status_breakdown(spark, sf_dir):
     return orders_stream.status_breakdown(_run_order_stream(spark, sf_dir))
 
 
+# The feed arrives in this many waves, each read from where the last one ended.
+STREAM_WAVES = 4
+
+
+def stream_windowed_revenue(spark, sf_dir):
+    feed = read_table(spark, sf_dir, "order_feed")
+    base = fresh_work_path(spark, "daily-revenue")
+    day = F.unix_date(F.to_date("ingested_at"))
+    cuts = feed.agg(F.percentile_approx(day, [n / STREAM_WAVES for n in range(1, STREAM_WAVES)])).first()[0] or []
+    wave = sum((F.when(day > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    for n in range(len(cuts) + 2):
+        if n <= len(cuts):
+            orders_stream.write_drop_files(feed.where(wave == n), f"{base}/source")
+        else:
+            daily_revenue.write_end_of_stream(spark, f"{base}/source")
+        stream = orders_stream.feed_stream(spark, f"{base}/source")
+        daily_revenue.start_daily_revenue(stream, f"{base}/days", f"{base}/days-checkpoint").awaitTermination()
+    daily_revenue.start_set_aside(stream, f"{base}/set-aside", f"{base}/set-aside-checkpoint").awaitTermination()
+    return daily_revenue.read_daily_revenue(spark, f"{base}/days")
+
+
 # Further analytics ----------------------------------------------------------------------
 
 def revenue_by_shipping_city(spark, sf_dir):

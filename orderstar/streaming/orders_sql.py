@@ -29,3 +29,11 @@ SELECT {title_sql(strip_sql('status'))} AS status, count(*) AS orders,
        CAST(sum(CAST(round(revenue * 100) AS BIGINT)) AS DOUBLE) / 100 AS revenue
 FROM l GROUP BY 1
 """
+
+STREAM_WINDOWED_REVENUE_SQL = f"""
+WITH r AS (SELECT *, {date_sql('order_date')} AS day FROM order_feed WHERE order_id IS NOT NULL),
+k AS (SELECT * FROM r WHERE datediff('day', day, CAST(ingested_at AS DATE)) <= 7
+      QUALIFY row_number() OVER (PARTITION BY order_id, day ORDER BY ingested_at DESC, batch_file DESC, line_no DESC) = 1)
+SELECT day AS order_date, count(*) AS orders, CAST(sum(CAST(round(revenue * 100) AS BIGINT)) AS BIGINT) / 100 AS revenue
+FROM k WHERE {title_sql(strip_sql('status'))} = 'Delivered' GROUP BY day
+"""

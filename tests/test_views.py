@@ -4,8 +4,10 @@ streams against their reference SQL."""
 import pytest
 
 from orderstar import queries as q
-from orderstar.operators import customers_sql as C, history_sql as H, insights_sql as I, profile_sql as P, quality_sql as Q
-from orderstar.plans import pipeline_sql as PL
+from orderstar.operators import (
+    anomalies_sql as A, customers_sql as C, history_sql as H, insights_sql as I, prices_sql as PR, profile_sql as P, quality_sql as Q, sessions_sql as SE,
+)
+from orderstar.plans import pipeline_sql as PL, revenue_ledger_sql as RL
 from orderstar.sources import landing_sql as L
 from orderstar.streaming import orders_sql as S
 
@@ -45,6 +47,10 @@ ODD_CASES = [
     ("next_purchase", C.NEXT_PURCHASE_SQL),
     ("order_status_history", H.ORDER_STATUS_HISTORY_SQL),
     ("revenue_restatement", H.REVENUE_RESTATEMENT_SQL),
+    ("open_orders_at_purchase", H.OPEN_ORDERS_AT_PURCHASE_SQL),
+    ("price_drift", PR.PRICE_DRIFT_SQL),
+    ("event_sessions", SE.EVENT_SESSIONS_SQL),
+    ("daily_revenue_anomalies", A.DAILY_REVENUE_ANOMALIES_SQL),
 ]
 
 WRITE_CASES = [
@@ -56,9 +62,11 @@ WRITE_CASES = [
     ("landing_refresh", L.LANDING_REFRESH_SQL),
     ("incremental_order_load", PL.INCREMENTAL_ORDER_LOAD_SQL),
     ("order_status_upsert", PL.ORDER_STATUS_UPSERT_SQL),
+    ("monthly_revenue_delta", RL.MONTHLY_REVENUE_DELTA_SQL),
     ("stream_order_dedup", S.STREAM_ORDER_DEDUP_SQL),
     ("stream_monthly_revenue", S.STREAM_MONTHLY_REVENUE_SQL),
     ("stream_status_breakdown", S.STREAM_STATUS_BREAKDOWN_SQL),
+    ("stream_windowed_revenue", S.STREAM_WINDOWED_REVENUE_SQL),
 ]
 
 
