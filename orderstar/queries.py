@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderstar.functions import dates, rules, text
 from orderstar.operators import (
-    aggregates, anomalies, buyers, cleaning, customers, defects, history, insights, prices, profile, quality, reports,
+    aggregates, anomalies, buyers, cleaning, customers, defects, forecast, history, insights, prices, profile, quality, reports,
     sessions, star,
 )
 from orderstar.plans import (
@@ -640,3 +640,8 @@ def buyers_any_period(spark, sf_dir):
 def daily_revenue_anomalies(spark, sf_dir):
     fact, _, _ = _star(spark, sf_dir)
     return anomalies.daily_revenue_anomalies(fact)
+
+
+def demand_forecast(spark, sf_dir):
+    orders = stage_table(_clean_orders(spark, sf_dir, flag_outliers=False), "clean-orders")
+    return forecast.store_forecast(orders, fresh_work_path(spark, "demand-forecast"))

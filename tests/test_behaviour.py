@@ -3,7 +3,8 @@ up for the tests."""
 
 import datetime as dt
 
-from orderstar.operators import anomalies, buyers, history, prices, sessions
+from orderstar import queries
+from orderstar.operators import anomalies, buyers, forecast, history, prices, sessions
 from orderstar.plans.incremental import FEED_SCHEMA
 from orderstar.streaming import daily_revenue, orders as orders_stream
 
@@ -96,3 +97,24 @@ def test_days_close_once_after_their_waiting_time(spark, tmp_path):
     assert arrive() == closed + [(dt.date(2024, 7, 30), 1, 1.0)]
     found = spark.read.parquet(aside).select("order_id", "reason")
     assert rows(found) == [("O4", "bad order_date"), ("O5", "late"), (None, "missing order_id")]
+
+
+def test_forecast_of_a_seasonal_product(spark):
+    """4 units a month and 8 in December, with a bulk order; another product was sold once, long ago."""
+    months = [dt.date(2021 + n // 12, n % 12 + 1, 1) for n in range(35)]
+    units = [("P1", m, 400 if m == dt.date(2023, 5, 1) else 8 if m.month == 12 else 4) for m in months] + [("P2", dt.date(2020, 1, 1), 9)]
+    later = [("P1", dt.date(2023, 12, 1), 10), ("P1", dt.date(2024, 1, 1), 500), ("P3", dt.date(2024, 1, 1), 1)]
+    table = spark.createDataFrame(units + later, "product_id string, month date, units bigint")
+    found = forecast.demand_forecast(table, "2023-12")
+    assert [(p, m, round(u, 9)) for p, m, u in rows(found)] == [
+        ("P1", "2023-12", 8.0), ("P1", "2024-01", 4.0), ("P1", "2024-02", 4.0), ("P2", "2023-12", 0.0), ("P2", "2024-01", 0.0), ("P2", "2024-02", 0.0)]
+    assert rows(found) == rows(forecast.demand_forecast(spark.createDataFrame(units, table.schema), "2023-12"))
+    assert [round(x, 9) for x in rows(forecast.forecast_errors(found, table))[0]] == [502.0, 502.0]
+    assert forecast.demand_forecast(table.where("false"), "2023-12").isEmpty()
+
+
+def test_forecast_beats_last_year(spark, sf_mid):
+    found = queries.demand_forecast(spark, sf_mid)
+    units = forecast.monthly_units(queries.clean_orders(spark, sf_mid))
+    errors = forecast.forecast_errors(found, units).first()
+    assert errors.forecast_error <= 0.9 * errors.last_year_error
