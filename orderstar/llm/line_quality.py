@@ -24,7 +24,7 @@ MAX_SHOUT_PERCENT = 5       # of a line's characters, counting doubled ! and ?
 MENU_ITEM_CHARS = 25        # a shorter line must end like a sentence
 SENTENCE_END = "[.!?:;,…。！？\"'”’»)\\]]\\s*$"
 # Standard notices and controls of web pages in English, German, French and Spanish.
-BOILERPLATE = "(?iu)\\b(?:" + "|".join([
+NOTICES = [
     "all rights reserved", "cookie (?:policy|settings)", "accept (?:all )?cookies", "enable javascript", "privacy policy",
     "terms of (?:use|service)", "skip to (?:main )?content", "click here", "sign up for our newsletter",
     "share (?:this )?on (?:facebook|twitter)",
@@ -33,7 +33,10 @@ BOILERPLATE = "(?iu)\\b(?:" + "|".join([
     "tous droits réservés", "accepter (?:tous )?les cookies", "politique de confidentialité", "conditions d['’]utilisation",
     "aller au contenu", "cliquez ici", "inscrivez-vous à notre newsletter",
     "todos los derechos reservados", "aceptar (?:todas )?las cookies", "política de (?:privacidad|cookies)", "términos de uso",
-    "saltar al contenido", "haga clic aquí", "suscríbase a nuestro boletín"]) + ")"
+    "saltar al contenido", "haga clic aquí", "suscríbase a nuestro boletín"]
+# Most words begin with none of the notices' first letters, which is quickly seen.
+_FIRST = "".join(sorted({notice[0] for notice in NOTICES}))
+BOILERPLATE = f"\\b(?=[{_FIRST}{_FIRST.upper()}])(?iu:{'|'.join(NOTICES)})"
 
 
 def _n_chars_of(text: Column, chars: str) -> Column:
