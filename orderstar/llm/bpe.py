@@ -69,6 +69,14 @@ def encode(encoding, text: str) -> list[int]:
     return ids
 
 
+def _encoded(encoding, text: str | None, id_type: str = "<u4") -> bytes:
+    return np.array(encode(encoding, text or ""), id_type).tobytes()
+
+
+def _decoded(encoding, ids: bytes) -> bytes:
+    return encoding.decode_bytes(np.frombuffer(ids, "<u4").tolist())
+
+
 def token_ids(text: Column, path: str | None = None, id_type: str = "<u4") -> Column:
     """Binary column with the token ids of ``text``; a NULL text has none, like ''.
 
@@ -79,8 +87,7 @@ def token_ids(text: Column, path: str | None = None, id_type: str = "<u4") -> Co
     def ids_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = load_encoding(path or rank_file())
         for texts in batches:
-            yield pd.Series([np.array(encode(encoding, t or ""), id_type).tobytes() for t in texts],
-                            dtype=object)
+            yield pd.Series([_encoded(encoding, t, id_type) for t in texts], dtype=object)
     # Spark would otherwise encode again wherever the column is used.
     return ids_of.asNondeterministic()(text)
 
@@ -91,16 +98,29 @@ def decoded_bytes(ids: Column, path: str | None = None) -> Column:
     def bytes_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = load_encoding(path or rank_file())
         for rows in batches:
-            yield pd.Series([None if r is None else encoding.decode_bytes(np.frombuffer(r, "<u4").tolist())
-                             for r in rows], dtype=object)
+            yield pd.Series([None if r is None else _decoded(encoding, r) for r in rows], dtype=object)
     return bytes_of.asNondeterministic()(ids)
 
 
+def round_trip(text: Column, path: str | None = None) -> Column:
+    """Struct of the token ids of ``text`` and the bytes ``decoded`` from them.
+
+    One Python worker does both. ``decoded_bytes`` on top of ``token_ids`` would start two
+    per task, each with its own copy of the encoding.
+    """
+    @F.pandas_udf("ids binary, decoded binary")
+    def ids_and_bytes_of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoding = load_encoding(path or rank_file())
+        for texts in batches:
+            ids = [_encoded(encoding, t) for t in texts]
+            yield pd.DataFrame({"ids": ids, "decoded": [_decoded(encoding, i) for i in ids]}, dtype=object)
+    return ids_and_bytes_of.asNondeterministic()(text)
+
+
 def encode_and_decode(docs: DataFrame, path: str | None = None) -> DataFrame:
     """``doc_id``, ``ids`` and ``decoded`` of every document.
 
     One row per input row, repeated rows included; other columns are left out. NULL and
     empty texts have empty ids.
     """
-    ids = docs.select("doc_id", token_ids(F.col("text"), path).alias("ids"))
-    return ids.select("doc_id", "ids", decoded_bytes(F.col("ids"), path).alias("decoded"))
+    return docs.select("doc_id", round_trip(F.col("text"), path).alias("tokens")).select("doc_id", "tokens.*")

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from helpers import PROSE, odd_documents
+from helpers import PROSE, odd_documents, table
 from orderstar.llm import bpe
 
 encoding = bpe.load_encoding(bpe.rank_file())
@@ -20,6 +20,12 @@ def test_odd_documents_round_trip(spark):
         assert np.frombuffer(r.ids, "<u4").tolist() == encoding.encode_ordinary(bytes(r.decoded).decode())
 
 
+def test_encoding_and_decoding_apart(spark):
+    docs = odd_documents(spark)
+    apart = docs.select("doc_id", bpe.token_ids(F.col("text")).alias("ids")).select("doc_id", "ids", bpe.decoded_bytes(F.col("ids")))
+    assert table(apart) == table(bpe.encode_and_decode(docs))
+
+
 def test_empty_table(spark):
     assert bpe.encode_and_decode(odd_documents(spark).where("false")).count() == 0
 
@@ -52,4 +58,4 @@ def test_long_texts(spark):
 def test_ids_are_computed_once(spark):
     frame = bpe.encode_and_decode(odd_documents(spark)).select(F.sha2("ids", 256), F.sha2("decoded", 256), F.length("ids"))
     plan = frame._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("ids_of(") == 1 and os.environ["TOKENIZER_DIR"]
+    assert plan.count("ids_and_bytes_of(") == 1 and os.environ["TOKENIZER_DIR"]
