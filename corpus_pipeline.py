@@ -40,9 +40,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document (binary, four bytes each) and whether they decode to
     its text."""
-    tokens = docs.select("doc_id", "source", F.coalesce("text", F.lit("")).cast("binary").alias("bytes"), bpe.token_ids(F.col("text")).alias("ids"))
-    return tokens.select("doc_id", "source", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                         (bpe.decoded_bytes(F.col("ids")) == F.col("bytes")).alias("round_trip"))
+    tokens = docs.select("doc_id", "source", F.coalesce("text", F.lit("")).cast("binary").alias("bytes"), bpe.round_trip(F.col("text")).alias("tokens"))
+    return tokens.select("doc_id", "source", "tokens.ids", (F.octet_length("tokens.ids") / 4).cast("long").alias("n_tokens"),
+                         (F.col("tokens.decoded") == F.col("bytes")).alias("round_trip"))
 
 
 STAGES = [
