@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from orderstar.functions import dates, rules, text
 from orderstar.operators import (
-    aggregates, anomalies, buyers, cleaning, customers, defects, forecast, history, insights, prices, profile, quality, reports,
-    sessions, star,
+    aggregates, anomalies, buyers, cleaning, customers, defects, event_fields, forecast, history, insights, prices, profile, quality,
+    reports, sessions, star,
 )
 from orderstar.plans import (
     audited_refresh as audited, incremental, landing_refresh as landed, pipeline, reconciliation, revenue_ledger,
@@ -631,6 +631,10 @@ def event_sessions(spark, sf_dir):
     return sessions.event_sessions(read_table(spark, sf_dir, "events"))
 
 
+def event_properties(spark, sf_dir):
+    return event_fields.store_typed_events(read_table(spark, sf_dir, "events"), fresh_work_path(spark, "typed-events"))
+
+
 def buyers_any_period(spark, sf_dir):
     path = fresh_work_path(spark, "monthly-buyers")
     buyers.add_summaries(_clean_orders(spark, sf_dir, flag_outliers=False), path)
