@@ -10,13 +10,13 @@ midway) leaves the same outputs.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstar.functions.dates import resolve_as_of
-from orderstar.operators import aggregates, cleaning, profile, star
+from orderstar.operators import aggregates, cleaning, erasure, profile, star
 from orderstar.operators.changes import table_changes
 from orderstar.operators.reports import REPORTS
 from orderstar.plans.reconciliation import assert_reconciled, report_reconciliation
@@ -37,6 +37,8 @@ CLEAN_COLUMNS = {"customers": CLEAN_CUSTOMER_COLUMNS, "products": CLEAN_PRODUCT_
                  "orders": CLEAN_ORDER_COLUMNS}
 # The fact is stored partitioned by order year, so year filters prune files.
 FACT_PARTITION = ["order_year"]
+# The list of customers whose personal data must not be stored again.
+ERASED = "erased_customers"
 
 
 class ReportFailure(RuntimeError):
@@ -106,6 +108,21 @@ def store_clean(raw: dict[str, DataFrame], out_dir: str) -> DataFrame:
     return clean_counts(raw, Cleaned(**stored))
 
 
+def erased_customers(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """``customer_id`` and ``erased_on`` of customers erased from ``out_dir``, None if there
+    is no such list."""
+    path = f"{out_dir}/{ERASED}"
+    return spark.read.schema("customer_id string, erased_on date").parquet(path) if files.path_exists(spark, path) else None
+
+
+def without_erased(cleaned: Cleaned, erased: DataFrame | None) -> Cleaned:
+    """The clean tables without personal data of ``erased`` customers."""
+    if erased is None:
+        return cleaned
+    return replace(cleaned, customers=erasure.erase_customers(cleaned.customers, erased).drop("erased"),
+                   orders=erasure.erase_orders(cleaned.orders, erased))
+
+
 def clean_counts(raw: dict[str, DataFrame], cleaned: Cleaned) -> DataFrame:
     """Rows in and out per table. The raw counts and clean counts are single
     aggregations each."""
@@ -239,10 +256,11 @@ CLEAN_TYPES = {
 def refresh_star(raw: dict[str, DataFrame], out_dir: str,
                  as_of: dt.date | str | None = None) -> tuple[dict[str, DataFrame], dict[str, int]]:
     """Validate and clean the raw tables, store the clean tables and their CSV copies, build
-    and store the star. Returns the stored star and the row count of each stored output."""
+    and store the star. Customers erased from ``out_dir`` stay erased. Returns the stored star
+    and the row count of each stored output."""
     spark = raw["customers"].sparkSession
     validate(raw)
-    cleaned = clean_all(raw)
+    cleaned = without_erased(clean_all(raw), erased_customers(spark, out_dir))
 
     # Stage the clean tables once; everything downstream reads the stored copy.
     def stage(kind):

@@ -19,7 +19,7 @@ from orderstar.operators import (
     reports, sessions, star,
 )
 from orderstar.plans import (
-    audited_refresh as audited, incremental, landing_refresh as landed, pipeline, reconciliation, revenue_ledger,
+    audited_refresh as audited, customer_erasure as customer_erasures, incremental, landing_refresh as landed, pipeline, reconciliation, revenue_ledger,
 )
 from orderstar.schemas import DATE_PART_COLUMNS
 from orderstar.session import fresh_work_path, run_concurrently
@@ -468,6 +468,10 @@ def audited_refresh(spark, sf_dir):
     return audited.audited_refresh(_raw(spark, sf_dir), fresh_work_path(spark, "audited-refresh"), _today())
 
 
+def customer_erasure(spark, sf_dir):
+    return customer_erasures.erase_inactive_customers(_raw(spark, sf_dir), fresh_work_path(spark, "erasure"), run_date=_today())
+
+
 def landing_refresh(spark, sf_dir):
     return landed.landing_refresh(read_table(spark, sf_dir, "landing_files"), fresh_work_path(spark, "landing-refresh"), _today())
 

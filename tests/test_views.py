@@ -7,7 +7,7 @@ from orderstar import queries as q
 from orderstar.operators import (
     anomalies_sql as A, customers_sql as C, history_sql as H, insights_sql as I, prices_sql as PR, profile_sql as P, quality_sql as Q, sessions_sql as SE,
 )
-from orderstar.plans import pipeline_sql as PL, revenue_ledger_sql as RL
+from orderstar.plans import customer_erasure_sql as CE, pipeline_sql as PL, revenue_ledger_sql as RL
 from orderstar.sources import landing_sql as L
 from orderstar.streaming import orders_sql as S
 
@@ -59,6 +59,7 @@ WRITE_CASES = [
     ("report_export", PL.REPORT_EXPORT_SQL),
     ("run_full_refresh", PL.RUN_FULL_REFRESH_SQL),
     ("audited_refresh", PL.AUDITED_REFRESH_SQL),
+    ("customer_erasure", CE.CUSTOMER_ERASURE_SQL),
     ("landing_refresh", L.LANDING_REFRESH_SQL),
     ("incremental_order_load", PL.INCREMENTAL_ORDER_LOAD_SQL),
     ("order_status_upsert", PL.ORDER_STATUS_UPSERT_SQL),
