@@ -53,10 +53,11 @@ def audited_refresh(raw: dict[str, DataFrame], out_dir: str, as_of: dt.date | st
     spark = raw["customers"].sparkSession
     pipeline.validate(raw)
     nulls = null_profile({RAW_TABLES[kind]: raw[kind] for kind in pipeline.KINDS})
-    audit = cleaning_audit(raw["customers"], raw["products"], raw["orders"])
+    cleaned = pipeline.clean_all(raw)
+    audit = cleaning_audit(raw["customers"], raw["products"], raw["orders"], cleaned.kept_orders, cleaned.fences)
     record = [("ingest", *row) for row in nulls.collect()] + [("clean", *row) for row in audit.collect()]
 
-    stored, _ = pipeline.refresh_star(raw, out_dir, run_date)
+    stored, _ = pipeline.refresh_star(raw, out_dir, run_date, cleaned)
     checks = check(stored["fact_orders"], stored["dim_customers"], stored["dim_products"])
     record += [("check", row["check_name"], "ok", row["ok"]) for row in checks.collect()]
     path = f"{out_dir}/records/run_date={run_date.isoformat()}"

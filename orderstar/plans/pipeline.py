@@ -253,14 +253,14 @@ CLEAN_TYPES = {
 
 # Full refresh ---------------------------------------------------------------------------
 
-def refresh_star(raw: dict[str, DataFrame], out_dir: str,
-                 as_of: dt.date | str | None = None) -> tuple[dict[str, DataFrame], dict[str, int]]:
+def refresh_star(raw: dict[str, DataFrame], out_dir: str, as_of: dt.date | str | None = None,
+                 cleaned: Cleaned | None = None) -> tuple[dict[str, DataFrame], dict[str, int]]:
     """Validate and clean the raw tables, store the clean tables and their CSV copies, build
-    and store the star. Customers erased from ``out_dir`` stay erased. Returns the stored star
-    and the row count of each stored output."""
+    and store the star. Customers erased from ``out_dir`` stay erased. ``cleaned`` is the result
+    of ``clean_all``, if at hand. Returns the stored star and the row count of each stored output."""
     spark = raw["customers"].sparkSession
     validate(raw)
-    cleaned = without_erased(clean_all(raw), erased_customers(spark, out_dir))
+    cleaned = without_erased(cleaned or clean_all(raw), erased_customers(spark, out_dir))
 
     # Stage the clean tables once; everything downstream reads the stored copy.
     def stage(kind):
