@@ -1,105 +1,163 @@
-"""Removal of passages that repeat earlier ones, line by line.
-
-A passage is a run of consecutive lines that holds at least ``min_words`` words. Of each
-passage that occurs more than once, the first place (smallest document id, then first in
-the text) keeps it and the later ones lose it. Shorter repeats stay.
-
-Lines are hashed, and winnowing picks fingerprints: in every shortest run of ``min_words``
-words, the line with the smallest hash. Two copies of a passage pick the same lines, so a
-passage can only repeat around a fingerprint that does. Matches grow from there in both
-directions, over the shortest runs that begin or end at each line, which together cover a
-repeated passage to its ends. Only hashes and positions are shuffled; each text moves once,
-to meet the list of what to keep of it.
+"""Removal of passages that repeat earlier ones, wherever lines break.
+
+A passage is a run of ``min_words`` words or more. The first place of a passage (smallest
+document id, then first in the text) keeps it; later ones lose it. Shorter repeats stay.
+
+Copies of a passage are often wrapped differently or begin and end inside lines, so the
+units hashed are short lines of a fixed number of words that begin at every word. Winnowing
+keeps few of them: of the lines that begin in any window, the one that starts with the
+smallest hash. Windows and lines together span ``min_words`` words, so all copies of a
+passage share a fingerprint. Each fingerprint is joined to its first place; neighbours that
+lie equally far from theirs form one match. Matches are extended in both directions, word by
+word: all runs of ``min_words`` words around their ends are hashed, in every text that has
+the fingerprints there, and looked up. That finds each repeated passage to its last word,
+also where several earlier texts hold parts of it.
+
+Only fingerprints, places and the runs around the ends of matches are shuffled, and the
+texts that hold them. A filter of fixed size lets the other texts stay where they are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderstar.llm.columns import let, words
 from orderstar.sources.files import stage_table
 
 MIN_WORDS = 50
-DOC = ["doc_id", "text_hash"]
-
-
-def _hashed_runs(docs: DataFrame, min_words: int) -> DataFrame:
-    """A row per line with words: its hash, whether it is a fingerprint, and the shortest
-    runs that begin or end there, each with the hash of its lines and its fingerprint."""
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    lines = lines.select(*DOC, "at", F.xxhash64("line").alias("hash"), F.size(words(F.col("line"))).cast("long").alias("n")).where("n > 0")
-    lines = lines.repartition(*DOC).dropDuplicates([*DOC, "at"])
-    by_doc = Window.partitionBy(*DOC)
-    lines = lines.withColumn("end", F.sum("n").over(by_doc.orderBy("at").rowsBetween(Window.unboundedPreceding, 0)))
-    # A line takes the blank lines after it along.
-    upto = F.coalesce(F.lead("at").over(by_doc.orderBy("at")) - 1, F.col("at"))
-    lines = lines.withColumns({"begin": F.col("end") - F.col("n"), "upto": upto})
-
-    reach = min_words - 1
-    ahead, covering = (by_doc.orderBy("begin").rangeBetween(*x) for x in ((0, reach), (-reach, 0)))
-    enough = F.sum("n").over(ahead) >= min_words
-    lines = lines.withColumns({
-        "last": F.when(enough, F.max("upto").over(ahead)), "mark": F.when(enough, F.min("hash").over(ahead)),
-        "ahead": F.when(enough, F.xxhash64(F.collect_list("hash").over(ahead)))})
-    back = by_doc.orderBy("end").rangeBetween(-reach, 0)
-    lines = lines.withColumns({
-        "fingerprint": F.coalesce(F.max("mark").over(covering) == F.col("hash"), F.lit(False)),
-        "first": F.min("at").over(back), "first_last": F.first("last").over(back), "first_mark": F.first("mark").over(back),
-        "back": F.xxhash64(F.collect_list("hash").over(back))})
-    run = lambda first, last, lines_hash, mark: F.struct(*(F.col(c).alias(n) for c, n in zip(
-        (first, last, lines_hash, mark), ("first", "last", "run", "mark"), strict=True)))
-    runs = F.array(F.when(F.col("last").isNotNull(), run("at", "last", "ahead", "mark")),
-                   F.when(F.col("first_last") < F.col("at"), run("first", "upto", "back", "first_mark")))
-    return lines.select(*DOC, "hash", "fingerprint", F.array_compact(runs).alias("runs"))
+START = 4                   # words whose hash decides which lines are fingerprints
+FILTER_BITS = 1 << 24       # 64 bits a row: 262,144 rows at most are broadcast
+WORD_WITH_BREAK = "[ \\t-\\r]*[^ \\t-\\r]+"
+
+
+def _key(doc_id: str, text: str) -> Column:
+    """What tells documents apart, in the order in which they keep passages."""
+    return F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash"))
+
+
+def _word_hashes(text: Column) -> Column:
+    return F.transform(words(text), lambda w: F.xxhash64(w))
+
+
+def _length(min_words: int) -> int:
+    """Words of a fingerprint."""
+    return max(1, min_words // 2)
+
+
+def _fingerprints(docs: DataFrame, min_words: int) -> DataFrame:
+    """``key`` of each document, and ``at`` (word, from 0) and ``hash`` of its fingerprints."""
+    length = _length(min_words)
+    window = min_words - length + 1
+
+    def smallest(starts: Column, begin: Column) -> Column:
+        return let(F.slice(starts, begin, window), lambda part: begin - 1 + F.array_position(part, F.array_min(part)).cast("int"))
+
+    def chosen(hashes: Column) -> Column:
+        every = lambda n: F.sequence(F.lit(1), F.size(hashes) - n + 1)
+        starts = F.transform(every(length), lambda i: F.xxhash64(F.slice(hashes, i, min(START, length))))
+        picked = let(starts, lambda s: F.array_distinct(F.transform(every(min_words), lambda i: smallest(s, i))))
+        lines = F.transform(picked, lambda i: F.struct((i - 1).alias("at"), F.xxhash64(F.slice(hashes, i, length)).alias("hash")))
+        return F.when(F.size(hashes) >= min_words, lines)
+
+    return docs.select(_key("doc_id", "text").alias("key"), F.inline(let(_word_hashes(F.col("text")), chosen)))
+
+
+def _matched(docs: DataFrame, min_words: int) -> DataFrame:
+    """Fingerprints that several places share, with the ``home`` that has each first. Those
+    elsewhere have the match they are part of: the words from ``first`` to before ``end``,
+    which ``home`` holds ``ahead`` words earlier."""
+    length = _length(min_words)
+    marks = stage_table(_fingerprints(docs, min_words), "fingerprints")
+    homes = marks.groupBy("hash").agg(F.min(F.struct("key", "at")).alias("home"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = marks.join(homes.select("hash", "home"), "hash")
+    met = met.select("key", "at", "hash", F.col("home.key").alias("home"), (F.col("at") - F.col("home.at")).alias("ahead"))
+    lane = Window.partitionBy("key", "home", "ahead")
+    in_order = lane.orderBy("at")
+    met = met.withColumn("apart", F.coalesce(F.col("at") - F.lag("at").over(in_order) > length, F.lit(False)))
+    met = met.withColumn("match", F.count_if("apart").over(in_order))
+    match = Window.partitionBy("key", "home", "ahead", "match")
+    return met.withColumns({"first": F.min("at").over(match), "end": F.max("at").over(match) + length}).drop("apart", "match")
+
+
+def _possibly_in(keys: Column, wanted: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` with ``possible``: false only if ``keys`` is not among ``key`` of ``wanted``."""
+    bit = lambda key: F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    mask = lambda key: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(bit(key), F.lit(64)).cast("int"))
+    filled = wanted.groupBy(F.shiftright(bit(F.col("key")), 6).alias("filter_row")).agg(F.bit_or(mask(F.col("key"))).alias("filter_bits"))
+    met = rows.join(F.broadcast(filled), F.shiftright(bit(keys), 6) == F.col("filter_row"), "left")
+    possible = F.coalesce(F.col("filter_bits").bitwiseAND(mask(keys)) != 0, F.lit(False))
+    return met.withColumn("possible", possible).drop("filter_row", "filter_bits")
+
+
+def _runs_around(docs: DataFrame, marks: DataFrame, min_words: int) -> DataFrame:
+    """``key``, ``at`` and ``run`` (hash) of all runs of ``min_words`` words that hold one of ``marks``."""
+    reach = min_words - _length(min_words)
+    asked = stage_table(marks.groupBy("key").agg(F.collect_set("at").alias("marks")), "match-ends")
+
+    def runs(hashes: Column) -> Column:
+        starts = F.transform("marks", lambda m: F.sequence(F.greatest(m - reach, F.lit(0)), F.least(m, F.size(hashes) - min_words)))
+        return F.transform(F.array_distinct(F.flatten(starts)), lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(hashes, i + 1, min_words)).alias("run")))
+
+    texts = docs.select(_key("doc_id", "text").alias("text_key"), "text")
+    texts = _possibly_in(F.col("text_key"), asked, texts).where("possible").select(F.col("text_key").alias("key"), "text")
+    return texts.join(asked, "key").select("key", F.inline(let(_word_hashes(F.col("text")), runs)))
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``first`` and ``last`` line (from 0) of runs of lines
+    """``key`` of the document, and ``first`` and ``last`` word (from 0) of runs of words
     that occur at an earlier place too; they may overlap."""
-    hashed = stage_table(_hashed_runs(docs, min_words), "line-runs")
-    shared = (hashed.where("fingerprint").groupBy(F.col("hash").alias("mark")).count()
-              .where("count > 1").select("mark"))
-    runs = hashed.select(*DOC, F.inline("runs")).join(shared, "mark", "left_semi").drop("mark")
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), *DOC, F.col("first").alias("at"), F.col("last").alias("end"))
-    earliest = (runs.groupBy("run").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("n"))
-                .where("n > 1").select("run", "place"))
-    elsewhere = (~F.col("place.doc_id").eqNullSafe(F.col("doc_id")) | (F.col("place.text_hash") != F.col("text_hash"))
-                 | (F.col("place.end") < F.col("first")))
-    return runs.join(earliest, "run").where(elsewhere).select(*DOC, "first", "last")
-
-
-def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Every input row as the struct ``doc``, with ``clean_text`` and ``n_removed`` lines.
-
-    A NULL text stays NULL and an empty one empty. Rows that repeat both id and text are
-    one document and come out alike; rows that share only the id are documents of their
-    own. NULL ids come after all others. Columns of ``docs`` may have any names.
+    marks = stage_table(_matched(docs, min_words), "matches")
+    elsewhere = (F.col("key") != F.col("home")) | (F.col("ahead") >= min_words)
+    whole = marks.where(elsewhere & (F.col("end") - F.col("first") >= min_words)).select("key", "first", (F.col("end") - 1).alias("last")).distinct()
+
+    # A run around any other fingerprint lies within its match.
+    near_end = (F.col("at") - F.col("first") < min_words - _length(min_words)) | (F.col("end") - F.col("at") < min_words) | ~elsewhere
+    at_home = (F.col("key") == F.col("home")) & (F.col("ahead") == 0)
+    open_marks = marks.where(near_end & ~at_home).select("hash").distinct()
+    runs = stage_table(_runs_around(docs, marks.join(open_marks, "hash", "left_semi"), min_words), "runs-at-match-ends")
+    earliest = runs.groupBy("run").agg(F.min(F.struct("key", "at")).alias("place"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    apart = (F.col("place.key") != F.col("key")) | (F.col("place.at") + min_words <= F.col("at"))
+    ends = runs.join(earliest.select("run", "place"), "run").where(apart)
+    return whole.unionByName(ends.select("key", F.col("at").alias("first"), (F.col("at") + min_words - 1).alias("last")))
+
+
+def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Every input row as the struct ``doc``, with ``clean_text`` and ``n_removed`` words.
+
+    The blanks and line breaks before a removed word go with it. A NULL text stays NULL and
+    an empty one empty; texts of any length are searched whole. Rows that repeat both id and
+    text are one document and come out alike; rows that share only the id are documents of
+    their own. NULL ids come after all others. Columns of ``docs`` may have any names.
     """
-    by_doc = Window.partitionBy(*DOC)
+    by_doc = Window.partitionBy("key")
     before = by_doc.orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
     cuts = repeated_runs(docs, min_words).withColumn("from", F.coalesce(F.max("last").over(before), F.lit(-1)) + 1)
     gap = F.struct("from", (F.col("first") - F.col("from")).alias("size"))
-    cuts = cuts.groupBy(*DOC).agg(F.sort_array(F.collect_list(F.when(F.col("first") > F.col("from"), gap))).alias("gaps"),
-                                  (F.max("last") + 1).alias("rest"))
-    cuts = cuts.select(F.col("doc_id").alias("cut_id"), F.col("text_hash").alias("cut_hash"), "gaps", "rest")
+    cuts = cuts.groupBy("key").agg(F.sort_array(F.collect_list(F.when(F.col("first") > F.col("from"), gap))).alias("gaps"),
+                                   F.min("first").alias("start"), (F.max("last") + 1).alias("rest"))
+    cuts = stage_table(cuts, "repeated-passages")
 
-    def keep(lines):
-        parts = F.transform("gaps", lambda g: F.slice(lines, g["from"] + 1, g["size"]))
-        rest = F.slice(lines, F.col("rest") + 1, F.size(lines))
-        kept = F.concat(F.flatten(parts), rest)
-        return let(kept, lambda k: F.struct(F.array_join(k, "\n").alias("text"), (F.size(lines) - F.size(k)).alias("n")))
+    def keep(found: Column) -> Column:
+        parts = F.transform("gaps", lambda g: F.slice(found, g["from"] + 1, g["size"]))
+        kept = F.concat(F.flatten(parts), F.slice(found, F.col("rest") + 1, F.size(found)))
+        return let(kept, lambda k: F.struct(F.array_join(k, "").alias("text"), (F.size(found) - F.size(k)).alias("n")))
 
     rows = docs.select(F.struct("*").alias("doc"))
+    rows = _possibly_in(_key("doc.doc_id", "doc.text"), cuts, rows)
     text = F.col("doc.text")
-    joined = rows.join(cuts, F.col("doc.doc_id").eqNullSafe(F.col("cut_id")) & (F.xxhash64(text) == F.col("cut_hash")), "left")
-    out = joined.select("doc", F.when(F.col("rest").isNotNull(), let(F.split(text, "\n"), keep)).alias("kept"))
-    return out.select("doc", F.when(F.col("kept").isNull(), F.col("doc.text")).otherwise(F.col("kept.text")).alias("clean_text"),
-                      F.coalesce("kept.n", F.lit(0)).alias("n_removed"))
+    met = rows.where("possible").join(cuts, _key("doc.doc_id", "doc.text") == F.col("key"), "left")
+    kept = F.when(F.col("key").isNotNull(), let(F.regexp_extract_all(text, F.lit(WORD_WITH_BREAK), F.lit(0)), keep))
+    met = met.select("doc", "start", kept.alias("kept"))
+    end = F.regexp_extract(text, "[ \\t-\\r]*\\z", 0)
+    clean = F.when(F.col("start") == 0, F.regexp_replace("kept.text", "\\A[ \\t-\\r]+", "")).otherwise(F.col("kept.text"))
+    met = met.select("doc", F.when(F.col("kept").isNull(), text).otherwise(F.concat(clean, end)).alias("clean_text"),
+                     F.coalesce("kept.n", F.lit(0)).alias("n_removed"))
+    return met.unionByName(rows.where("NOT possible").select("doc", text.alias("clean_text"), F.lit(0).alias("n_removed")))
 
 
 def dedup_documents(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """The documents without their later repeated passages, all other columns as they
     were. Documents of which no word is left go; those that had none before stay."""
-    done = remove_repeated_lines(docs, min_words).where((F.col("n_removed") == 0) | F.col("clean_text").rlike("[^ \\t-\\r]"))
+    done = remove_repeated_passages(docs, min_words).where((F.col("n_removed") == 0) | F.col("clean_text").rlike("[^ \\t-\\r]"))
     return done.select(F.col("doc").withField("text", F.col("clean_text")).alias("doc")).select("doc.*")

@@ -38,7 +38,7 @@ def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without passages that earlier documents hold."""
-    done = line_dedup.remove_repeated_lines(_table(spark, folder, "documents"))
+    done = line_dedup.remove_repeated_passages(_table(spark, folder, "documents"))
     return done.select("doc.doc_id", F.col("clean_text").alias("text"), "n_removed")
 
 
