@@ -19,6 +19,8 @@ texts that hold them. A filter of fixed size lets the other texts stay where the
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,19 +47,36 @@ def _length(min_words: int) -> int:
     return max(1, min_words // 2)
 
 
+def _over_next(values: Column, window: int, pick: Callable[[Column, Column], Column]) -> Column:
+    """For each value, ``pick`` (least or greatest) over it and those after it, ``window`` in
+    all. Each step joins two neighbouring windows, so few steps do."""
+    def joined(with_: int) -> Column:
+        return let(values, lambda v: F.zip_with(v, F.slice(v, with_ + 1, F.size(v)), pick))
+
+    width = 1
+    while width < window:
+        step = min(width, window - width)
+        values = joined(step)
+        width += step
+    return values
+
+
 def _fingerprints(docs: DataFrame, min_words: int) -> DataFrame:
     """``key`` of each document, and ``at`` (word, from 0) and ``hash`` of its fingerprints."""
     length = _length(min_words)
     window = min_words - length + 1
 
-    def smallest(starts: Column, begin: Column) -> Column:
-        return let(F.slice(starts, begin, window), lambda part: begin - 1 + F.array_position(part, F.array_min(part)).cast("int"))
-
     def chosen(hashes: Column) -> Column:
-        every = lambda n: F.sequence(F.lit(1), F.size(hashes) - n + 1)
-        starts = F.transform(every(length), lambda i: F.xxhash64(F.slice(hashes, i, min(START, length))))
-        picked = let(starts, lambda s: F.array_distinct(F.transform(every(min_words), lambda i: smallest(s, i))))
-        lines = F.transform(picked, lambda i: F.struct((i - 1).alias("at"), F.xxhash64(F.slice(hashes, i, length)).alias("hash")))
+        starts = F.transform(F.sequence(F.lit(1), F.size(hashes) - length + 1), lambda i: F.xxhash64(F.slice(hashes, i, min(START, length))))
+
+        def marks(starts: Column) -> Column:
+            smallest = F.slice(_over_next(starts, window, lambda a, b: F.least(a, b)), 1, F.size(starts) - window + 1)
+            # The windows that a start lies in begin up to window - 1 places before it.
+            of_windows = _over_next(F.concat(F.array_repeat(F.lit(None).cast("long"), window - 1), smallest), window, lambda a, b: F.greatest(a, b))
+            same = F.zip_with(starts, of_windows, lambda a, b: a == b)
+            return F.filter(F.transform(same, lambda is_mark, i: F.when(is_mark, i)), lambda i: i.isNotNull())
+
+        lines = F.transform(let(starts, marks), lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(hashes, i + 1, length)).alias("hash")))
         return F.when(F.size(hashes) >= min_words, lines)
 
     return docs.select(_key("doc_id", "text").alias("key"), F.inline(let(_word_hashes(F.col("text")), chosen)))
