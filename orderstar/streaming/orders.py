@@ -1,33 +1,30 @@
 """Structured Streaming over order rows as they arrive.
 
-One streaming aggregation keyed by order_id keeps, in Spark's state store, each order's
-first row and latest row in load order (``min`` and ``max`` of a struct that leads with
-the load-order columns). Because both are order-independent aggregates, the result does
-not depend on how the stream is cut into micro-batches or on the order files are picked
-up, and partial aggregation on the map side combines a hot order id before the shuffle.
-
-The aggregation runs in update mode; each micro-batch's updated orders are written by
-``foreachBatch`` into their own ``epoch=<id>`` folder, replacing that folder if Spark
-replays the epoch after a failure. Together with the checkpoint this makes the output
-exactly-once: a restart neither loses nor double counts. The published views (first
-rows, monthly delivered revenue, status breakdown) read that log and keep, per order,
-the row from the latest epoch; ``compact_order_state`` folds the epochs read so far into
-one base so the views do not slow down as the log grows.
-
-No watermark bounds the state: a row may arrive arbitrarily late and must still count,
-so the state holds one entry per order, which the RocksDB provider keeps on disk.
+The stream reduces each micro-batch to the first and the latest row, in load order, of
+every order in it, and ``foreachBatch`` writes these rows into their own ``epoch=<id>``
+folder, replacing that folder if Spark replays the epoch after a failure. Together with
+the checkpoint this makes the log exactly-once: a restart neither loses nor double counts.
+The first of an order's first rows is its first row overall, and likewise for the latest,
+so the result does not depend on how the stream is cut into micro-batches or on the order
+files are picked up. The published views (first rows, monthly delivered revenue, status
+breakdown) read that log; ``compact_order_state`` folds the epochs read so far into one
+base so the views do not slow down as the log grows.
+
+A row may arrive arbitrarily late and must still count, so every order has to be
+remembered for good. The log does that on shared storage: no executor holds one entry per
+order in memory, as a keyed streaming aggregation would.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderstar.functions.dates import parse_date
 from orderstar.functions.money import cents_to_amount, to_cents
 from orderstar.functions.text import normalize_title
-from orderstar.operators.dedup import keep_last
+from orderstar.operators.dedup import repeated_marks, split_marked, split_repeated
 from orderstar.operators.star import DELIVERED
 from orderstar.plans.incremental import FEED_COLUMNS, FEED_SCHEMA
 from orderstar.schemas import LOAD_ORDER
@@ -48,26 +45,40 @@ def write_drop_files(feed: DataFrame, dest: str) -> None:
     feed.select(*FEED_COLUMNS).write.mode("append").parquet(dest)
 
 
-def order_state(stream: DataFrame) -> DataFrame:
-    """Per non-NULL order id: its first and latest row in load order."""
-    row = F.struct(*[F.col(c) for c in LOAD_ORDER], *[F.col(c) for c in _ROW_COLUMNS])
-    return (stream.where(F.col("order_id").isNotNull())
-            .groupBy("order_id")
-            .agg(F.min(row).alias("first"), F.max(row).alias("latest")))
+def _row() -> Column:
+    return F.struct(*[F.col(c) for c in LOAD_ORDER], *[F.col(c) for c in _ROW_COLUMNS])
+
+
+def _ends(rows: DataFrame) -> DataFrame:
+    """Per order id: its first and latest row in load order. A hot id is combined on the map side."""
+    return rows.groupBy("order_id").agg(F.min(_row()).alias("first"), F.max(_row()).alias("latest"))
+
+
+def order_state(rows: DataFrame) -> DataFrame:
+    """Per non-NULL order id of stored rows: its first and latest row in load order."""
+    alone, repeated = split_repeated(rows.where(F.col("order_id").isNotNull()), ["order_id"])
+    return alone.select("order_id", _row().alias("first"), _row().alias("latest")).unionByName(_ends(repeated))
+
+
+def end_rows(rows: DataFrame) -> DataFrame:
+    """The rows that are the first or the latest of their non-NULL order id, once each."""
+    rows = rows.where(F.col("order_id").isNotNull()).select(*FEED_COLUMNS)
+    marks = files.stage_table(repeated_marks(rows, ["order_id"]), "repeated-orders")
+    alone, repeated = split_marked(rows, ["order_id"], marks)
+    ends = _ends(repeated).select(F.explode(F.array_distinct(F.array("first", "latest"))).alias("row"))
+    return alone.unionByName(ends.select("row.*"))
 
 
 def _epoch_writer(log_dir: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        (batch.withColumn("epoch", F.lit(epoch_id).cast("bigint"))
-         .write.mode("overwrite").parquet(f"{log_dir}/epoch={epoch_id}"))
+        end_rows(batch).write.mode("overwrite").parquet(f"{log_dir}/epoch={epoch_id}")
     return write
 
 
 def start_order_state(stream: DataFrame, log_dir: str, checkpoint_dir: str,
                       available_now: bool = True, query_name: str | None = None) -> StreamingQuery:
-    """Start the keyed first/latest-row aggregation, logging updates per epoch."""
-    writer = (order_state(stream).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint_dir)
+    """Start logging the first and latest row per order of every micro-batch."""
+    writer = (stream.writeStream.option("checkpointLocation", checkpoint_dir)
               .foreachBatch(_epoch_writer(log_dir)))
     if query_name:
         writer = writer.queryName(query_name)
@@ -85,10 +96,8 @@ def _committed(spark: SparkSession, folder: str, prefix: str) -> list[str]:
             if e.startswith(prefix) and files.is_committed(spark, f"{folder}/{e}")]
 
 
-def read_order_state(spark: SparkSession, log_dir: str) -> DataFrame:
-    """The current (order_id, first, latest) per order: the newest compacted base (if
-    any) plus the committed epochs after it, keeping each order's row from the latest
-    epoch."""
+def _read_log(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The newest compacted base (if any) and the committed epochs after it."""
     bases = _committed(spark, f"{log_dir}/_base", "upto=")
     upto = max((_epoch_number(b) for b in bases), default=-1)
     epochs = [e for e in _committed(spark, log_dir, "epoch=") if _epoch_number(e) > upto]
@@ -97,8 +106,12 @@ def read_order_state(spark: SparkSession, log_dir: str) -> DataFrame:
         paths.append(f"{log_dir}/_base/upto={upto}")
     if not paths:
         raise RuntimeError(f"no committed epoch under {log_dir}")
-    log = spark.read.parquet(*paths)
-    return keep_last(log, "order_id", ["epoch"])
+    return spark.read.schema(FEED_SCHEMA).parquet(*paths)
+
+
+def read_order_state(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The current (order_id, first, latest) per order."""
+    return order_state(_read_log(spark, log_dir))
 
 
 def compact_order_state(spark: SparkSession, log_dir: str) -> int:
@@ -107,9 +120,9 @@ def compact_order_state(spark: SparkSession, log_dir: str) -> int:
     epochs = _committed(spark, log_dir, "epoch=")
     if not epochs:
         return 0
-    upto = max(_epoch_number(e) for e in epochs)
-    state = read_order_state(spark, log_dir)
-    return files.write_parquet(state, f"{log_dir}/_base/upto={upto}")
+    base = f"{log_dir}/_base/upto={max(_epoch_number(e) for e in epochs)}"
+    files.write_parquet(end_rows(_read_log(spark, log_dir)), base)
+    return spark.read.schema(FEED_SCHEMA).parquet(base).select("order_id").distinct().count()
 
 
 def first_rows(state: DataFrame) -> DataFrame:
