@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.dates import parse_date
 from orderstar.functions.money import cents_to_amount, to_cents
+from orderstar.operators.dedup import split_repeated
 from orderstar.operators.joins import broadcastable, hot_keys, salted_join
 from orderstar.operators.star import DELIVERED
 from orderstar.schemas import LOAD_ORDER, ORDER_COLUMNS
+from orderstar.session import run_concurrently
 
 # Quarantine reasons, checked in this order; the first that holds is recorded.
 QUARANTINE_RULES = [
@@ -34,25 +36,30 @@ def quarantine_reason():
 
 def write_split(feed: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Write passing rows to ``path/passed=true`` and quarantined rows, with their reason, to
-    ``path/passed=false``, replacing earlier ones, in one pass over the feed. Returns both as
-    stored: (valid rows unchanged, quarantined rows with a ``reason``)."""
-    tagged = feed.withColumn("reason", quarantine_reason()).withColumn("passed", F.col("reason").isNull())
-    tagged.write.mode("overwrite").partitionBy("passed").parquet(path)
-    stored = feed.sparkSession.read.schema(tagged.schema).parquet(path)
+    ``path/passed=false``, replacing earlier ones. Returns both as stored: (valid rows
+    unchanged, quarantined rows with a ``reason``).
+
+    Each part is written by its own pass over the feed: one write into both folders would
+    first sort all rows by folder, in memory that grows with the size of the input files."""
+    tagged = feed.withColumn("reason", quarantine_reason())
+    run_concurrently(lambda: tagged.where("reason IS NULL").write.mode("overwrite").parquet(f"{path}/passed=true"),
+                     lambda: tagged.where("reason IS NOT NULL").write.mode("overwrite").parquet(f"{path}/passed=false"))
+    stored = feed.sparkSession.read.schema(tagged.withColumn("passed", F.lit(True)).schema).parquet(path)
     return stored.where("passed").drop("reason", "passed"), stored.where("NOT passed").drop("passed")
 
 
 def duplicate_conflicts(feed: DataFrame) -> DataFrame:
     """Order ids on more than one row: copies, distinct versions, first and last status.
 
-    Two partial aggregations: per (order_id, business tuple) and then per order_id, so a
-    hot id is combined on the map side before any shuffle.
+    Ids on one row are set aside first, by a pass over the ids alone. Then two partial
+    aggregations: per (order_id, business tuple) and per order_id, so a hot id is combined
+    on the map side before any shuffle.
     """
     load_key = F.struct(*[F.col(c) for c in LOAD_ORDER], F.col("status"))
     # The struct minimum and maximum make these sort-based aggregations; leading with a
     # hash of the order id gives the sorts a discriminating 8-byte prefix.
-    per_version = (feed.where(F.col("order_id").isNotNull())
-                   .withColumn("__h", F.xxhash64("order_id"))
+    _, repeated = split_repeated(feed.where(F.col("order_id").isNotNull()), ["order_id"])
+    per_version = (repeated.withColumn("__h", F.xxhash64("order_id"))
                    .groupBy("__h", *ORDER_COLUMNS)
                    .agg(F.count(F.lit(1)).alias("n"),
                         F.min(load_key).alias("first"), F.max(load_key).alias("last")))

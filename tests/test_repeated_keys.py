@@ -36,3 +36,20 @@ def test_stream_keeps_no_entry_per_order_in_executors(spark):
     state, known = orders_stream.read_order_state(spark, f"{base}/log"), feed.where("order_id IS NOT NULL")
     _same(orders_stream.first_rows(state), keep_first(known, "order_id", LOAD_ORDER))
     _same(state.select("latest.line_no"), keep_last(known, "order_id", LOAD_ORDER).select("line_no"))
+
+
+def test_quarantine_writes_without_sorting_rows_by_folder(spark, monkeypatch):
+    def sorts(*_):
+        raise AssertionError("a write into several folders sorts all rows first")
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", sorts)
+    feed = _feed(spark)
+    valid, quarantined = quality.write_split(feed, tempfile.mkdtemp(prefix="test-split-") + "/checked")
+    _same(valid, feed.where("order_id IS NOT NULL"))
+    assert [r["reason"] for r in quarantined.collect()] == ["missing order_id"] * 2
+
+
+def test_duplicates_are_sought_among_repeated_ids_only(spark):
+    found = quality.duplicate_conflicts(_feed(spark))
+    assert found.count() == 50
+    assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
