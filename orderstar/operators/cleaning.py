@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from orderstar.functions.dates import parse_date
 from orderstar.functions.rules import clip_range, invalidate_email, margin_pct, valid_email
 from orderstar.functions.text import normalize_title, strip_text
-from orderstar.operators.dedup import keep_first
+from orderstar.operators.dedup import keep_first, keep_first_of_stored
 from orderstar.operators.quantiles import exact_median, exact_quantiles
 from orderstar.sources.files import stage_table
 from orderstar.schemas import (
@@ -97,7 +97,7 @@ def clean_products(products: DataFrame) -> DataFrame:
 
 def dedup_orders(feed: DataFrame) -> DataFrame:
     """First row per order_id in load order; NULL order ids form one group."""
-    return keep_first(feed, "order_id", LOAD_ORDER)
+    return keep_first_of_stored(feed, "order_id", LOAD_ORDER)
 
 
 @dataclass(frozen=True)

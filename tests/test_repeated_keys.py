@@ -53,3 +53,14 @@ def test_duplicates_are_sought_among_repeated_ids_only(spark):
     found = quality.duplicate_conflicts(_feed(spark))
     assert found.count() == 50
     assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_rows_with_repeated_keys_are_compared(spark):
+    feed = _feed(spark)
+    alone, repeated = split_repeated(feed, ["order_id"])
+    assert alone.count() + repeated.count() == feed.count()
+    # Two rows for each of 50 orders and for the missing id, and hardly any other.
+    assert 102 <= repeated.count() < 130
+    assert alone.groupBy("order_id").count().where("count > 1").isEmpty()
+    _same(cleaning.dedup_orders(feed), keep_first(feed, "order_id", LOAD_ORDER))
+    _same(keep_last_of_stored(feed, "order_id", LOAD_ORDER), keep_last(feed, "order_id", LOAD_ORDER))
