@@ -25,7 +25,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstar.operators.dedup import keep_first, keep_last
+from orderstar.operators.dedup import keep_first, keep_last_of_stored, key_marks, split_marked
 from orderstar.schemas import LOAD_ORDER
 from orderstar.sources import files
 
@@ -140,21 +140,22 @@ class LatestRowStore(PartStore):
 
     def current(self) -> DataFrame:
         """One row per order id: its latest stored row."""
-        return keep_last(self.parts(), "order_id", LOAD_ORDER)
+        return keep_last_of_stored(self.parts(), "order_id", LOAD_ORDER)
 
     def merge(self, rows: DataFrame) -> int:
-        """Merge order rows; returns the number of rows appended.
+        """Merge stored order rows; returns the number of rows appended.
 
         Only the load-order columns of stored rows whose order also arrives now are read
-        and reduced to the newest key per order, so a merge costs a narrow scan and a
-        join on the incoming ids rather than a rebuild of the whole table.
+        and reduced to the newest key per order. Incoming rows of other orders are appended
+        where they are; only the rest is joined with these keys.
         """
-        candidates = keep_last(rows.where(F.col("order_id").isNotNull()).select(*FEED_COLUMNS),
-                               "order_id", LOAD_ORDER)
+        rows = rows.where(F.col("order_id").isNotNull()).select(*FEED_COLUMNS)
+        candidates = keep_last_of_stored(rows, "order_id", LOAD_ORDER)
         stored = (self.parts().select("order_id", _load_key().alias("__key"))
-                  .join(candidates.select("order_id"), "order_id", "left_semi")
-                  .groupBy("order_id").agg(F.max("__key").alias("__key"))
-                  .withColumnRenamed("order_id", "__id"))
-        joined = candidates.join(stored, candidates["order_id"] == stored["__id"], "left")
+                  .join(rows.select("order_id"), "order_id", "left_semi")
+                  .groupBy("order_id").agg(F.max("__key").alias("__key")))
+        stored = files.stage_table(stored, "known-orders")
+        new, known = split_marked(candidates, ["order_id"], key_marks(stored.select("order_id")))
+        joined = known.join(stored.withColumnRenamed("order_id", "__id"), F.col("order_id") == F.col("__id"), "left")
         newer = joined.where(F.col("__id").isNull() | (_load_key() > F.col("__key"))).select(*FEED_COLUMNS)
-        return files.write_parquet(newer, f"{self.path}/rows/{new_run()}")
+        return files.write_parquet(new.unionByName(newer), f"{self.path}/rows/{new_run()}")
