@@ -83,11 +83,11 @@ def fact_orders(clean_orders: DataFrame, dim_customers_df: DataFrame | None,
                 hot_customers: dict | None = None) -> DataFrame:
     """One row per clean order and matching product listing (one row without a match).
     Without the customer dimension the segment is NULL and its join is saved."""
-    fact = with_date_parts(clean_orders.select(*CLEAN_ORDER_COLUMNS))
-    fact = enrich_product(fact, dim_products_df, hot_products)
+    fact = enrich_product(clean_orders.select(*CLEAN_ORDER_COLUMNS), dim_products_df, hot_products)
     fact = (fact.withColumn("segment", F.lit(None).cast("string")) if dim_customers_df is None
             else enrich_segment(fact, dim_customers_df, hot_customers))
-    return with_financials(fact).select(*FACT_ORDER_COLUMNS)
+    # Derived columns come last, so that the joins need not move them.
+    return with_financials(with_date_parts(fact)).select(*FACT_ORDER_COLUMNS)
 
 
 def _hot(orders: DataFrame, dimension: DataFrame | None, key: str) -> dict:
