@@ -250,7 +250,7 @@ def clip_range(spark, sf_dir):
 
 
 def flag_iqr_outliers(spark, sf_dir):
-    kept = stage_table(cleaning.dedup_orders(read_table(spark, sf_dir, "order_feed")), "kept-orders")
+    kept = stage_table(cleaning.dedup_orders(read_table(spark, sf_dir, "order_feed")).select("order_id", "revenue"), "kept-orders")
     return cleaning.flag_iqr_outliers(kept, "revenue").select("order_id", "revenue", "is_outlier")
 
 
