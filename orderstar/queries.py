@@ -349,7 +349,8 @@ def late_arrivals(spark, sf_dir):
 
 def orphan_orders(spark, sf_dir):
     dc, dp = _dims(spark, sf_dir, _today(), impute_age=False)
-    return quality.orphan_orders(stage_table(_clean_orders(spark, sf_dir, flag_outliers=False), "clean-orders"), dc, dp)
+    orders = _clean_orders(spark, sf_dir, flag_outliers=False).select("order_id", "customer_id", "product_id", "status", "revenue")
+    return quality.orphan_orders(stage_table(orders, "clean-orders"), dc, dp)
 
 
 def price_orders(spark, sf_dir):
