@@ -17,6 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SALT = "__salt"
+# Memory of a broadcast row of a few short columns, and the share of a process's memory for all.
+_ROW_BYTES = 160
+_MEMORY_SHARE = 8
 
 
 def hot_keys(df: DataFrame, key: str, partitions: int) -> dict:
@@ -67,6 +70,28 @@ def broadcastable(df: DataFrame) -> bool:
     return 0 <= estimated_bytes(df) <= limit_bytes if limit_bytes >= 0 else False
 
 
+def fits_in_memory(df: DataFrame) -> bool:
+    """Whether a few short columns of ``df`` fit into an eighth of the memory of the driver and of
+    each executor, by the number of rows. Never if broadcast joins are switched off."""
+    if broadcastable(df):
+        return True
+    spark = df.sparkSession
+    if _parse_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")) < 0:
+        return False
+    conf = spark.sparkContext.getConf()
+    processes = ["driver"] if spark.sparkContext.master.startswith("local") else ["driver", "executor"]
+    memory = min(_parse_bytes(conf.get(f"spark.{p}.memory", "1g")) for p in processes)
+    return df.count() * _ROW_BYTES <= memory // _MEMORY_SHARE
+
+
+def lookup_side(df: DataFrame, in_memory: bool = False) -> DataFrame:
+    """``df`` as the small side of a join: broadcast if ``in_memory``, or else held in memory part
+    by part, so that the large side is not sorted."""
+    if in_memory:
+        return F.broadcast(df)
+    return df if broadcastable(df) else df.hint("shuffle_hash")
+
+
 def _parse_bytes(text: str) -> int:
     units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
              "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}

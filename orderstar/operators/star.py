@@ -1,11 +1,10 @@
 """Star schema: customer and product dimensions and the order fact.
 
 The fact denormalises product category, price tier and customer segment with two left
-equi-joins. Neither join is forced to broadcast: adaptive execution broadcasts a
-dimension when its measured size is under the broadcast threshold. When a dimension is
-too large for that, the hot ids (one product or the guest customer may carry a large
-share of all orders) are salted (``operators.joins``) so no task gets a hot id's whole
-order history.
+equi-joins. Small dimensions are broadcast, and so is any catalogue that fits into memory,
+which saves moving all orders once. When a dimension is too large for that, the hot ids (one
+product or the guest customer may carry a large share of all orders) are salted
+(``operators.joins``) so no task gets a hot id's whole order history.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.dates import date_parts, resolve_as_of, tenure
 from orderstar.functions.rules import age_group, discount_amount, price_tier
-from orderstar.operators.joins import broadcastable, hot_keys, salted_join
+from orderstar.operators.joins import broadcastable, fits_in_memory, hot_keys, lookup_side, salted_join
 from orderstar.schemas import (
     CLEAN_ORDER_COLUMNS, DIM_CUSTOMER_COLUMNS, DIM_PRODUCT_COLUMNS, FACT_ORDER_COLUMNS,
 )
@@ -67,13 +66,14 @@ def enrich_product(orders: DataFrame, dim_products_df: DataFrame,
     ``hot_products`` (from ``joins.hot_keys``) spreads the best sellers' orders over
     salts."""
     right = dim_products_df.select("product_id", "category", "price_tier")
+    right = lookup_side(right, in_memory=not hot_products and fits_in_memory(right))
     return salted_join(orders, right, "product_id", hot_products or {}, "left", ["order_id"])
 
 
 def enrich_segment(orders: DataFrame, dim_customers_df: DataFrame,
                    hot_customers: dict | None = None) -> DataFrame:
     """Left join on customer_id adding the dimension's segment."""
-    right = dim_customers_df.select("customer_id", "segment")
+    right = lookup_side(dim_customers_df.select("customer_id", "segment"))
     return salted_join(orders, right, "customer_id", hot_customers or {}, "left",
                        ["order_id", "product_id"])
 
@@ -83,9 +83,11 @@ def fact_orders(clean_orders: DataFrame, dim_customers_df: DataFrame | None,
                 hot_customers: dict | None = None) -> DataFrame:
     """One row per clean order and matching product listing (one row without a match).
     Without the customer dimension the segment is NULL and its join is saved."""
-    fact = enrich_product(clean_orders.select(*CLEAN_ORDER_COLUMNS), dim_products_df, hot_products)
+    fact = clean_orders.select(*CLEAN_ORDER_COLUMNS)
     fact = (fact.withColumn("segment", F.lit(None).cast("string")) if dim_customers_df is None
             else enrich_segment(fact, dim_customers_df, hot_customers))
+    # Customers are the larger dimension. Orders move for them before they get more columns and rows.
+    fact = enrich_product(fact, dim_products_df, hot_products)
     # Derived columns come last, so that the joins need not move them.
     return with_financials(with_date_parts(fact)).select(*FACT_ORDER_COLUMNS)
 
@@ -105,7 +107,8 @@ def join_hot_keys(orders: DataFrame, dim_customers_df: DataFrame | None,
                   dim_products_df: DataFrame) -> tuple[dict, dict]:
     """Hot product and customer ids of ``orders`` for the fact's joins, looked up only
     for a dimension too large to broadcast (a broadcast join has no skew to fix)."""
-    return _hot(orders, dim_products_df, "product_id"), hot_customers(orders, dim_customers_df)
+    hot_products = {} if fits_in_memory(dim_products_df) else _hot(orders, dim_products_df, "product_id")
+    return hot_products, hot_customers(orders, dim_customers_df)
 
 
 def delivered(fact: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from orderstar.operators import star
 from orderstar.operators.dedup import keep_first
+from orderstar.schemas import CLEAN_ORDER_COLUMNS
 
 
 def _skewed_orders(spark, n=60_000):
@@ -98,6 +99,28 @@ def test_fact_uses_salted_joins_when_dimensions_are_not_broadcast(spark, sf_smal
         spark.conf.set("spark.sql.shuffle.partitions", "4")
 
 
+def test_orders_move_once_for_large_dimensions_and_are_not_sorted(spark):
+    # Made-up orders, customers and catalogue; one product is listed twice, some ids are unknown.
+    orders = _skewed_orders(spark, 3_000).withColumns({c: F.lit(None).cast("string") for c in CLEAN_ORDER_COLUMNS if c not in
+                                                       ("order_id", "customer_id", "product_id", "revenue", "order_date", "discount")})
+    orders = orders.withColumns({"order_date": F.lit("2026-01-02").cast("date"), "discount": F.lit(0.5)})
+    customers = spark.range(1, 900).select(F.format_string("C%d", "id").alias("customer_id"), F.lit("Home").alias("segment"))
+    products = spark.range(1, 901).select(F.format_string("P%d", F.greatest("id", F.lit(2))).alias("product_id"),
+                                          F.lit("Cat").alias("category"), F.format_string("%d", "id").alias("price_tier"))
+    sorted_rows = lambda df: sorted(map(str, df.collect()))
+    expected = sorted_rows(star.fact_orders(orders, customers, products))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        fact = star.fact_orders(orders, customers, products, *star.join_hot_keys(orders, None, products))
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and "ShuffledHashJoin" in plan and "BroadcastHashJoin" in plan
+        assert plan.count("Exchange hashpartitioning") == 2
+        assert sorted_rows(fact) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
 def test_small_dimensions_need_no_salting(spark, sf_small):
     from orderstar.operators import cleaning
     from orderstar.operators.joins import broadcastable, estimated_bytes
