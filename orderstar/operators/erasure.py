@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.dates import parse_date
 from orderstar.operators.cleaning import UNKNOWN
-from orderstar.operators.joins import salted_join
+from orderstar.operators.dedup import key_marks, split_marked
+from orderstar.operators.joins import lookup_side, salted_join
 from orderstar.operators.star import hot_customers
 
 PERSONAL = ["name", "email", "phone", "city", "age", "signup_date"]
@@ -40,8 +41,11 @@ def erase_customers(customers: DataFrame, erased: DataFrame) -> DataFrame:
 
 
 def erase_orders(orders: DataFrame, erased: DataFrame) -> DataFrame:
-    """Clean orders; those of ``erased`` customers do not tell where they were shipped."""
+    """Clean orders; those of ``erased`` customers do not tell where they were shipped. Orders of
+    most others stay where they are."""
     marked = _marked(erased)
-    joined = salted_join(orders, marked, "customer_id", hot_customers(orders, marked), "left", ["order_id", "product_id"])
+    others, possible = split_marked(orders, ["customer_id"], key_marks(marked.select("customer_id")))
+    hot = hot_customers(possible, marked)
+    joined = salted_join(possible, lookup_side(marked), "customer_id", hot, "left", ["order_id", "product_id"])
     city = F.when(F.col("erased"), F.lit(UNKNOWN)).otherwise(F.col("shipping_city"))
-    return joined.withColumn("shipping_city", city).select(*orders.columns)
+    return others.unionByName(joined.withColumn("shipping_city", city).select(*orders.columns))

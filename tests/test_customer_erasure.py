@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from orderstar.operators import erasure
 from orderstar.plans import pipeline
 from orderstar.plans.customer_erasure import erase_inactive_customers
 
@@ -66,3 +67,14 @@ def test_erased_data_is_gone_and_stays_away(spark, shop, tmp_path):
     check()
     erase_inactive_customers(shop, out, run_date="2024-06-01")
     check()
+
+
+def test_orders_of_other_customers_stay_in_place(spark):
+    # Made-up orders: half of them belong to one erased customer, some to nobody.
+    orders = spark.range(1000).select(F.format_string("O%d", "id").alias("order_id"), F.lit("P1").alias("product_id"), F.lit("Oslo").alias("shipping_city"),
+                                      F.when(F.col("id") % 2 == 0, "C0").when(F.col("id") % 5 > 0, F.format_string("C%d", "id")).alias("customer_id"))
+    found = erasure.erase_orders(orders, spark.createDataFrame([("C0",), ("C0",), ("C3",)], "customer_id string"))
+    cities = {(r.customer_id, r.shipping_city): r["count"] for r in found.groupBy("customer_id", "shipping_city").count().collect()}
+    assert cities[("C0", "Unknown")] == 500 and cities[("C3", "Unknown")] == 1 and cities[(None, "Oslo")] == 100
+    assert sum(cities.values()) == 1000 and sum(n for (_, city), n in cities.items() if city == "Unknown") == 501
+    assert "Union" in found._jdf.queryExecution().executedPlan().toString()
