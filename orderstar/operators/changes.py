@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderstar.operators.dedup import key_marks, split_marked
 from orderstar.sources.files import stage_table
 
 
@@ -39,10 +40,12 @@ def table_changes(old: DataFrame, new: DataFrame, id_column: str) -> DataFrame:
                                      F.max(F.col("old_rows") != F.col("new_rows")).alias("differs"))
     ids = stage_table(ids.where("differs").drop("differs"), "changed-ids")
 
-    # Only ids that both versions have need a look at single columns.
+    # Only ids that both versions have need a look at single columns. Most other rows are set
+    # apart before any row moves.
     both = ids.where("old_rows > 0 AND new_rows > 0").select(F.col("id").alias("changed_id"))
+    _, possible = split_marked(rows, ["id"], key_marks(both))
     values = F.array(*(F.struct(F.lit(i).alias("place"), _digest(c).alias("digest")) for i, c in enumerate(columns)))
-    values = rows.join(both, F.col("id").eqNullSafe(F.col("changed_id")), "left_semi").select("id", "new", F.inline(values))
+    values = possible.join(both, F.col("id").eqNullSafe(F.col("changed_id")), "left_semi").select("id", "new", F.inline(values))
     places = _surplus(values, "id", "place", "digest").where("old_rows != new_rows").groupBy(F.col("id").alias("changed_id")).agg(
         F.sort_array(F.collect_set("place")).alias("places"))
     names = F.array(*map(F.lit, columns))

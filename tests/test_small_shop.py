@@ -207,3 +207,14 @@ def test_new_files_take_back_what_earlier_ones_added(spark, tmp_path):
     assert ledger.load(feed, 2) == 2 and rows(ledger.changes()) == expected[:3]
     spark.createDataFrame([("f3", "2024-01", 5, 5)], ledger.KINDS["changes"]).write.parquet(f"{ledger.path}/changes/run=99999999999999999999-stopped")
     assert ledger.load(feed) == 1 and ledger.load(feed) == 0 and rows(ledger.changes()) == expected
+
+
+def test_only_rows_of_changed_ids_move_when_columns_are_compared(spark):
+    schema = "id string, n int"
+    old = spark.createDataFrame([("a", 1), ("b", 1), (None, 1)], schema)
+    new = spark.createDataFrame([("a", 2), ("c", 1), (None, 2)], schema)
+    changes = table_changes(old, new, "id")
+    # Rows of other ids are held back by a broadcast mark, not by the join with the changed ids.
+    assert "BroadcastHashJoin" in changes._jdf.queryExecution().executedPlan().toString()
+    assert {r["id"]: (r["change"], r["changed_columns"]) for r in changes.collect()} == {
+        "a": ("changed", ["n"]), "b": ("removed", None), "c": ("added", None), None: ("changed", ["n"])}
