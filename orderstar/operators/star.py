@@ -1,8 +1,8 @@
 """Star schema: customer and product dimensions and the order fact.
 
 The fact denormalises product category, price tier and customer segment with two left
-equi-joins. Small dimensions are broadcast, and so is any catalogue that fits into memory,
-which saves moving all orders once. When a dimension is too large for that, the hot ids (one
+equi-joins. Small dimensions are broadcast, and so are any catalogue and any customer list that
+fit into memory, which saves moving all orders. When a dimension is too large for that, the hot ids (one
 product or the guest customer may carry a large share of all orders) are salted
 (``operators.joins``) so no task gets a hot id's whole order history.
 """
@@ -71,21 +71,22 @@ def enrich_product(orders: DataFrame, dim_products_df: DataFrame,
 
 
 def enrich_segment(orders: DataFrame, dim_customers_df: DataFrame,
-                   hot_customers: dict | None = None) -> DataFrame:
-    """Left join on customer_id adding the dimension's segment."""
-    right = lookup_side(dim_customers_df.select("customer_id", "segment"))
+                   hot_customers: dict | None = None, in_memory: bool = False) -> DataFrame:
+    """Left join on customer_id adding the dimension's segment. With ``in_memory`` the
+    customers are broadcast and no order moves (see ``joins.fits_in_memory``)."""
+    right = lookup_side(dim_customers_df.select("customer_id", "segment"), in_memory)
     return salted_join(orders, right, "customer_id", hot_customers or {}, "left",
                        ["order_id", "product_id"])
 
 
 def fact_orders(clean_orders: DataFrame, dim_customers_df: DataFrame | None,
                 dim_products_df: DataFrame, hot_products: dict | None = None,
-                hot_customers: dict | None = None) -> DataFrame:
+                hot_customers: dict | None = None, customers_in_memory: bool = False) -> DataFrame:
     """One row per clean order and matching product listing (one row without a match).
     Without the customer dimension the segment is NULL and its join is saved."""
     fact = clean_orders.select(*CLEAN_ORDER_COLUMNS)
     fact = (fact.withColumn("segment", F.lit(None).cast("string")) if dim_customers_df is None
-            else enrich_segment(fact, dim_customers_df, hot_customers))
+            else enrich_segment(fact, dim_customers_df, hot_customers, customers_in_memory))
     # Customers are the larger dimension. Orders move for them before they get more columns and rows.
     fact = enrich_product(fact, dim_products_df, hot_products)
     # Derived columns come last, so that the joins need not move them.

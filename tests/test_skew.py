@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from orderstar.operators import star
 from orderstar.operators.dedup import keep_first
 from orderstar.schemas import CLEAN_ORDER_COLUMNS
+from orderstar.sources.files import stage_table
 
 
 def _skewed_orders(spark, n=60_000):
@@ -121,6 +122,24 @@ def test_orders_move_once_for_large_dimensions_and_are_not_sorted(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 
 
+def test_orders_stay_where_they_are_if_the_customers_fit_into_memory(spark, sf_small):
+    from orderstar.plans import pipeline
+    from orderstar.sources.tables import read_raw
+    cleaned = pipeline.clean_all(read_raw(spark, sf_small))
+    cleaned.customers = stage_table(cleaned.customers, "customers")
+    sorted_rows = lambda df: sorted(map(str, df.collect()))
+    expected = sorted_rows(pipeline.transform_all(cleaned, "2026-01-01")["fact_orders"])
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        fact = pipeline.transform_all(cleaned, "2026-01-01")["fact_orders"]
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("BroadcastHashJoin") == 2 and "Exchange hashpartitioning" not in plan
+        assert sorted_rows(fact) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
 def test_small_dimensions_need_no_salting(spark, sf_small):
     from orderstar.operators import cleaning
     from orderstar.operators.joins import broadcastable, estimated_bytes
