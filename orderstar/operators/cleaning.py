@@ -151,7 +151,7 @@ def clean_orders_with_fences(feed: DataFrame, stage: bool = True,
     fences = None
     if flag_outliers:
         if stage:
-            kept = stage_table(kept, "kept-orders")
+            kept = stage_table(kept.drop(*LOAD_ORDER), "kept-orders")
         fences = iqr_fences(kept, "revenue", cache=not stage)
     flag = outlier_flag("revenue", fences) if flag_outliers else F.lit(None).cast("int")
     return clean_kept_orders(kept, flag), fences

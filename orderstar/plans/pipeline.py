@@ -23,7 +23,7 @@ from orderstar.operators.reports import REPORTS
 from orderstar.plans.reconciliation import assert_reconciled, report_reconciliation
 from orderstar.schemas import (
     CLEAN_CUSTOMER_COLUMNS, CLEAN_ORDER_COLUMNS, CLEAN_PRODUCT_COLUMNS, DIM_CUSTOMER_COLUMNS,
-    DIM_PRODUCT_COLUMNS, FACT_ORDER_COLUMNS, REQUIRED_COLUMNS,
+    DIM_PRODUCT_COLUMNS, FACT_ORDER_COLUMNS, LOAD_ORDER, REQUIRED_COLUMNS,
     STAR_SCHEMAS,
 )
 from orderstar.session import run_concurrently
@@ -71,7 +71,7 @@ def ingest_all(raw: dict[str, DataFrame]) -> DataFrame:
 @dataclass
 class Cleaned:
     """Clean tables with the statistics they were cleaned by. ``kept_orders`` are the order
-    rows left after deduplication, stored once."""
+    rows left after deduplication, stored once without their load columns."""
 
     customers: DataFrame
     products: DataFrame
@@ -87,7 +87,7 @@ class Cleaned:
 def clean_all(raw: dict[str, DataFrame]) -> Cleaned:
     """Clean customers, products and orders; the raw frames are not modified."""
     def orders():
-        kept = files.stage_table(cleaning.dedup_orders(raw["orders"]), "kept-orders")
+        kept = files.stage_table(cleaning.dedup_orders(raw["orders"]).drop(*LOAD_ORDER), "kept-orders")
         return kept, cleaning.iqr_fences(kept, cache=False)
 
     (customers, median), (kept, fences) = run_concurrently(

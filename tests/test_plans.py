@@ -241,6 +241,13 @@ def test_table_page_bounds(spark, sf_small):
     assert walked == ids
 
 
+def test_kept_orders_are_stored_without_load_columns(spark, sf_small):
+    raw = read_raw(spark, sf_small)
+    kept = pipeline.clean_all(raw).kept_orders
+    assert kept.columns == [c for c in raw["orders"].columns if c not in LOAD_ORDER]
+    assert kept.count() == raw["orders"].select("order_id").distinct().count()
+
+
 def test_stage_table_reads_back_the_same_rows(spark, sf_small):
     feed = read_table(spark, sf_small, "order_feed")
     staged = files.stage_table(keep_first(feed, "order_id", LOAD_ORDER), "test-stage")
