@@ -17,9 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SALT = "__salt"
-# Memory of a broadcast row of a few short columns, and the share of a process's memory for all.
+# Memory of a broadcast row of a few short columns, the same if many rows are packed into one, and
+# the share of a process's memory for all.
 _ROW_BYTES = 160
+_PACKED_ROW_BYTES = 80
 _MEMORY_SHARE = 8
+_PACKED_ROWS = 1 << 20
 
 
 def hot_keys(df: DataFrame, key: str, partitions: int) -> dict:
@@ -70,18 +73,36 @@ def broadcastable(df: DataFrame) -> bool:
     return 0 <= estimated_bytes(df) <= limit_bytes if limit_bytes >= 0 else False
 
 
-def fits_in_memory(df: DataFrame) -> bool:
-    """Whether a few short columns of ``df`` fit into an eighth of the memory of the driver and of
-    each executor, by the number of rows. Never if broadcast joins are switched off."""
+def memory_form(df: DataFrame) -> str | None:
+    """The form in which a few short columns of ``df`` fit into an eighth of the memory of the driver
+    and of each executor, by the number of rows: "rows", "packed" (see ``packed_join``) or None.
+    Always None if broadcast joins are switched off."""
     if broadcastable(df):
-        return True
+        return "rows"
     spark = df.sparkSession
     if _parse_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")) < 0:
-        return False
+        return None
     conf = spark.sparkContext.getConf()
     processes = ["driver"] if spark.sparkContext.master.startswith("local") else ["driver", "executor"]
     memory = min(_parse_bytes(conf.get(f"spark.{p}.memory", "1g")) for p in processes)
-    return df.count() * _ROW_BYTES <= memory // _MEMORY_SHARE
+    room = memory // _MEMORY_SHARE // max(df.count(), 1)
+    return "rows" if room >= _ROW_BYTES else "packed" if room >= _PACKED_ROW_BYTES else None
+
+
+def fits_in_memory(df: DataFrame) -> bool:
+    """Whether a few short columns of ``df`` can be broadcast as they are (see ``memory_form``)."""
+    return memory_form(df) == "rows"
+
+
+def packed_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``left.join(right, key, "left")`` with ``right`` broadcast as lists of rows whose keys have
+    the same hash. That takes half the memory of single rows; no row of ``left`` moves."""
+    hashed = F.pmod(F.xxhash64(key), F.lit(_PACKED_ROWS))
+    packed = right.groupBy(hashed.alias("__hash")).agg(F.collect_list(F.struct(*right.columns)).alias("__rows"))
+    met = left.withColumn("__hash", hashed).join(F.broadcast(packed), "__hash", "left")
+    same = F.filter("__rows", lambda row: row[key] == F.col(key))
+    return met.select(*left.columns, F.explode_outer(same).alias("__row")).select(
+        *left.columns, *[F.col("__row")[c].alias(c) for c in right.columns if c != key])
 
 
 def lookup_side(df: DataFrame, in_memory: bool = False) -> DataFrame:

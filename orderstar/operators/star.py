@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.dates import date_parts, resolve_as_of, tenure
 from orderstar.functions.rules import age_group, discount_amount, price_tier
-from orderstar.operators.joins import broadcastable, fits_in_memory, hot_keys, lookup_side, salted_join
+from orderstar.operators.joins import broadcastable, fits_in_memory, hot_keys, lookup_side, packed_join, salted_join
 from orderstar.schemas import (
     CLEAN_ORDER_COLUMNS, DIM_CUSTOMER_COLUMNS, DIM_PRODUCT_COLUMNS, FACT_ORDER_COLUMNS,
 )
@@ -71,17 +71,20 @@ def enrich_product(orders: DataFrame, dim_products_df: DataFrame,
 
 
 def enrich_segment(orders: DataFrame, dim_customers_df: DataFrame,
-                   hot_customers: dict | None = None, in_memory: bool = False) -> DataFrame:
+                   hot_customers: dict | None = None, in_memory: str | None = None) -> DataFrame:
     """Left join on customer_id adding the dimension's segment. With ``in_memory`` the
-    customers are broadcast and no order moves (see ``joins.fits_in_memory``)."""
-    right = lookup_side(dim_customers_df.select("customer_id", "segment"), in_memory)
+    customers are broadcast in that form and no order moves (see ``joins.memory_form``)."""
+    right = dim_customers_df.select("customer_id", "segment")
+    if in_memory == "packed":
+        return packed_join(orders, right, "customer_id")
+    right = lookup_side(right, in_memory == "rows")
     return salted_join(orders, right, "customer_id", hot_customers or {}, "left",
                        ["order_id", "product_id"])
 
 
 def fact_orders(clean_orders: DataFrame, dim_customers_df: DataFrame | None,
                 dim_products_df: DataFrame, hot_products: dict | None = None,
-                hot_customers: dict | None = None, customers_in_memory: bool = False) -> DataFrame:
+                hot_customers: dict | None = None, customers_in_memory: str | None = None) -> DataFrame:
     """One row per clean order and matching product listing (one row without a match).
     Without the customer dimension the segment is NULL and its join is saved."""
     fact = clean_orders.select(*CLEAN_ORDER_COLUMNS)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from orderstar.functions.dates import resolve_as_of
 from orderstar.operators import aggregates, cleaning, erasure, profile, star
 from orderstar.operators.changes import table_changes
-from orderstar.operators.joins import fits_in_memory
+from orderstar.operators.joins import memory_form
 from orderstar.operators.reports import REPORTS
 from orderstar.plans.reconciliation import assert_reconciled, report_reconciliation
 from orderstar.schemas import (
@@ -143,7 +143,7 @@ def transform_all(cleaned: Cleaned, as_of: dt.date | str | None = None, stage_fa
     the fact is built once for all of them, otherwise anew for each that is used."""
     dc = star.dim_customers(cleaned.customers, resolve_as_of(as_of))
     dp = star.dim_products(cleaned.products)
-    in_memory = fits_in_memory(cleaned.customers)
+    in_memory = memory_form(cleaned.customers)
     hot_p, hot_c = star.join_hot_keys(cleaned.orders, None if in_memory else dc, dp)
     fact = star.fact_orders(cleaned.orders, dc, dp, hot_p, hot_c, in_memory)
     if stage_fact:

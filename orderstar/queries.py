@@ -18,7 +18,7 @@ from orderstar.operators import (
     aggregates, anomalies, buyers, cleaning, customers, defects, event_fields, forecast, history, insights, prices, profile, quality,
     reports, sessions, star,
 )
-from orderstar.operators.joins import fits_in_memory
+from orderstar.operators.joins import memory_form
 from orderstar.plans import (
     audited_refresh as audited, customer_erasure as customer_erasures, incremental, landing_refresh as landed, pipeline, reconciliation, revenue_ledger,
 )
@@ -65,7 +65,7 @@ def _star(spark, sf_dir, as_of=None, impute_age=False, flag_outliers=False, segm
                                         lambda: _clean_orders(spark, sf_dir, flag_outliers))
     # Hot ids are looked up on the raw feed: a cheap scan, and a hot id there is hot
     # after cleaning too (the choice only affects balance, never the result).
-    in_memory = segment and fits_in_memory(read_table(spark, sf_dir, "customers"))
+    in_memory = memory_form(read_table(spark, sf_dir, "customers")) if segment else None
     hot_p, hot_c = star.join_hot_keys(read_table(spark, sf_dir, "order_feed"), dc if segment and not in_memory else None, dp)
     fact = star.fact_orders(orders, dc if segment else None, dp, hot_p, hot_c, in_memory)
     return fact, dc, dp

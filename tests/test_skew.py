@@ -183,3 +183,26 @@ def test_salted_landing_parse_matches_the_plain_one(spark, sf_small):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert salted == plain and len(plain) > 0
+
+
+def test_customers_are_packed_if_only_that_fits_into_memory(spark, monkeypatch):
+    from orderstar.operators import joins
+    # Made-up customers, one listed twice and one without an id; some orders have other ids or none.
+    customers = spark.createDataFrame([(f"C{max(n, 2)}", f"S{n}" if n % 5 else None) for n in range(1, 900)] + [(None, "S")], "customer_id string, segment string")
+    orders = spark.range(3_000).select(F.col("id").alias("order_id"), F.when(F.col("id") % 7 > 0, F.format_string("C%d", F.col("id") % 1_000)).alias("customer_id"))
+    sorted_rows = lambda df: sorted(map(str, df.select("order_id", "customer_id", "segment").collect()))
+    expected = sorted_rows(star.enrich_segment(orders, customers))
+    monkeypatch.setattr(joins, "_PACKED_ROWS", 100)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        memory = joins._parse_bytes(spark.sparkContext.getConf().get("spark.driver.memory", "1g"))
+        for row_bytes, form in ((160, "rows"), (100, "packed"), (60, None)):
+            monkeypatch.setattr(joins, "_MEMORY_SHARE", memory // (900 * row_bytes))
+            assert joins.memory_form(customers) == form
+        joined = star.enrich_segment(orders, customers, in_memory="packed")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+        assert sorted_rows(joined) == expected and len(expected) > 3_000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
