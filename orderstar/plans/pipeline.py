@@ -262,9 +262,11 @@ def refresh_star(raw: dict[str, DataFrame], out_dir: str, as_of: dt.date | str |
     of ``clean_all``, if at hand. Returns the stored star and the row count of each stored output."""
     spark = raw["customers"].sparkSession
     validate(raw)
-    cleaned = without_erased(cleaned or clean_all(raw), erased_customers(spark, out_dir))
+    erased = erased_customers(spark, out_dir)
+    cleaned = without_erased(cleaned or clean_all(raw), erased)
 
-    # Stage the clean tables once; everything downstream reads the stored copy.
+    # Stage the clean tables once; everything downstream reads the stored copy. Orders are
+    # stored already, unless personal data was taken out of them since.
     def stage(kind):
         path = f"{out_dir}/staging/{CLEAN_NAMES[kind]}"
 
@@ -273,8 +275,9 @@ def refresh_star(raw: dict[str, DataFrame], out_dir: str, as_of: dt.date | str |
             return path
         return run
 
-    paths = run_concurrently(*[stage(k) for k in KINDS])
-    staged = {k: spark.read.parquet(p).select(*CLEAN_COLUMNS[k]) for k, p in zip(KINDS, paths)}
+    kinds = [k for k in KINDS if k != "orders" or erased is not None]
+    paths = run_concurrently(*[stage(k) for k in kinds])
+    staged = cleaned.tables() | {k: spark.read.parquet(p).select(*CLEAN_COLUMNS[k]) for k, p in zip(kinds, paths)}
     staged_clean = Cleaned(staged["customers"], staged["products"], staged["orders"],
                            cleaned.median_age, cleaned.fences)
     counts = clean_csv_sink(staged_clean, f"{out_dir}/clean")

@@ -8,6 +8,9 @@ DataFrame, so counting costs no second job.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +42,8 @@ CSV_READ_OPTIONS = {
     "nullValue": "\u0000",
 }
 
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def _jvm_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -87,11 +92,27 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     obs = Observation()
     writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        with _partitions_kept_open(df.sparkSession):
+            writer.partitionBy(*partition_by).parquet(path)
+    else:
+        writer.parquet(path)
     return int(obs.get["rows"])
 
 
+@contextmanager
+def _partitions_kept_open(spark: SparkSession) -> Iterator[None]:
+    """While this lasts, a task writes to the files of up to 100 partitions at once. Otherwise
+    Spark sorts all rows of a task by partition first, and spills them if they are many."""
+    if int(spark.conf.get(_OPEN_WRITERS, "0")) > 0:
+        yield
+        return
+    spark.conf.set(_OPEN_WRITERS, "100")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_WRITERS)
+
+
 def read_csv_strings(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read CSV files with a header, every column as text, columns bound by name."""
     return spark.read.options(**CSV_READ_OPTIONS).options(inferSchema=False, multiLine=multi_line).csv(path)

@@ -1,10 +1,12 @@
 """Guarded publication and rejected files, over a small made-up shop."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from orderstar.plans import audited_refresh, landing_refresh
+from orderstar.plans import audited_refresh, landing_refresh, pipeline
 from orderstar.plans.reconciliation import ReconciliationError, report_reconciliation
+from orderstar.sources import files
 from orderstar.sources.tables import read_raw
 
 
@@ -50,3 +52,22 @@ def test_unusable_files_are_set_aside(spark, tmp_path):
     fact = spark.read.parquet(f"{out}/warehouse/fact_orders").first()
     assert (fact["order_id"], fact["status"], fact["category"]) == ("O1", "Delivered", "Office")
     assert spark.read.parquet(f"{out}/warehouse/dim_customers").where("customer_id = 'C1'").first()["name"] == "Ann"
+
+
+def test_stored_orders_are_not_stored_again(spark, sf_small, tmp_path):
+    raw = read_raw(spark, sf_small)
+    cleaned = pipeline.clean_all(raw)
+    stored, counts = pipeline.refresh_star(raw, str(tmp_path), "2026-01-01", cleaned)
+    assert counts["orders_clean"] == cleaned.orders.count() > 0
+    assert stored["fact_orders"].select("order_id").distinct().count() == cleaned.orders.select("order_id").distinct().count()
+    assert sorted(p.name for p in (tmp_path / "staging").iterdir()) == ["customers_clean", "products_clean"]
+
+
+def test_partitions_are_written_without_sorting(spark, tmp_path, monkeypatch):
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    before, write = spark.conf.get(setting), DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (seen.append(int(spark.conf.get(setting))), write(self, path)))
+    rows = spark.range(1_000).selectExpr("id", "nullif(id % 130, 7) AS part")
+    assert files.write_parquet(rows, f"{tmp_path}/parts", ["part"]) == 1_000
+    assert seen[0] > 1 and spark.conf.get(setting) == before
+    assert sorted(map(str, spark.read.parquet(f"{tmp_path}/parts").select("id", F.col("part").cast("long")).collect())) == sorted(map(str, rows.collect()))
